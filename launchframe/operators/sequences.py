@@ -14,6 +14,11 @@ of the table, and adaptive execution does not split window partitions. Instead:
 4. A join on (entity, slice) stitches the slices together. The big side is already hash
    partitioned on those keys by step 2, so only the summary moves.
 
+Slice numbers come from a sampled partitioner, so two evaluations of the input could cut the order
+differently. The windowed rows are therefore checkpointed (reliably, to the shared checkpoint
+folder) before they are used twice: both branches then see the same slices, a lost executor cannot
+re-cut them, and the checkpoint keeps the (entity, slice) hash partitioning for the final join.
+
 The entity is carried as a one-field struct, which is never null: that keeps the optimiser from
 inferring a not-null filter on one side only, so both sides share one shuffle of the input.
 Rows with a null entity form no sequence: their position and previous values are null.
@@ -26,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from launchframe.session import ensure_checkpoint_dir
+
 
 def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry: Sequence[str],
                     position: str = "position", prefix: str = "previous_",
@@ -41,9 +48,10 @@ def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry:
                       F.struct(F.col(entity).alias("k")).alias("_ek")))
     part = Window.partitionBy("_ek", "_slice")
     w = part.orderBy(*order)
+    ensure_checkpoint_dir(df.sparkSession)
     local = ranged.select(
         "*", F.row_number().over(w).alias("_lpos"), F.count(F.lit(1)).over(part).alias("_n"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry])
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry]).checkpoint(eager=True)
 
     per_entity = Window.partitionBy("_ek").orderBy("_slice")
     bridge = (local.where(F.col("_lpos") == F.col("_n"))

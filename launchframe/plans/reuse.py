@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from launchframe.functions.columns import days_calendar, days_elapsed
 from launchframe.operators.metrics import count_by, top_k
+from launchframe.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from launchframe.operators.sequences import sequence_within
 from launchframe.sources.tables import read_table
 
@@ -218,3 +219,53 @@ SELECT n.core, count(*)::BIGINT AS uses, min(n.date_utc) AS first_launch, max(n.
 FROM {_NUMBERED} n LEFT JOIN {_NUMBERED} p ON n.core = p.core AND n.launch_order = p.launch_order + 1
 GROUP BY n.core
 """
+
+
+# Approximate questions: bounded cost however many cores there are --------------------------------
+
+def approx_distinct_cores_per_year(uses: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Per UTC year: exact uses and a HyperLogLog++ estimate of distinct cores."""
+    return (uses.where(F.col("date_utc").isNotNull())
+            .groupBy(F.year("date_utc").cast("bigint").alias("launch_year"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("uses"),
+                 approx_distinct("core", relative_error).alias("distinct_cores")))
+
+
+def approx_turnaround_quantiles(cores: DataFrame, launches: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th-percentile calendar-day gap per rocket of the later use.
+
+    Gaps come from the same skew-safe sequence as ``quick_reuse`` (no day limit); quantiles are
+    mergeable summaries, so the few rockets (hot groups by nature) aggregate partially per task.
+    """
+    uses = (cores.select("core", "launch_id")
+            .join(launches.select("launch_id", "date_utc", "rocket"), "launch_id", "inner"))
+    # Full ties (same core, date and launch id) are interchangeable; ordering them by rocket too
+    # makes the rocket each gap is counted under reproducible.
+    seq = sequence_within(uses, "core", use_order() + [F.col("rocket").asc_nulls_last()],
+                          carry=["date_utc"], position="launch_order")
+    gaps = (seq.where(F.col("rocket").isNotNull())
+            .select("rocket", days_calendar("date_utc", "previous_date_utc").alias("gap"))
+            .where(F.col("gap").isNotNull()))
+    q = approx_quantiles("gap", [0.5, 0.9], accuracy)
+    return (gaps.groupBy("rocket")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("gaps"), q.alias("_q"))
+            .select("rocket", "gaps", F.col("_q")[0].cast("bigint").alias("p50_days"),
+                    F.col("_q")[1].cast("bigint").alias("p90_days")))
+
+
+def approx_heavy_cores(cores: DataFrame, share: float = 0.05) -> DataFrame:
+    """Cores holding at least ``share`` of all core rows (bounded-memory heavy hitters)."""
+    return heavy_hitters(cores, "core", share).select("core", "approx_uses")
+
+
+def approx_distinct_cores_per_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_distinct_cores_per_year(_uses(spark, root))
+
+
+def approx_turnaround_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_turnaround_quantiles(read_table(spark, root, "loaded_cores"),
+                                       read_table(spark, root, "loaded_launches"))
+
+
+def approx_heavy_cores_job(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
+    return approx_heavy_cores(read_table(spark, root, "loaded_cores"), share)

@@ -7,7 +7,6 @@ without that setting gets a private temporary folder, so tests and single-machin
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,9 +60,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, never-before-used folder under the shared root for one run of one job."""
-    root = shared_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, not yet existing folder path under the shared root for one run of one job."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from launchframe.plans import analysis, reuse, tables
+from launchframe.plans import analysis, feed, reports, reuse, tables
 from launchframe.sources.tables import scan_table
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
@@ -48,6 +48,18 @@ CASES = {
     "core_history_report": (reuse.core_history_report_job, reuse.CORE_HISTORY_REPORT_SQL, False),
     "count_rows": (reuse.count_rows_job, reuse.COUNT_ROWS_SQL, False),
     "scan_table": (scan_table, reuse.SCAN_TABLE_SQL, False),
+    "launch_year_summary": (reports.launch_year_summary_job, reports.LAUNCH_YEAR_SUMMARY_SQL, False),
+    "launchpad_report": (reports.launchpad_report_job, reports.LAUNCHPAD_REPORT_SQL, False),
+    "rocket_success_rate": (reports.rocket_success_rate_job, reports.ROCKET_SUCCESS_RATE_SQL, False),
+    "landing_outcomes": (reports.landing_outcomes_job, reports.LANDING_OUTCOMES_SQL, False),
+    "ship_assignments": (reports.ship_assignments_job, reports.SHIP_ASSIGNMENTS_SQL, False),
+    "feed_quarantine": (feed.feed_quarantine_job, feed.FEED_QUARANTINE_SQL, False),
+    "late_deliveries": (feed.late_deliveries_job, feed.LATE_DELIVERIES_SQL, False),
+    "feed_latest_launches_batch": (feed.feed_latest_launches_job, feed.FEED_LATEST_LAUNCHES_SQL, False),
+    "feed_change_log": (feed.feed_change_log_job, feed.FEED_CHANGE_LOG_SQL, False),
+    "feed_revision_sessions": (feed.feed_revision_sessions_job, feed.FEED_REVISION_SESSIONS_SQL, False),
+    "snapshot_feed_mismatch": (feed.snapshot_feed_mismatch_job, feed.SNAPSHOT_FEED_MISMATCH_SQL, False),
+    "feed_dedup_deliveries_batch": (feed.feed_dedup_deliveries_batch, feed.FEED_DEDUP_DELIVERIES_SQL, False),
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from launchframe.plans import analysis, feed, reports, reuse, tables
+from launchframe.plans import analysis, feed, load, reports, reuse, tables
 from launchframe.sources.tables import scan_table
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
@@ -60,6 +60,9 @@ CASES = {
     "feed_revision_sessions": (feed.feed_revision_sessions_job, feed.FEED_REVISION_SESSIONS_SQL, False),
     "snapshot_feed_mismatch": (feed.snapshot_feed_mismatch_job, feed.SNAPSHOT_FEED_MISMATCH_SQL, False),
     "feed_dedup_deliveries_batch": (feed.feed_dedup_deliveries_batch, feed.FEED_DEDUP_DELIVERIES_SQL, False),
+    "dq_unique": (load.dq_unique_job, load.DQ_UNIQUE_SQL, False),
+    "dq_not_null": (load.dq_not_null_job, load.DQ_NOT_NULL_SQL, False),
+    "dq_relationships": (load.dq_relationships_job, load.DQ_RELATIONSHIPS_SQL, False),
 }
 
 

@@ -27,15 +27,15 @@ def parse_utc_instant(text: str | Column) -> Column:
     the text's own fields, so the session time zone cannot change the result.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_INSTANT_PATTERN, i)
-
-    seconds = F.concat(part(6), F.substring(part(7), 1, 7)).try_cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"), seconds)
-    zone = part(8)
+    # Once the anchored pattern matches, date and time fields sit at fixed positions; only the
+    # fraction and the zone need a regex of their own.
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    fraction = F.regexp_extract(t, r"^.{19}(\.\d+)", 1)
+    zone = F.regexp_extract(t, r"(Z|[+-]\d{2}:\d{2})$", 1)
+    seconds = F.concat(F.substring(t, 18, 2), F.substring(fraction, 1, 7)).try_cast("decimal(8,6)")
+    local = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds)
     offset_minutes = (F.when((zone == "") | (zone == "Z"), F.lit(0))
                       .otherwise(F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
                                  * (F.substring(zone, 2, 2).try_cast("int") * 60

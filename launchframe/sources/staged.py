@@ -55,10 +55,14 @@ def split_fields(text: str, width: int) -> F.Column:
     return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
 
-def header_width(records: DataFrame) -> int:
-    """An upper bound on the number of fields in any header (one small aggregate)."""
-    row = (records.where(F.col("record_no") == 0)
-           .agg(F.max(F.size(F.split("text", ","))).alias("w")).first())
+def header_width(staged: DataFrame, body: str = "body") -> int:
+    """An upper bound on the number of fields in any object's header.
+
+    Counts the separators of each object's first line only, so this is one cheap scan with no
+    shuffle; quoted names holding a comma only make the bound larger.
+    """
+    first_line = F.substring_index(F.col(body), "\n", 1)
+    row = staged.agg(F.max(F.size(F.split(first_line, ","))).alias("w")).first()
     return int(row["w"] or 1) + 1
 
 
@@ -67,8 +71,8 @@ def cells(staged: DataFrame, width: int | None = None) -> DataFrame:
 
     Empty fields and the two characters ``\\N`` are null. Header rows are left out.
     """
+    width = width or header_width(staged)
     records = staged_records(staged)
-    width = width or header_width(records)
     fields = split_fields("text", width)
     clean = F.transform(fields, lambda v: F.when((v != "") & (v != F.lit(NULL_MARKER)), v))
     w = Window.partitionBy("object_key").orderBy("record_no")
@@ -81,7 +85,7 @@ def cells(staged: DataFrame, width: int | None = None) -> DataFrame:
 
 def headers(staged: DataFrame) -> DataFrame:
     """One row per object: its key columns and ``header``, the list of column names."""
+    width = header_width(staged)
     records = staged_records(staged).where(F.col("record_no") == 0)
-    width = header_width(records)
     return records.select(*[c for c in records.columns if c not in ("record_no", "text")],
                           F.filter(split_fields("text", width), lambda v: v.isNotNull()).alias("header"))

@@ -21,7 +21,7 @@ from launchframe.operators.quality import (
     schema_profile,
     union_all,
 )
-from launchframe.session import new_work_dir
+from launchframe.session import ensure_checkpoint_dir, new_work_dir
 from launchframe.sources.staged import CSV_OPTIONS, cells, headers
 from launchframe.sources.tables import read_table
 
@@ -63,15 +63,19 @@ def type_conformance(staged: DataFrame, warehouse_columns: DataFrame) -> DataFra
                     F.coalesce("bad_values", F.lit(0)).cast("bigint").alias("bad_values")))
 
 
-def object_status(staged: DataFrame, warehouse_columns: DataFrame) -> DataFrame:
-    """Per object: ``records`` (data records) and ``valid`` (header set matches, every cell fits)."""
+def object_status(staged: DataFrame, warehouse_columns: DataFrame,
+                  staged_cells: DataFrame | None = None) -> DataFrame:
+    """Per object: ``records`` (data records) and ``valid`` (header set matches, every cell fits).
+
+    Pass ``staged_cells`` (from :func:`cells`) when the caller needs the cells again afterwards.
+    """
     cat = catalogue(warehouse_columns)
     expected = cat.groupBy("table_name").agg(F.array_sort(F.collect_set("column_name")).alias("_expected"))
     heads = (headers(staged).join(F.broadcast(expected), "table_name", "left")
              .select("object_key", "table_name", "run_date",
                      F.coalesce(F.array_sort(F.array_distinct("header")) == F.col("_expected"),
                                 F.lit(False)).alias("header_ok")))
-    staged_cells = cells(staged)
+    staged_cells = staged_cells if staged_cells is not None else cells(staged)
     counts = staged_cells.groupBy("object_key").agg(F.count(F.lit(1)).cast("bigint").alias("records"))
     bad = (cell_checks(staged_cells, cat).groupBy("object_key")
            .agg(F.count_if(~F.col("fits")).cast("bigint").alias("bad_cells")))
@@ -94,12 +98,19 @@ def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]]) -> DataF
 def scan_csv_typed(staged: DataFrame, warehouse_columns: DataFrame, table: str = "launches") -> DataFrame:
     """Typed records of the table's staged objects that pass validation; others give no rows."""
     objects = staged.where(F.col("table_name") == table)
-    ok = object_status(objects, warehouse_columns).where("valid").select("object_key")
+    parsed = _parsed_once(objects)
+    ok = object_status(objects, warehouse_columns, parsed).where("valid").select("object_key")
     columns = catalogue_columns(warehouse_columns, table)
-    good = cells(objects).join(ok, "object_key", "left_semi")
+    good = parsed.join(ok, "object_key", "left_semi")
     return typed_rows(good, columns).drop("run_date")
 
 
+def _parsed_once(staged: DataFrame) -> DataFrame:
+    """The staged cells, checkpointed so validation and loading read one parse of the objects."""
+    ensure_checkpoint_dir(staged.sparkSession)
+    return cells(staged).checkpoint(eager=True)
+
+
 def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root: str,
                 tables: tuple[str, ...] = ("launches", "cores")) -> DataFrame:
     """Append each run's staged launches and cores to the warehouse, all-or-nothing per run.
@@ -110,7 +121,8 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
     reading the tables back. Returns ``(run_date, table_name, staged_rows, loaded_rows)``.
     """
     spark = staged.sparkSession
-    status = object_status(staged, warehouse_columns)
+    parsed = _parsed_once(staged)
+    status = object_status(staged, warehouse_columns, parsed)
     per_run = (status.groupBy("run_date", "table_name")
                .agg(F.sum("records").cast("bigint").alias("staged_rows"), F.bool_and("valid").alias("valid")))
     runs = per_run.groupBy("run_date").agg(F.bool_and("valid").alias("run_ok"))
@@ -128,8 +140,7 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
     if accepted:
         accepted_df = broadcast_if_small(spark.createDataFrame([(d,) for d in accepted], "run_date date"))
         for t in tables:
-            objects = staged.where(F.col("table_name") == t)
-            rows = typed_rows(cells(objects).join(accepted_df, "run_date", "left_semi"),
+            rows = typed_rows(parsed.where(F.col("table_name") == t).join(accepted_df, "run_date", "left_semi"),
                               catalogue_columns(warehouse_columns, t))
             rows.drop("object_key", "run_date").write.mode("append").parquet(f"{warehouse_root}/{t}")
     for t in tables:

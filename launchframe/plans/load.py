@@ -90,7 +90,7 @@ def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]]) -> DataF
     out = [F.col("object_key"), F.col("run_date")]
     for name, dtype in columns:
         idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        cell = F.when(idx > 0, F.element_at(F.col("fields"), idx))
+        cell = F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
         out.append(typed_cell(cell, dtype).cast(spark_type(dtype)).alias(name))
     return staged_cells.select(*out)
 

@@ -28,31 +28,45 @@ NULL_MARKER = "\\N"
 
 
 def staged_records(staged: DataFrame, key: str = "object_key", body: str = "body") -> DataFrame:
-    """One row per CSV record: every column of ``staged`` but ``body``, ``record_no``, ``text``.
+    """One row per CSV record: every column of ``staged`` but ``body``, ``record_no``, ``text`` and
+    ``header_text`` (the object's first record).
 
-    ``record_no`` 0 is the header. Blank lines outside quotes are not records.
+    ``record_no`` 0 is the header. Blank lines outside quotes are not records. All per-object work
+    happens in one window partitioning of the object's lines, so there is a single shuffle.
     """
     keep = [c for c in staged.columns if c != body]
     lines = staged.select(*keep, F.posexplode(F.split(F.col(body), "\n")).alias("_line_no", "_line"))
     w = Window.partitionBy(key).orderBy("_line_no")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     quotes = F.length("_line") - F.length(F.regexp_replace("_line", '"', ""))
     before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     flagged = lines.select("*", (before % 2 == 0).alias("_starts"))
     numbered = flagged.select(
         "*", (F.sum(F.col("_starts").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
         .alias("record_no"))
+    with_header = numbered.select(
+        "*", F.array_join(F.collect_list(F.when(F.col("record_no") == 0, F.col("_line"))).over(whole), "\n")
+        .alias("header_text"))
     # A blank line outside quotes has no quotes, so it is a whole "record" of its own: drop it.
-    return (numbered.groupBy(*keep, "record_no")
+    return (with_header.groupBy(*keep, "record_no")
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_line_no", "_line"))),
-                                          lambda x: x["_line"]), "\n").alias("text"))
+                                          lambda x: x["_line"]), "\n").alias("text"),
+                 F.first("header_text").alias("header_text"))
             .where(F.col("text") != ""))
 
 
 def split_fields(text: str, width: int) -> F.Column:
-    """The record's fields as an array of ``width`` strings (missing fields are null)."""
+    """The record's fields as an array of strings; unquoted empty fields are null.
+
+    Text without a quote character is split natively on the separator; only quoted text goes
+    through ``from_csv`` (which yields ``width`` fields, missing ones null).
+    """
+    t = F.col(text)
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(F.col(text), schema, CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
+    parsed = F.from_csv(t, schema, CSV_OPTIONS)
+    quoted = F.array(*[parsed.getField(f"c{i}") for i in range(width)])
+    plain = F.transform(F.split(t, ",", -1), lambda v: F.when(v != "", v))
+    return F.when(t.contains('"'), quoted).otherwise(plain)
 
 
 def header_width(staged: DataFrame, body: str = "body") -> int:
@@ -72,20 +86,17 @@ def cells(staged: DataFrame, width: int | None = None) -> DataFrame:
     Empty fields and the two characters ``\\N`` are null. Header rows are left out.
     """
     width = width or header_width(staged)
-    records = staged_records(staged)
-    fields = split_fields("text", width)
-    clean = F.transform(fields, lambda v: F.when((v != "") & (v != F.lit(NULL_MARKER)), v))
-    w = Window.partitionBy("object_key").orderBy("record_no")
-    with_header = records.select(
-        "*", clean.alias("fields"),
-        F.first(F.when(F.col("record_no") == 0, F.filter(fields, lambda v: v.isNotNull())), ignorenulls=True)
-        .over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("header"))
-    return with_header.where(F.col("record_no") > 0).drop("text")
+    records = staged_records(staged).where(F.col("record_no") > 0)
+    fields = F.transform(split_fields("text", width),
+                         lambda v: F.when((v != "") & (v != F.lit(NULL_MARKER)), v))
+    header = F.filter(split_fields("header_text", width), lambda v: v.isNotNull())
+    return records.select(*[c for c in records.columns if c not in ("text", "header_text")],
+                          fields.alias("fields"), header.alias("header"))
 
 
 def headers(staged: DataFrame) -> DataFrame:
     """One row per object: its key columns and ``header``, the list of column names."""
     width = header_width(staged)
     records = staged_records(staged).where(F.col("record_no") == 0)
-    return records.select(*[c for c in records.columns if c not in ("record_no", "text")],
+    return records.select(*[c for c in records.columns if c not in ("record_no", "text", "header_text")],
                           F.filter(split_fields("text", width), lambda v: v.isNotNull()).alias("header"))

@@ -15,13 +15,19 @@ broadcast-filtered pass, so reported counts carry no estimation error at all.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions here run inside Python workers; ship them with the job so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def misra_gries_reduce(counts: dict, k: int) -> dict:
     """Keep at most ``k`` counters: subtract the (k+1)-th largest count, drop what reaches 0."""

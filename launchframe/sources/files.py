@@ -8,15 +8,21 @@ earlier one, even when the new batch is empty.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchframe.sources.staged import CSV_OPTIONS
 
+# Functions here run inside Python workers; ship them with the job so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters that force a CSV field into quotes: the separator, the quote and line breaks, plus
 # leading or trailing white space so readers that trim cannot change the value.
 _NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'

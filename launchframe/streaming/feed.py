@@ -17,12 +17,19 @@ updated by late arrivals, a newer launch version), the reader keeps the latest r
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchframe.functions.columns import parse_utc_instant, utc_day
 from launchframe.plans.feed import latest_versions, parse_bodies
 
+# Functions here run inside Python workers; ship them with the job so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEED_DDL = "delivery_id bigint, fetched_at timestamp, received_at timestamp, source string, body string"
 DEFAULT_LATENESS = "14 days"
 
@@ -148,3 +155,181 @@ def read_latest_launches(spark: SparkSession, out_root: str) -> DataFrame:
     """The current launches table: the newest landed version of each launch."""
     landed = spark.read.parquet(f"{out_root.rstrip('/')}/launch_versions").drop("batch_id")
     return latest_versions(landed)
+
+
+# Per-launch state: sessions and the change log ----------------------------------------------------
+#
+# Both results depend on the order of a launch's versions by fetch time, and a late delivery can land
+# between two versions already seen. So each launch keeps its recent versions in state
+# (``applyInPandasWithState``), and every update re-emits that launch's rows as a new *revision*.
+# The readers keep, per launch and state *epoch*, the newest revision. When the watermark passes a
+# launch's last fetch plus the session gap (sessions) or the allowed lateness (change log), nothing can
+# be inserted any more: the sessions' state is dropped, and the change log keeps just the last version
+# to compare the next one with. A later version then opens a new epoch, so state stays bounded by
+# event time.
+
+_VERSION_FIELDS = ["delivery_id", "fetched_us", "success", "upcoming", "date_utc"]
+
+
+def _versions_frame(stream: DataFrame, allowed_lateness: str) -> DataFrame:
+    parsed = parse_bodies(deduplicated(stream, allowed_lateness))
+    return (parsed.where(F.col("is_object") & F.col("doc.id").isNotNull())
+            .select(F.col("doc.id").alias("launch_id"), "delivery_id", "fetched_at",
+                    F.unix_micros("fetched_at").alias("fetched_us"),
+                    F.col("doc.success").alias("success"), F.col("doc.upcoming").alias("upcoming"),
+                    F.col("doc.date_utc").alias("date_utc")))
+
+
+def _load_state(state) -> tuple[list[dict], int, int]:
+    import json
+    if state.exists:
+        text, epoch, revision = state.get
+        return json.loads(text), int(epoch), int(revision)
+    return [], -1, 0
+
+
+def _save_state(state, versions: list[dict], epoch: int, revision: int, timeout_ms: int) -> None:
+    import json
+    state.update((json.dumps(versions), epoch, revision))
+    state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
+
+
+def _merge_versions(versions: list[dict], batches) -> list[dict]:
+    seen = {v["delivery_id"] for v in versions}
+    for pdf in batches:
+        for rec in pdf[_VERSION_FIELDS].to_dict("records"):
+            rec = {k: (None if (not isinstance(v, str) and v is not None and v != v) else v) for k, v in rec.items()}
+            rec["delivery_id"] = int(rec["delivery_id"])
+            rec["fetched_us"] = int(rec["fetched_us"])
+            if rec["delivery_id"] not in seen:
+                seen.add(rec["delivery_id"])
+                versions.append(rec)
+    versions.sort(key=lambda v: (v["fetched_us"], v["delivery_id"]))
+    return versions
+
+
+def _session_rows(gap_us: int):
+    import pandas as pd
+
+    def run(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        versions, epoch, revision = _load_state(state)
+        versions = _merge_versions(versions, batches)
+        if epoch < 0:
+            epoch = versions[0]["delivery_id"]
+        revision += 1
+        rows, start, last, count = [], None, None, 0
+        for v in versions:
+            t = v["fetched_us"]
+            if start is not None and t - last > gap_us:
+                rows.append((start, last, count))
+                start, count = None, 0
+            if start is None:
+                start = t
+            last, count = t, count + 1
+        rows.append((start, last, count))
+        _save_state(state, versions, epoch, revision, (versions[-1]["fetched_us"] + gap_us) // 1000)
+        yield pd.DataFrame({
+            "launch_id": [key[0]] * len(rows), "epoch": [epoch] * len(rows), "revision": [revision] * len(rows),
+            "session_start_us": [r[0] for r in rows], "session_end_us": [r[1] for r in rows],
+            "versions": [r[2] for r in rows]})
+    return run
+
+
+def _change_rows(lateness_us: int):
+    import pandas as pd
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and a == b)
+
+    def run(key, batches, state):
+        versions, epoch, revision = _load_state(state)
+        if state.hasTimedOut:
+            # Nothing can land before the last version any more: keep only it, as the base to
+            # compare the next version with, and close the epoch.
+            if versions:
+                base = dict(versions[-1], base=True)
+                _save_state(state, [base], -1, 0, 2 ** 62)
+            return
+        versions = _merge_versions(versions, batches)
+        if epoch < 0:
+            epoch = next(v["delivery_id"] for v in versions if not v.get("base"))
+        revision += 1
+        out = {c: [] for c in ["delivery_id", "fetched_us", "old_success", "new_success", "old_upcoming",
+                               "new_upcoming", "old_date_utc", "new_date_utc"]}
+        for prev, cur in zip(versions, versions[1:]):
+            if cur.get("base"):
+                continue
+            if not (same(prev["success"], cur["success"]) and same(prev["upcoming"], cur["upcoming"])
+                    and same(prev["date_utc"], cur["date_utc"])):
+                for name, value in [("delivery_id", cur["delivery_id"]), ("fetched_us", cur["fetched_us"]),
+                                    ("old_success", prev["success"]), ("new_success", cur["success"]),
+                                    ("old_upcoming", prev["upcoming"]), ("new_upcoming", cur["upcoming"]),
+                                    ("old_date_utc", prev["date_utc"]), ("new_date_utc", cur["date_utc"])]:
+                    out[name].append(value)
+        _save_state(state, versions, epoch, revision, (versions[-1]["fetched_us"] + lateness_us) // 1000)
+        n = len(out["delivery_id"])
+        # A revision without changes still lands one marker row, so it replaces older revisions.
+        if n == 0:
+            out = {k: [None] for k in out}
+            n = 1
+        frame = pd.DataFrame({"launch_id": [key[0]] * n, "epoch": [epoch] * n, "revision": [revision] * n, **out})
+        yield frame.astype({"delivery_id": "Int64", "fetched_us": "Int64", "old_success": "boolean",
+                            "new_success": "boolean", "old_upcoming": "boolean", "new_upcoming": "boolean"})
+    return run
+
+
+def _interval_us(text: str) -> int:
+    number, unit = text.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
+             "day": 86_400, "days": 86_400}[unit]
+    return int(number) * scale * 1_000_000
+
+
+def stream_revision_sessions(stream: DataFrame, out_root: str, checkpoint: str, gap: str = "7 days",
+                             allowed_lateness: str = DEFAULT_LATENESS) -> None:
+    """Sessions of each launch's versions (split by more than ``gap`` without a fetch), streamed."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    rows = (_versions_frame(stream, allowed_lateness).groupBy("launch_id").applyInPandasWithState(
+        _session_rows(_interval_us(gap)),
+        "launch_id string, epoch bigint, revision bigint, session_start_us bigint, session_end_us bigint, versions bigint",
+        "versions string, epoch bigint, revision bigint", "update", GroupStateTimeout.EventTimeTimeout))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(out_root, "sessions", batch_id))
+    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def stream_change_log(stream: DataFrame, out_root: str, checkpoint: str,
+                      allowed_lateness: str = DEFAULT_LATENESS) -> None:
+    """Changes of result, date text or upcoming flag between a launch's consecutive versions, streamed."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    rows = (_versions_frame(stream, allowed_lateness).groupBy("launch_id").applyInPandasWithState(
+        _change_rows(_interval_us(allowed_lateness)),
+        "launch_id string, epoch bigint, revision bigint, delivery_id bigint, fetched_us bigint, "
+        "old_success boolean, new_success boolean, old_upcoming boolean, new_upcoming boolean, "
+        "old_date_utc string, new_date_utc string",
+        "versions string, epoch bigint, revision bigint", "update", GroupStateTimeout.EventTimeTimeout))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(out_root, "changes", batch_id))
+    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def _newest_revision(df: DataFrame) -> DataFrame:
+    newest = df.groupBy("launch_id", "epoch").agg(F.max("revision").alias("revision"))
+    return df.join(newest, ["launch_id", "epoch", "revision"], "left_semi")
+
+
+def read_revision_sessions(spark: SparkSession, out_root: str) -> DataFrame:
+    df = _newest_revision(spark.read.parquet(f"{out_root.rstrip('/')}/sessions"))
+    return df.select("launch_id", F.timestamp_micros("session_start_us").alias("session_start"),
+                     F.timestamp_micros("session_end_us").alias("session_end"), "versions")
+
+
+def read_change_log(spark: SparkSession, out_root: str) -> DataFrame:
+    df = _newest_revision(spark.read.parquet(f"{out_root.rstrip('/')}/changes")).where(F.col("delivery_id").isNotNull())
+    return df.select("launch_id", "delivery_id", F.timestamp_micros("fetched_us").alias("fetched_at"),
+                     "old_success", "new_success", "old_upcoming", "new_upcoming", "old_date_utc", "new_date_utc")

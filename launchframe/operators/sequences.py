@@ -36,11 +36,12 @@ from launchframe.session import ensure_checkpoint_dir
 
 def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry: Sequence[str],
                     position: str = "position", prefix: str = "previous_",
-                    slices: int | None = None) -> DataFrame:
+                    slices: int | None = None, running: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` (1, 2, ... per entity in ``order``) and ``prefix + c`` for each ``carry``.
 
     ``order`` must make rows that tie on it interchangeable for the caller; the previous values are
-    null on an entity's first row.
+    null on an entity's first row. For each numeric column ``r`` in ``running``, ``r + "_running"``
+    is its running total per entity up to and including the row.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, F.col(entity).asc_nulls_last(), *order)
@@ -49,16 +50,20 @@ def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry:
     part = Window.partitionBy("_ek", "_slice")
     w = part.orderBy(*order)
     ensure_checkpoint_dir(df.sparkSession)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select(
         "*", F.row_number().over(w).alias("_lpos"), F.count(F.lit(1)).over(part).alias("_n"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry]).checkpoint(eager=True)
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
+        *[F.sum(r).over(upto).alias(f"_run_{r}") for r in running]).checkpoint(eager=True)
 
     per_entity = Window.partitionBy("_ek").orderBy("_slice")
     bridge = (local.where(F.col("_lpos") == F.col("_n"))
               .select("_ek", "_slice",
                       F.coalesce(F.sum("_n").over(per_entity.rowsBetween(Window.unboundedPreceding, -1)),
                                  F.lit(0)).alias("_before"),
-                      *[F.lag(c).over(per_entity).alias(f"_carry_{c}") for c in carry]))
+                      *[F.lag(c).over(per_entity).alias(f"_carry_{c}") for c in carry],
+                      *[F.coalesce(F.sum(f"_run_{r}").over(per_entity.rowsBetween(Window.unboundedPreceding, -1)),
+                                   F.lit(0)).alias(f"_carried_{r}") for r in running]))
 
     joined = local.join(bridge, ["_ek", "_slice"], "left")
     keyed = F.col(entity).isNotNull()
@@ -66,4 +71,5 @@ def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry:
         *[F.col(c) for c in df.columns],
         F.when(keyed, F.col("_before") + F.col("_lpos")).cast("bigint").alias(position),
         *[F.when(keyed, F.when(F.col("_lpos") == 1, F.col(f"_carry_{c}"))
-                 .otherwise(F.col(f"_lag_{c}"))).alias(prefix + c) for c in carry])
+                 .otherwise(F.col(f"_lag_{c}"))).alias(prefix + c) for c in carry],
+        *[F.when(keyed, F.col(f"_carried_{r}") + F.col(f"_run_{r}")).alias(f"{r}_running") for r in running])

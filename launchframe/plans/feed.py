@@ -8,10 +8,11 @@ read as null, unknown keys are ignored, escapes are decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchframe.functions.columns import parse_utc_instant, utc_instant_sql
+from launchframe.operators.sequences import sequence_within
 from launchframe.schemas import LAUNCH_DOC_DDL
 from launchframe.session import new_work_dir
 from launchframe.sources.tables import read_table
@@ -87,32 +88,40 @@ def change_log(vers: DataFrame) -> DataFrame:
     """Each version whose success, upcoming flag or date text differs from the version before.
 
     Ordered per launch by ``fetched_at`` then ``delivery_id``; nulls compare equal to each other.
-    A launch has a handful of versions, so the per-launch window stays small.
+    Uses the skew-safe sequence, so even a launch with a huge number of versions is spread over
+    many tasks.
     """
-    w = Window.partitionBy("launch_id").orderBy("fetched_at", "delivery_id")
     flat = vers.select(F.col("doc.id").alias("launch_id"), "delivery_id", "fetched_at",
-                       F.col("doc.success").alias("new_success"),
-                       F.col("doc.upcoming").alias("new_upcoming"),
-                       F.col("doc.date_utc").alias("new_date_utc"))
-    with_prev = flat.select("*", F.row_number().over(w).alias("_n"),
-                            F.lag("new_success").over(w).alias("old_success"),
-                            F.lag("new_upcoming").over(w).alias("old_upcoming"),
-                            F.lag("new_date_utc").over(w).alias("old_date_utc"))
-    changed = (~F.col("old_success").eqNullSafe(F.col("new_success"))
-               | ~F.col("old_upcoming").eqNullSafe(F.col("new_upcoming"))
-               | ~F.col("old_date_utc").eqNullSafe(F.col("new_date_utc")))
-    return (with_prev.where((F.col("_n") > 1) & changed)
-            .select("launch_id", "delivery_id", "fetched_at", "old_success", "new_success",
-                    "old_upcoming", "new_upcoming", "old_date_utc", "new_date_utc"))
-
-
-def revision_sessions(vers: DataFrame, gap: str = "7 days") -> DataFrame:
-    """Sessions of a launch's versions split where more than ``gap`` passes without a fetch.
-
-    Event time is ``fetched_at``, so arrival order does not matter; a gap of exactly ``gap`` stays
-    in the session.
+                       F.col("doc.success").alias("success"), F.col("doc.upcoming").alias("upcoming"),
+                       F.col("doc.date_utc").alias("date_utc"))
+    seq = sequence_within(flat, "launch_id", [F.col("fetched_at").asc(), F.col("delivery_id").asc()],
+                          carry=["success", "upcoming", "date_utc"], position="version_no", prefix="old_")
+    changed = (~F.col("old_success").eqNullSafe(F.col("success"))
+               | ~F.col("old_upcoming").eqNullSafe(F.col("upcoming"))
+               | ~F.col("old_date_utc").eqNullSafe(F.col("date_utc")))
+    return (seq.where((F.col("version_no") > 1) & changed)
+            .select("launch_id", "delivery_id", "fetched_at", "old_success",
+                    F.col("success").alias("new_success"), "old_upcoming",
+                    F.col("upcoming").alias("new_upcoming"), "old_date_utc",
+                    F.col("date_utc").alias("new_date_utc")))
+
+
+def revision_sessions(vers: DataFrame, gap_seconds: int = 7 * 86_400) -> DataFrame:
+    """Sessions of a launch's versions split where more than ``gap_seconds`` pass without a fetch.
+
+    Event time is ``fetched_at``, so arrival order does not matter; a gap of exactly the limit
+    stays in the session. Two skew-safe sequence passes: the first finds each version's previous
+    fetch (and so where sessions start), the second numbers sessions by a running count of starts.
     """
-    return (vers.groupBy(F.col("doc.id").alias("launch_id"), F.session_window("fetched_at", gap))
+    order = [F.col("fetched_at").asc(), F.col("delivery_id").asc()]
+    flat = vers.select(F.col("doc.id").alias("launch_id"), "delivery_id", "fetched_at")
+    prev = sequence_within(flat, "launch_id", order, carry=["fetched_at"], position="version_no")
+    gap = F.unix_micros("fetched_at") - F.unix_micros("previous_fetched_at")
+    starts = prev.select("launch_id", "delivery_id", "fetched_at",
+                         (F.col("previous_fetched_at").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
+                         .cast("bigint").alias("starts"))
+    numbered = sequence_within(starts, "launch_id", order, carry=[], position="version_no", running=["starts"])
+    return (numbered.groupBy("launch_id", "starts_running")
             .agg(F.min("fetched_at").alias("session_start"), F.max("fetched_at").alias("session_end"),
                  F.count_distinct("delivery_id").cast("bigint").alias("versions"))
             .select("launch_id", "session_start", "session_end", "versions"))

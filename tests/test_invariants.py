@@ -58,8 +58,10 @@ events = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.one_of(st
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=events, slices=st.integers(1, 6))
 def test_sequence_matches_sort_and_shift(spark, rows, slices):
-    df = spark.createDataFrame(rows, "e string, t int, k string")
-    out = sequence_within(df, "e", [F.col("t").asc_nulls_last(), F.col("k").asc()], ["t", "k"], slices=slices)
+    df = spark.createDataFrame(rows, "e string, t int, k string").withColumn("one", F.lit(1))
+    out = sequence_within(df, "e", [F.col("t").asc_nulls_last(), F.col("k").asc()], ["t", "k"], slices=slices,
+                          running=["one"])
+    assert all(r.one_running == r.position for r in out.collect())
     got = sorted(((r.e, r.position, r.t, r.k, r.previous_t, r.previous_k) for r in out.collect()), key=repr)
     want = []
     for e in {r[0] for r in rows}:

@@ -49,23 +49,26 @@ def versions(feed: DataFrame) -> DataFrame:
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
-    """Deliveries that cannot be loaded: 'malformed' bodies, or objects with a missing/null id."""
-    parsed = parse_bodies(distinct_deliveries(feed))
+    """Deliveries that cannot be loaded: 'malformed' bodies, or objects with a missing/null id.
+
+    Copies of a delivery are identical, so the reason is found first and only the few quarantined
+    rows are shuffled to drop copies.
+    """
+    parsed = parse_bodies(feed)
     reason = (F.when(~F.col("is_object"), F.lit("malformed"))
               .when(F.col("doc.id").isNull(), F.lit("missing_id")))
-    return (parsed.select("delivery_id", "received_at", reason.alias("reason"), "body")
-            .where(F.col("reason").isNotNull()))
+    return distinct_deliveries(parsed.select("delivery_id", "received_at", reason.alias("reason"), "body")
+                               .where(F.col("reason").isNotNull()))
 
 
 def late_deliveries(feed: DataFrame, max_lateness_seconds: int = 86_400) -> DataFrame:
     """Deliveries landing more than ``max_lateness_seconds`` after their fetch (exactly is on time)."""
     micros = F.unix_micros("received_at") - F.unix_micros("fetched_at")
-    return (distinct_deliveries(feed)
+    late = (feed.where(micros > F.lit(max_lateness_seconds * 1_000_000))
             .select("delivery_id", "fetched_at", "received_at",
-                    F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
-                    micros.alias("_micros"))
-            .where(F.col("_micros") > F.lit(max_lateness_seconds * 1_000_000))
-            .drop("_micros"))
+                    F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds")))
+    # Copies of a delivery are identical, so filtering before dropping copies shuffles only late rows.
+    return distinct_deliveries(late)
 
 
 def latest_versions(vers: DataFrame) -> DataFrame:

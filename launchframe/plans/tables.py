@@ -18,6 +18,7 @@ from launchframe.operators.metrics import count_rows
 from launchframe.operators.nested import (
     array_to_child,
     drop_null_keys,
+    flatten_structs,
     struct_one_level,
     struct_to_child,
 )
@@ -209,3 +210,21 @@ UNION ALL SELECT 'failures', count(*)::BIGINT
 UNION ALL SELECT 'payloads', count(*)::BIGINT
   FROM (SELECT unnest(payloads) AS p FROM launch_docs) WHERE p IS NOT NULL
 """
+
+
+def flatten_documents_job(spark: SparkSession, root: str, sep: str = ".") -> DataFrame:
+    """Every document with its objects flattened to ``parent.child`` columns; arrays stay whole."""
+    return flatten_structs(_docs(spark, root), sep)
+
+
+FLATTEN_STRUCTS_SQL = """
+SELECT id, name, date_utc, date_unix, date_local, date_precision, flight_number, rocket, success, launchpad,
+       static_fire_date_utc, static_fire_date_unix, net, "window", auto_update, tbd, launch_library_id, upcoming,
+       details, fairings.reused AS "fairings.reused", fairings.recovery_attempt AS "fairings.recovery_attempt",
+       fairings.recovered AS "fairings.recovered", fairings.ships AS "fairings.ships",
+       links.patch.small AS "links.patch.small", links.patch."large" AS "links.patch.large",
+       links.reddit.campaign AS "links.reddit.campaign", links.reddit.launch AS "links.reddit.launch",
+       links.webcast AS "links.webcast", links.article AS "links.article", links.wikipedia AS "links.wikipedia",
+       cores, failures, payloads
+FROM launch_docs
+"""

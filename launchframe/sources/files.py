@@ -152,3 +152,12 @@ def read_snapshot(spark: SparkSession, root: str, table: str, run_date: dt.date
     if run_date is not None:
         df = df.where(F.col("run_date") == F.lit(run_date))
     return df.select("run_date", *[c for c in df.columns if c != "run_date"])
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Files each holding one top-level JSON array of documents, one row per element.
+
+    An array file must be parsed whole, so each file is one task: land many moderate files (or
+    convert them once to JSON Lines with :func:`write_json_archive`) rather than one huge array.
+    """
+    return spark.read.schema(schema).option("multiLine", True).json(path)

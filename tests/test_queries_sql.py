@@ -20,6 +20,7 @@ CASES = {
     "cores_outer": (tables.cores_outer_job, tables.CORES_OUTER_SQL, False),
     "drop_null_keys": (tables.drop_null_keys_job, tables.DROP_NULL_KEYS_SQL, False),
     "normalize_all": (tables.normalize_all_job, tables.NORMALIZE_ALL_SQL, False),
+    "flatten_structs": (tables.flatten_documents_job, tables.FLATTEN_STRUCTS_SQL, False),
     "parse_timestamp": (analysis.parse_timestamp_job, analysis.PARSE_TIMESTAMP_SQL, False),
     "date_parts": (analysis.date_parts_job, analysis.DATE_PARTS_SQL, False),
     "success_label": (analysis.success_label_job, analysis.SUCCESS_LABEL_SQL, False),

@@ -32,8 +32,9 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null ``key`` matches no parent row (repeats kept)."""
-    return child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
+    """Child rows whose non-null ``key`` matches no parent row (repeats kept, columns in order)."""
+    return (child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
+            .select(*child.columns))
 
 
 def schema_profile(df: DataFrame, table_name: str) -> DataFrame:

@@ -218,6 +218,21 @@ def check_load(staged: DataFrame, warehouse_columns: DataFrame, launches: DataFr
     return gate(load_report(staged, warehouse_columns, launches, cores), ~F.col("passed"), "load checks")
 
 
+def check_row_counts(staged: DataFrame, launches: DataFrame, cores: DataFrame) -> DataFrame:
+    """Staged against loaded rows per table; fails the run when they differ."""
+    return gate(row_counts_check(staged, launches, cores), ~F.col("passed"), "row counts")
+
+
+def check_column_drift(staged: DataFrame, warehouse_columns: DataFrame) -> DataFrame:
+    """Header against catalogue names per object; fails the run when any name is on one side only."""
+    return gate(column_drift(headers(staged), catalogue(warehouse_columns)), F.lit(True), "column drift")
+
+
+def check_type_conformance(staged: DataFrame, warehouse_columns: DataFrame) -> DataFrame:
+    """Values that do not fit their warehouse type; fails the run when any column has one."""
+    return gate(type_conformance(staged, warehouse_columns), F.col("bad_values") > 0, "type conformance")
+
+
 # Jobs over a folder of tables --------------------------------------------------------------------
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:

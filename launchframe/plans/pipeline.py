@@ -25,6 +25,7 @@ from launchframe.sources.files import (
     read_json_documents,
     read_manifest,
     read_snapshot,
+    snapshot_dates,
     write_csv,
     write_json_archive,
     write_snapshot,
@@ -71,10 +72,18 @@ def sink_daily_snapshot(docs: DataFrame, root: str, run_date: dt.date) -> None:
 
 
 def snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(run_date, table_name, row_count)`` over every dated folder of every table."""
-    parts = [read_snapshot(spark, root, t).groupBy("run_date")
-             .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select("run_date", F.lit(t).alias("table_name"), "row_count") for t in TABLE_NAMES]
+    """``(run_date, table_name, row_count)`` for every run date found under ``root`` and every table.
+
+    A table whose folder for a date is empty still reports 0 for that date.
+    """
+    snaps = {t: read_snapshot(spark, root, t) for t in TABLE_NAMES}
+    dates = spark.createDataFrame([(d,) for d in snapshot_dates(spark, root, TABLE_NAMES)], "run_date date")
+    parts = []
+    for t, df in snaps.items():
+        counts = df.groupBy("run_date").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        parts.append(dates.join(counts, "run_date", "left")
+                     .select("run_date", F.lit(t).alias("table_name"),
+                             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -142,6 +142,20 @@ def write_snapshot(tables: dict[str, DataFrame], root: str, run_date: dt.date) -
         df.write.mode("overwrite").parquet(snapshot_folder(root, name, run_date))
 
 
+def snapshot_dates(spark: SparkSession, root: str, tables: list[str]) -> list[dt.date]:
+    """Run dates that have a folder for any of ``tables``, from the file listing (no data read).
+
+    An empty batch leaves a folder holding only an empty file, which no row of data reveals.
+    """
+    found = set()
+    for t in tables:
+        for f in read_snapshot(spark, root, t).inputFiles():
+            for part in f.split("/"):
+                if part.startswith("run_date="):
+                    found.add(dt.date.fromisoformat(part.split("=", 1)[1]))
+    return sorted(found)
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str, run_date: dt.date | None = None) -> DataFrame:
     """A table's snapshots with ``run_date`` as a column; with ``run_date`` only that folder is read.
 

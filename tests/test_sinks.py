@@ -72,10 +72,10 @@ def test_snapshot_rerun_replaces_only_its_date(spark, data_dir):
     want = {r.table_name: r.row_count for r in row_count_manifest(normalize(docs)).collect()}
     got = {(r.run_date, r.table_name): r.row_count for r in pipeline.snapshot_counts(spark, root).collect()}
     assert got == {(d, t): n for d in (d1, d2) for t, n in want.items()}
-    # An empty batch still replaces its date.
+    # An empty batch still replaces its date, which then reports 0 rows for every table.
     pipeline.sink_daily_snapshot(docs.limit(0), root, d2)
     after = {(r.run_date, r.table_name): r.row_count for r in pipeline.snapshot_counts(spark, root).collect()}
-    assert all(d == d1 for d, _ in after)
+    assert after == {**{(d1, t): n for t, n in want.items()}, **{(d2, t): 0 for t in want}}
 
 
 def test_partitioned_read_prunes_other_dates(spark, data_dir):

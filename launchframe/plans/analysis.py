@@ -144,13 +144,22 @@ def turnarounds(docs: DataFrame) -> DataFrame:
             .where(F.col("date_diff").isNotNull()))
 
 
+def quickest_of(gaps: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` shortest gaps; ties by core, date, then launch id."""
+    return top_k(gaps, [F.asc("date_diff"), F.asc("core_id"), F.asc("date_utc"), F.asc("id")], k)
+
+
+def mean_of(gaps: DataFrame) -> DataFrame:
+    """Plain mean of every gap, pooled over all cores; null when there are none."""
+    return gaps.agg(F.avg("date_diff").cast("double").alias("avg_days"))
+
+
 def quickest_turnarounds(docs: DataFrame, k: int = 5) -> DataFrame:
-    return top_k(turnarounds(docs), [F.asc("date_diff"), F.asc("core_id"), F.asc("date_utc"), F.asc("id")], k)
+    return quickest_of(turnarounds(docs), k)
 
 
 def mean_turnaround(docs: DataFrame) -> DataFrame:
-    """Plain mean of every gap, pooled over all cores; null when there are none."""
-    return turnarounds(docs).agg(F.avg("date_diff").cast("double").alias("avg_days"))
+    return mean_of(turnarounds(docs))
 
 
 def top_reused_cores(docs: DataFrame, k: int = 5) -> DataFrame:
@@ -170,6 +179,7 @@ def analysis_report(docs: DataFrame, top: int = 5) -> DataFrame:
         return df.select(F.lit(name).alias("section"), F.row_number().over(w).cast("bigint").alias("rank"),
                          item.cast("string").alias("item"), value.cast("double").alias("value"))
 
+    gaps = turnarounds(docs)
     parts = [
         section("launches_per_year", launches_per_year(docs), F.col("launch_year"), F.col("launch_count"),
                 [F.asc("launch_year")]),
@@ -177,10 +187,10 @@ def analysis_report(docs: DataFrame, top: int = 5) -> DataFrame:
                 [F.desc("launch_count"), F.asc("launch_year"), F.asc("launch_month")]),
         section("top_reused_cores", top_reused_cores(docs, top), F.col("core_id"), F.col("counts"),
                 [F.desc("counts"), F.asc("core_id")]),
-        section("quickest_turnarounds", quickest_turnarounds(docs, top),
+        section("quickest_turnarounds", quickest_of(gaps, top),
                 F.concat_ws(" ", "core_id", "id"), F.col("date_diff"),
                 [F.asc("date_diff"), F.asc("core_id"), F.asc("date_utc"), F.asc("id")]),
-        section("mean_turnaround", mean_turnaround(docs), F.lit("all cores"), F.col("avg_days"),
+        section("mean_turnaround", mean_of(gaps), F.lit("all cores"), F.col("avg_days"),
                 [F.asc("avg_days")]),
         section("launchpad_success_rate", launchpad_success_rate(docs), F.col("launchpad"), F.col("rate"),
                 [F.desc("rate"), F.asc("launchpad")]),

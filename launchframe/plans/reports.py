@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchframe.functions.columns import utc_instant_sql
+from launchframe.functions.columns import days_elapsed, utc_instant_sql
 from launchframe.operators.metrics import broadcast_if_small, percentage
+from launchframe.operators.sequences import sequence_within
 from launchframe.plans.analysis import dated_launches, keyed_docs, launchpad_counts
 from launchframe.plans.tables import cores_table
 from launchframe.sources.tables import read_table
@@ -71,6 +72,26 @@ def ship_assignments(docs: DataFrame, ships: DataFrame) -> DataFrame:
     return counts.join(lookup, "ship_id", "left").select("ship_id", "ship_name", "launches")
 
 
+def pad_turnaround(docs: DataFrame) -> DataFrame:
+    """Per launch site: launches, and the whole elapsed days between consecutive launches from it.
+
+    Launches are ordered per site by parsed date (nulls last) then id, with the skew-safe sequence,
+    since one busy pad can carry a large share of all launches. Gaps touching an undated launch are
+    left out of the statistics; a site with fewer than two dated launches has null statistics.
+    """
+    dated = (dated_launches(docs).where(F.col("launchpad").isNotNull())
+             .select("launchpad", "id", F.col("launch_time")))
+    seq = sequence_within(dated, "launchpad", [F.col("launch_time").asc_nulls_last(), F.col("id").asc()],
+                          carry=["launch_time"], position="launch_no")
+    gap = days_elapsed("previous_launch_time", "launch_time")
+    return (seq.groupBy("launchpad")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("launches"),
+                 F.count(gap).cast("bigint").alias("gaps"),
+                 F.min(gap).alias("min_gap_days"),
+                 F.avg(gap).alias("avg_gap_days"),
+                 F.max(gap).alias("max_gap_days")))
+
+
 # Jobs over a folder of tables --------------------------------------------------------------------
 
 def launch_year_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +110,10 @@ def landing_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     return landing_outcomes(read_table(spark, root, "launch_docs"))
 
 
+def pad_turnaround_job(spark: SparkSession, root: str) -> DataFrame:
+    return pad_turnaround(read_table(spark, root, "launch_docs"))
+
+
 def ship_assignments_job(spark: SparkSession, root: str) -> DataFrame:
     return ship_assignments(read_table(spark, root, "launch_docs"), read_table(spark, root, "ships"))
 
@@ -144,3 +169,13 @@ FROM (SELECT ship_id, count(*)::BIGINT AS launches
       GROUP BY ship_id) l
 LEFT JOIN ships s ON l.ship_id = s.ship_id
 """
+
+PAD_TURNAROUND_SQL = f"""
+SELECT launchpad, count(*)::BIGINT AS launches, count(gap)::BIGINT AS gaps, min(gap)::BIGINT AS min_gap_days,
+       avg(gap)::DOUBLE AS avg_gap_days, max(gap)::BIGINT AS max_gap_days
+FROM (SELECT launchpad,
+             (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY launchpad ORDER BY t ASC NULLS LAST, id)))
+               // 86400000000 AS gap
+      FROM {_DATED} WHERE launchpad IS NOT NULL)
+GROUP BY launchpad
+"""

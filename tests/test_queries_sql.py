@@ -54,6 +54,7 @@ CASES = {
     "rocket_success_rate": (reports.rocket_success_rate_job, reports.ROCKET_SUCCESS_RATE_SQL, False),
     "landing_outcomes": (reports.landing_outcomes_job, reports.LANDING_OUTCOMES_SQL, False),
     "ship_assignments": (reports.ship_assignments_job, reports.SHIP_ASSIGNMENTS_SQL, False),
+    "pad_turnaround": (reports.pad_turnaround_job, reports.PAD_TURNAROUND_SQL, False),
     "feed_quarantine": (feed.feed_quarantine_job, feed.FEED_QUARANTINE_SQL, False),
     "late_deliveries": (feed.late_deliveries_job, feed.LATE_DELIVERIES_SQL, False),
     "feed_latest_launches_batch": (feed.feed_latest_launches_job, feed.FEED_LATEST_LAUNCHES_SQL, False),

@@ -133,6 +133,9 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
                .where(F.col("table_name").isin(*tables)))
     summary_rows = summary.collect()          # one row per run and table: small
     runs_seen = {r.run_date for r in summary_rows}
+    present = {(r.run_date, r.table_name) for r in summary_rows}
+    # A run that staged nothing for one table still reports it, with zero rows.
+    summary_rows += [(d, t, 0, 0) for d in sorted(runs_seen) for t in tables if (d, t) not in present]
     accepted = sorted(d for d in runs_seen
                       if all(r.loaded_rows == r.staged_rows for r in summary_rows if r.run_date == d))
     expected = {t: sum(r.loaded_rows for r in summary_rows if r.table_name == t) for t in tables}

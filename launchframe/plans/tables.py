@@ -140,7 +140,13 @@ def drop_null_keys_job(spark: SparkSession, root: str, key: str = "id") -> DataF
 
 
 def normalize_all_job(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the seven tables, all built from the same parsed documents."""
+    """Row counts of the seven tables, all built from the same parsed documents, in one job.
+
+    The documents are parsed once, into the typed columnar table the job reads; every table is a
+    map-only projection of it, and column pruning lets each one read only its own columns, so the
+    seven together read about what one pass over the documents reads. JSON text input is parsed
+    once and persisted before the tables are built (see ``plans.pipeline``).
+    """
     return row_count_manifest(normalize(_docs(spark, root)))
 
 

@@ -121,13 +121,18 @@ def stream_deliveries_per_day(stream: DataFrame, out_root: str, checkpoint: str,
 
 
 def stream_latest_launches(stream: DataFrame, out_root: str, checkpoint: str,
-                           allowed_lateness: str = DEFAULT_LATENESS) -> None:
+                           allowed_lateness: str = DEFAULT_LATENESS, compact_every: int = 20) -> None:
     """Upsert the newest version per launch, batch by batch in arrival order.
 
-    Each batch lands its own winners; the stored table is the same rule (latest ``fetched_at``,
-    then highest ``delivery_id``) applied over all landed winners, so replaying rows changes
-    nothing and a late, older version never replaces a newer one.
+    The stored table is log-structured: each batch lands its own winners, and every
+    ``compact_every`` batches the winners so far are merged into a new base
+    (``compacted/upto=<batch id>``), so a reader only merges the newest base with the batches
+    after it. The merge rule (latest ``fetched_at``, then highest ``delivery_id``) is associative
+    and idempotent: replaying rows changes nothing and a late, older version never replaces a
+    newer one.
     """
+    spark = stream.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_bodies(batch).where(F.col("is_object") & F.col("doc.id").isNotNull())
         winners = parsed.groupBy(F.col("doc.id").alias("launch_id")).agg(
@@ -135,9 +140,42 @@ def stream_latest_launches(stream: DataFrame, out_root: str, checkpoint: str,
                      F.struct("fetched_at", "delivery_id")).alias("v"))
         (winners.select("v.delivery_id", "v.fetched_at", "v.received_at", "v.source", "v.doc")
          .write.mode("overwrite").parquet(_batch_path(out_root, "launch_versions", batch_id)))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            current = _current_versions(spark, out_root, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/compacted/upto={batch_id}")
     _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint)
 
 
+def _newest_version_rows(versions: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*versions.columns), F.struct("fetched_at", "delivery_id"))
+    return versions.groupBy(F.col("doc.id").alias("_id")).agg(newest.alias("_v")).select("_v.*")
+
+
+def _current_versions(spark: SparkSession, out_root: str, upto: int | None = None) -> DataFrame:
+    """The newest version per launch from the newest compacted base and the batches after it."""
+    root = out_root.rstrip("/")
+    bases = []
+    try:
+        for f in spark.read.parquet(f"{root}/compacted").inputFiles():
+            for part in f.split("/"):
+                if part.startswith("upto="):
+                    bases.append(int(part.split("=", 1)[1]))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+    usable = [b for b in bases if upto is None or b < upto]
+    deltas = spark.read.parquet(f"{root}/launch_versions")
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    if usable:
+        base = max(usable)
+        deltas = deltas.where(F.col("batch_id") > base).drop("batch_id").unionByName(
+            spark.read.parquet(f"{root}/compacted/upto={base}"))
+    else:
+        deltas = deltas.drop("batch_id")
+    return _newest_version_rows(deltas)
+
+
 def read_landed(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """All micro-batch folders of one landed table (without the batch id)."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/{table}").drop("batch_id")
@@ -153,8 +191,7 @@ def read_revisions(spark: SparkSession, out_root: str, table: str, keys: list[st
 
 def read_latest_launches(spark: SparkSession, out_root: str) -> DataFrame:
     """The current launches table: the newest landed version of each launch."""
-    landed = spark.read.parquet(f"{out_root.rstrip('/')}/launch_versions").drop("batch_id")
-    return latest_versions(landed)
+    return latest_versions(_current_versions(spark, out_root))
 
 
 # Per-launch state: sessions and the change log ----------------------------------------------------

@@ -91,3 +91,12 @@ def test_latest_version_is_not_replaced_by_an_older_late_one(spark, landed):
     stream.stream_latest_launches(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
     got = {r.launch_id: r.delivery_id for r in stream.read_latest_launches(spark, f"{folder}/out").collect()}
     assert got == {"L": 3, "M": 4}
+
+
+def test_compaction_keeps_the_same_latest_versions(spark, landed):
+    folder, landing = landed
+    stream.stream_latest_launches(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck",
+                                  compact_every=2)
+    assert os.path.isdir(f"{folder}/out/compacted/upto=1") and os.path.isdir(f"{folder}/out/compacted/upto=3")
+    got = {r.launch_id: r.delivery_id for r in stream.read_latest_launches(spark, f"{folder}/out").collect()}
+    assert got == {"L": 3, "M": 4}

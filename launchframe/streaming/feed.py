@@ -48,8 +48,21 @@ def deduplicated(stream: DataFrame, allowed_lateness: str = DEFAULT_LATENESS) ->
             .dropDuplicatesWithinWatermark(["delivery_id"]))
 
 
-def _run(query_builder, checkpoint: str, timeout_s: int | None = None) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint: str, spark: SparkSession, state_partitions: int | None = None,
+         timeout_s: int | None = None) -> None:
+    """Start with ``availableNow`` and wait. ``state_partitions`` sizes the shuffles and state store.
+
+    A stream fixes its number of state partitions in its checkpoint when it first starts, so the
+    setting only applies to a new checkpoint; the session's own value is restored at once.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     q.awaitTermination(timeout_s)
     if q.exception() is not None:
         raise q.exception()
@@ -83,7 +96,7 @@ def normalized_rows(batch: DataFrame) -> dict[str, DataFrame]:
 
 
 def stream_normalize(stream: DataFrame, out_root: str, checkpoint: str,
-                     allowed_lateness: str = DEFAULT_LATENESS) -> None:
+                     allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
     """Land launches, their cores and the quarantined deliveries, one folder set per micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -92,19 +105,21 @@ def stream_normalize(stream: DataFrame, out_root: str, checkpoint: str,
                 df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
         finally:
             batch.unpersist()
-    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint)
+    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint,
+         stream.sparkSession, state_partitions)
 
 
 def stream_dedup(stream: DataFrame, out_root: str, checkpoint: str,
-                 allowed_lateness: str = DEFAULT_LATENESS) -> None:
+                 allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
     """Land every delivery once, unparsed."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out_root, "deliveries", batch_id))
-    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint)
+    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint,
+         stream.sparkSession, state_partitions)
 
 
 def stream_deliveries_per_day(stream: DataFrame, out_root: str, checkpoint: str,
-                              allowed_lateness: str = DEFAULT_LATENESS) -> None:
+                              allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
     """Deliveries per UTC fetch day and source, as a streaming aggregate in update mode.
 
     A late delivery updates its day's count in a later micro-batch; each batch lands the revised
@@ -117,11 +132,12 @@ def stream_deliveries_per_day(stream: DataFrame, out_root: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out_root, "daily_counts", batch_id))
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint,
+         stream.sparkSession, state_partitions)
 
 
 def stream_latest_launches(stream: DataFrame, out_root: str, checkpoint: str,
-                           allowed_lateness: str = DEFAULT_LATENESS, compact_every: int = 20) -> None:
+                           allowed_lateness: str = DEFAULT_LATENESS, compact_every: int = 20, state_partitions: int | None = None) -> None:
     """Upsert the newest version per launch, batch by batch in arrival order.
 
     The stored table is log-structured: each batch lands its own winners, and every
@@ -143,7 +159,8 @@ def stream_latest_launches(stream: DataFrame, out_root: str, checkpoint: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             current = _current_versions(spark, out_root, upto=batch_id)
             current.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/compacted/upto={batch_id}")
-    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint)
+    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint,
+         stream.sparkSession, state_partitions)
 
 
 def _newest_version_rows(versions: DataFrame) -> DataFrame:
@@ -326,7 +343,7 @@ def _interval_us(text: str) -> int:
 
 
 def stream_revision_sessions(stream: DataFrame, out_root: str, checkpoint: str, gap: str = "7 days",
-                             allowed_lateness: str = DEFAULT_LATENESS) -> None:
+                             allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
     """Sessions of each launch's versions (split by more than ``gap`` without a fetch), streamed."""
     from pyspark.sql.streaming.state import GroupStateTimeout
     rows = (_versions_frame(stream, allowed_lateness).groupBy("launch_id").applyInPandasWithState(
@@ -336,11 +353,12 @@ def stream_revision_sessions(stream: DataFrame, out_root: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out_root, "sessions", batch_id))
-    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint,
+         stream.sparkSession, state_partitions)
 
 
 def stream_change_log(stream: DataFrame, out_root: str, checkpoint: str,
-                      allowed_lateness: str = DEFAULT_LATENESS) -> None:
+                      allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
     """Changes of result, date text or upcoming flag between a launch's consecutive versions, streamed."""
     from pyspark.sql.streaming.state import GroupStateTimeout
     rows = (_versions_frame(stream, allowed_lateness).groupBy("launch_id").applyInPandasWithState(
@@ -352,7 +370,8 @@ def stream_change_log(stream: DataFrame, out_root: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out_root, "changes", batch_id))
-    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint,
+         stream.sparkSession, state_partitions)
 
 
 def _newest_revision(df: DataFrame) -> DataFrame:

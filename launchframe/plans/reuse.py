@@ -102,6 +102,27 @@ def core_history(uses: DataFrame, max_days: int = 50) -> DataFrame:
         F.count_if((F.col("launch_order") > 1) & (gap < max_days)).cast("bigint").alias("quick_reuses")))
 
 
+def reuse_streaks(uses: DataFrame, max_days: int = 50) -> DataFrame:
+    """Maximal runs of a core's consecutive uses, each fewer than ``max_days`` calendar days after
+    the one before; only runs of two or more uses.
+
+    Two skew-safe passes: the first dates each use's predecessor, the second numbers streaks by a
+    running count of breaks (a first use, a gap of ``max_days`` or more, or an undated use).
+    """
+    seq = ordered_uses(uses.select("core", "launch_id", "date_utc"))
+    quick = F.coalesce(days_calendar("date_utc", "previous_date_utc") < max_days, F.lit(False))
+    flagged = seq.select("core", "launch_id", "date_utc",
+                         F.when(quick, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("breaks"))
+    numbered = sequence_within(flagged, "core", use_order(), carry=[], position="launch_order",
+                               running=["breaks"])
+    return (numbered.groupBy("core", "breaks_running")
+            .agg(F.min("date_utc").alias("streak_start"), F.max("date_utc").alias("streak_end"),
+                 F.count(F.lit(1)).cast("bigint").alias("uses"))
+            .where(F.col("uses") >= 2)
+            .select("core", "streak_start", "streak_end", "uses",
+                    days_calendar("streak_end", "streak_start").alias("span_days")))
+
+
 # Jobs over a folder of tables --------------------------------------------------------------------
 
 def _uses(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +165,10 @@ def core_history_report_job(spark: SparkSession, root: str, max_days: int = 50)
     return core_history(_uses(spark, root), max_days)
 
 
+def core_reuse_streaks_job(spark: SparkSession, root: str, max_days: int = 50) -> DataFrame:
+    return reuse_streaks(_uses(spark, root), max_days)
+
+
 def count_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the warehouse launches and cores tables, repeats included."""
     launches = read_table(spark, root, "loaded_launches")
@@ -201,6 +226,16 @@ FROM {_PAIRS}
 WHERE date_diff('day', previous_launch_date::DATE, current_launch_date::DATE) < 50
 """
 
+CORE_REUSE_STREAKS_SQL = f"""
+SELECT core, min(date_utc) AS streak_start, max(date_utc) AS streak_end, count(*)::BIGINT AS uses,
+       date_diff('day', min(date_utc)::DATE, max(date_utc)::DATE)::BIGINT AS span_days
+FROM (SELECT n.core, n.date_utc,
+             sum(CASE WHEN date_diff('day', p.date_utc::DATE, n.date_utc::DATE) < 50 THEN 0 ELSE 1 END)
+               OVER (PARTITION BY n.core ORDER BY n.launch_order) AS streak
+      FROM {_NUMBERED} n LEFT JOIN {_NUMBERED} p ON n.core = p.core AND n.launch_order = p.launch_order + 1)
+GROUP BY core, streak HAVING count(*) >= 2
+"""
+
 CORE_USE_COUNTS_SQL = "SELECT core, count(*)::BIGINT AS reuse_count FROM loaded_cores GROUP BY core"
 
 MOST_REUSED_CORE_SQL = f"({CORE_USE_COUNTS_SQL}) ORDER BY reuse_count DESC, core LIMIT 1"

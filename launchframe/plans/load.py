@@ -22,7 +22,7 @@ from launchframe.operators.quality import (
     union_all,
 )
 from launchframe.session import ensure_checkpoint_dir, new_work_dir
-from launchframe.sources.staged import CSV_OPTIONS, cells, headers
+from launchframe.sources.staged import CSV_OPTIONS, cells, headers, staged_records
 from launchframe.sources.tables import read_table
 
 REQUIRED_LAUNCH_COLUMNS = ["launch_id", "name", "date_utc"]
@@ -64,14 +64,15 @@ def type_conformance(staged: DataFrame, warehouse_columns: DataFrame) -> DataFra
 
 
 def object_status(staged: DataFrame, warehouse_columns: DataFrame,
-                  staged_cells: DataFrame | None = None) -> DataFrame:
+                  staged_cells: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
     """Per object: ``records`` (data records) and ``valid`` (header set matches, every cell fits).
 
-    Pass ``staged_cells`` (from :func:`cells`) when the caller needs the cells again afterwards.
+    Pass ``staged_cells`` (from :func:`cells`) and ``records`` (from ``staged_records``) when the
+    caller already split the objects.
     """
     cat = catalogue(warehouse_columns)
     expected = cat.groupBy("table_name").agg(F.array_sort(F.collect_set("column_name")).alias("_expected"))
-    heads = (headers(staged).join(F.broadcast(expected), "table_name", "left")
+    heads = (headers(staged, records).join(F.broadcast(expected), "table_name", "left")
              .select("object_key", "table_name", "run_date",
                      F.coalesce(F.array_sort(F.array_distinct("header")) == F.col("_expected"),
                                 F.lit(False)).alias("header_ok")))
@@ -98,17 +99,19 @@ def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]]) -> DataF
 def scan_csv_typed(staged: DataFrame, warehouse_columns: DataFrame, table: str = "launches") -> DataFrame:
     """Typed records of the table's staged objects that pass validation; others give no rows."""
     objects = staged.where(F.col("table_name") == table)
-    parsed = _parsed_once(objects)
-    ok = object_status(objects, warehouse_columns, parsed).where("valid").select("object_key")
+    records, parsed = _parsed_once(objects)
+    ok = object_status(objects, warehouse_columns, parsed, records).where("valid").select("object_key")
     columns = catalogue_columns(warehouse_columns, table)
     good = parsed.join(ok, "object_key", "left_semi")
     return typed_rows(good, columns).drop("run_date")
 
 
-def _parsed_once(staged: DataFrame) -> DataFrame:
-    """The staged cells, checkpointed so validation and loading read one parse of the objects."""
+def _parsed_once(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and cells of the staged objects from one checkpointed split, so validation and
+    loading read one parse of the objects."""
     ensure_checkpoint_dir(staged.sparkSession)
-    return cells(staged).checkpoint(eager=True)
+    records = staged_records(staged).checkpoint(eager=True)
+    return records, cells(staged, records=records)
 
 
 def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root: str,
@@ -121,8 +124,8 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
     reading the tables back. Returns ``(run_date, table_name, staged_rows, loaded_rows)``.
     """
     spark = staged.sparkSession
-    parsed = _parsed_once(staged)
-    status = object_status(staged, warehouse_columns, parsed)
+    records, parsed = _parsed_once(staged)
+    status = object_status(staged, warehouse_columns, parsed, records)
     per_run = (status.groupBy("run_date", "table_name")
                .agg(F.sum("records").cast("bigint").alias("staged_rows"), F.bool_and("valid").alias("valid")))
     runs = per_run.groupBy("run_date").agg(F.bool_and("valid").alias("run_ok"))
@@ -175,9 +178,11 @@ def scan_csv_inferred(staged: DataFrame, work_dir: str, table: str = "launches")
             .option("multiLine", True).csv(work_dir))
 
 
-def row_counts_check(staged: DataFrame, launches: DataFrame, cores: DataFrame) -> DataFrame:
+def row_counts_check(staged: DataFrame, launches: DataFrame, cores: DataFrame,
+                     records: DataFrame | None = None) -> DataFrame:
     """Per table: staged records against loaded rows, and whether they are equal."""
-    staged_counts = (cells(staged).groupBy("table_name")
+    records = records if records is not None else staged_records(staged)
+    staged_counts = (records.where(F.col("record_no") > 0).groupBy("table_name")
                      .agg(F.count(F.lit(1)).cast("bigint").alias("staged_rows")))
     loaded = union_all([
         launches.agg(F.count(F.lit(1)).cast("bigint").alias("loaded_rows")).select(F.lit("launches").alias("table_name"), "loaded_rows"),
@@ -192,9 +197,12 @@ def load_report(staged: DataFrame, warehouse_columns: DataFrame, launches: DataF
                 cores: DataFrame) -> DataFrame:
     """Every load rule as one row ``(check, table_name, column_name, failures, passed)``.
 
-    Each rule is computed on its own, so cheap rules report even when others fail.
+    Each rule is computed on its own, so cheap rules report even when others fail. The staged
+    objects are split into records once (checkpointed) for both the count and the header rules.
     """
-    counts = row_counts_check(staged, launches, cores).select(
+    ensure_checkpoint_dir(staged.sparkSession)
+    records = staged_records(staged).checkpoint(eager=True)
+    counts = row_counts_check(staged, launches, cores, records).select(
         F.lit("row_count").alias("check"), "table_name", F.lit("*").alias("column_name"),
         F.abs(F.col("staged_rows") - F.col("loaded_rows")).cast("bigint").alias("failures"))
     unique = duplicate_keys(launches, "launch_id").agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
@@ -206,7 +214,7 @@ def load_report(staged: DataFrame, warehouse_columns: DataFrame, launches: DataF
     rel = orphans(cores, launches, "launch_id").agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
         F.lit("relationships").alias("check"), F.lit("cores").alias("table_name"),
         F.lit("launch_id").alias("column_name"), "failures")
-    drift_rows = column_drift(headers(staged), catalogue(warehouse_columns))
+    drift_rows = column_drift(headers(staged, records), catalogue(warehouse_columns))
     drift = (catalogue(warehouse_columns).select("table_name").distinct()
              .join(drift_rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")), "table_name", "left")
              .select(F.lit("column_drift").alias("check"), "table_name", F.lit("*").alias("column_name"),

@@ -80,13 +80,14 @@ def header_width(staged: DataFrame, body: str = "body") -> int:
     return int(row["w"] or 1) + 1
 
 
-def cells(staged: DataFrame, width: int | None = None) -> DataFrame:
+def cells(staged: DataFrame, width: int | None = None, records: DataFrame | None = None) -> DataFrame:
     """Records with ``header`` (the object's column names) and ``fields`` (this record's values).
 
-    Empty fields and the two characters ``\\N`` are null. Header rows are left out.
+    Empty fields and the two characters ``\\N`` are null. Header rows are left out. Pass
+    ``records`` (from :func:`staged_records`) to reuse an earlier split of the same objects.
     """
     width = width or header_width(staged)
-    records = staged_records(staged).where(F.col("record_no") > 0)
+    records = (records if records is not None else staged_records(staged)).where(F.col("record_no") > 0)
     fields = F.transform(split_fields("text", width),
                          lambda v: F.when((v != "") & (v != F.lit(NULL_MARKER)), v))
     header = F.filter(split_fields("header_text", width), lambda v: v.isNotNull())
@@ -94,9 +95,9 @@ def cells(staged: DataFrame, width: int | None = None) -> DataFrame:
                           fields.alias("fields"), header.alias("header"))
 
 
-def headers(staged: DataFrame) -> DataFrame:
+def headers(staged: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """One row per object: its key columns and ``header``, the list of column names."""
     width = header_width(staged)
-    records = staged_records(staged).where(F.col("record_no") == 0)
+    records = (records if records is not None else staged_records(staged)).where(F.col("record_no") == 0)
     return records.select(*[c for c in records.columns if c not in ("record_no", "text", "header_text")],
                           F.filter(split_fields("text", width), lambda v: v.isNotNull()).alias("header"))

@@ -21,7 +21,7 @@ from launchframe.operators.quality import (
     schema_profile,
     union_all,
 )
-from launchframe.session import ensure_checkpoint_dir, new_work_dir
+from launchframe.session import materialize, new_work_dir
 from launchframe.sources.staged import CSV_OPTIONS, cells, headers, staged_records
 from launchframe.sources.tables import read_table
 
@@ -109,8 +109,7 @@ def scan_csv_typed(staged: DataFrame, warehouse_columns: DataFrame, table: str =
 def _parsed_once(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records and cells of the staged objects from one checkpointed split, so validation and
     loading read one parse of the objects."""
-    ensure_checkpoint_dir(staged.sparkSession)
-    records = staged_records(staged).checkpoint(eager=True)
+    records = materialize(staged_records(staged), "staged_records")
     return records, cells(staged, records=records)
 
 
@@ -197,11 +196,10 @@ def load_report(staged: DataFrame, warehouse_columns: DataFrame, launches: DataF
                 cores: DataFrame) -> DataFrame:
     """Every load rule as one row ``(check, table_name, column_name, failures, passed)``.
 
-    Each rule is computed on its own, so cheap rules report even when others fail. The staged
-    objects are split into records once (checkpointed) for both the count and the header rules.
+    Each rule is computed on its own, so cheap rules report even when others fail. The count and
+    header rules share one split of the staged objects, whose shuffle Spark reuses.
     """
-    ensure_checkpoint_dir(staged.sparkSession)
-    records = staged_records(staged).checkpoint(eager=True)
+    records = staged_records(staged)
     counts = row_counts_check(staged, launches, cores, records).select(
         F.lit("row_count").alias("check"), "table_name", F.lit("*").alias("column_name"),
         F.abs(F.col("staged_rows") - F.col("loaded_rows")).cast("bigint").alias("failures"))

@@ -62,3 +62,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but stores columns compressed, which is much cheaper for
+    wide text rows; use ``checkpoint()`` instead when the result's partitioning must be kept.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

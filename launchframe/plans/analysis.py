@@ -276,7 +276,7 @@ def launch_analysis_report_job(spark: SparkSession, root: str) -> DataFrame:
     return analysis_report(_docs(spark, root))
 
 
-# Reference SQL (DuckDB, tables as views under their names) used to test the analyses ------------
+# Expected-result SQL (DuckDB, tables as views under their names) used to test the analyses ------------
 
 _T = utc_instant_sql("date_utc")
 _KEYED_DATED = f"(SELECT *, {_T} AS launch_time FROM launch_docs WHERE id IS NOT NULL)"

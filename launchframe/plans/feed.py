@@ -191,7 +191,7 @@ def feed_dedup_deliveries_batch(spark: SparkSession, root: str) -> DataFrame:
     return distinct_deliveries(_feed(spark, root))
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Expected-result SQL (DuckDB) --------------------------------------------------------------------------
 
 _OBJ = "CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
 _DISTINCT = "(SELECT DISTINCT * FROM launch_feed)"

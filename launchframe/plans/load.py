@@ -300,7 +300,7 @@ def load_append_job(spark: SparkSession, root: str) -> DataFrame:
     return load_append(_staged(spark, root), _catalogue(spark, root), new_work_dir(spark, "warehouse"))
 
 
-# Reference SQL (DuckDB) for the checks that need no CSV parsing -------------------------------------
+# Expected-result SQL (DuckDB) for the checks that need no CSV parsing -------------------------------------
 
 DQ_UNIQUE_SQL = """
 SELECT launch_id, count(*)::BIGINT AS row_count FROM loaded_launches

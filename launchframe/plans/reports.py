@@ -118,7 +118,7 @@ def ship_assignments_job(spark: SparkSession, root: str) -> DataFrame:
     return ship_assignments(read_table(spark, root, "launch_docs"), read_table(spark, root, "ships"))
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Expected-result SQL (DuckDB) --------------------------------------------------------------------------
 
 
 

@@ -179,7 +179,7 @@ def count_rows_job(spark: SparkSession, root: str) -> DataFrame:
                          .select(F.lit("cores").alias("table_name"), "row_count")))
 
 
-# Reference SQL (DuckDB): the warehouse's own row-number self-join form, independent of the
+# Expected-result SQL (DuckDB): the warehouse's own row-number self-join form, independent of the
 # sequence operator the jobs use ------------------------------------------------------------------
 
 _USES = """

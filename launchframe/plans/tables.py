@@ -150,7 +150,7 @@ def normalize_all_job(spark: SparkSession, root: str) -> DataFrame:
     return row_count_manifest(normalize(_docs(spark, root)))
 
 
-# Reference SQL (DuckDB, tables as views under their names) used to test the builders ------------
+# Expected-result SQL (DuckDB, tables as views under their names) used to test the builders ------------
 
 LAUNCHES_TABLE_SQL = """
 SELECT id AS launch_id, name, date_utc, date_unix, date_local, date_precision, flight_number, rocket,

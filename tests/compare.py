@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB running expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

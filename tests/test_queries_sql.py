@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement matches DuckDB on the same tables."""
+"""Every query with an expected-result SQL statement matches DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from launchframe.plans import analysis, feed, load, reports, reuse, tables
 from launchframe.sources.tables import scan_table
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
-# (job, reference SQL, whether row order is part of the answer)
+# (job, expected-result SQL, whether row order is part of the answer)
 CASES = {
     "launches_table": (tables.launches_table_job, tables.LAUNCHES_TABLE_SQL, False),
     "details_table": (tables.details_table_job, tables.DETAILS_TABLE_SQL, False),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from launchframe.functions.columns import parse_utc_instant
 
-# Optional sign, digits, optionally a fraction of zeros only (pandas writes nullable integers as 12.0).
+# Optional sign, digits, optionally a fraction of zeros only (some writers emit integers as 12.0).
 INTEGER_TEXT = r"^[+-]?\d+(\.0+)?$"
 
 

@@ -61,7 +61,7 @@ def launch_month(ts: str | Column) -> Column:
 def days_calendar(later: str | Column, earlier: str | Column) -> Column:
     """Calendar-day boundaries crossed: date of ``later`` minus date of ``earlier``.
 
-    2020-01-01 23:00 to 2020-02-20 01:00 is 50. This is the warehouse SQL's day count.
+    2020-01-01 23:00 to 2020-02-20 01:00 is 50. This is SQL's DATEDIFF in days.
     """
     return F.datediff(_col(later), _col(earlier)).cast("bigint")
 
@@ -70,7 +70,7 @@ def days_elapsed(earlier: str | Column, later: str | Column) -> Column:
     """Whole 24-hour periods from ``earlier`` to ``later``, rounded toward zero.
 
     2020-01-01 23:00 to 2020-02-20 01:00 is 49. Ordered gaps are never negative, so this is the
-    floor the analysis notebook uses.
+    floor of the elapsed time.
     """
     return F.timestamp_diff("DAY", _col(earlier), _col(later)).cast("bigint")
 

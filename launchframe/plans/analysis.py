@@ -169,7 +169,7 @@ def top_reused_cores(docs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def analysis_report(docs: DataFrame, top: int = 5) -> DataFrame:
-    """All notebook results in one long table: ``(section, rank, item, value)``.
+    """All analysis results in one long table: ``(section, rank, item, value)``.
 
     ``rank`` orders rows within a section; ``item`` names the row (year, month label, core, site);
     ``value`` holds the section's number (count, days or percentage).

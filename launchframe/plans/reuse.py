@@ -3,7 +3,7 @@
 Every question starts from the same relation: each core use dated by its launch
 (``loaded_cores JOIN loaded_launches ON launch_id``, repeats multiplying), ordered per core by
 ``date_utc`` (nulls last) then ``launch_id``. Consecutive uses are paired with a skew-safe sequence
-(``operators.sequences``) instead of the warehouse SQL's row-number self-join: one ordered pass, no
+(``operators.sequences``) instead of a row-number self-join: one ordered pass, no
 join of the relation with itself.
 """
 

@@ -130,6 +130,23 @@ def revision_sessions(vers: DataFrame, gap_seconds: int = 7 * 86_400) -> DataFra
             .select("launch_id", "session_start", "session_end", "versions"))
 
 
+def version_history(vers: DataFrame) -> DataFrame:
+    """Every version of each launch with the interval during which it was the newest one.
+
+    ``valid_from`` is the version's ``fetched_at``; ``valid_to`` the next version's (null for the
+    current one), ordered by ``fetched_at`` then ``delivery_id``. Running the skew-safe sequence in
+    descending order makes its "previous" row the next version, so no self-join is needed.
+    """
+    flat = vers.select(F.col("doc.id").alias("launch_id"), "delivery_id", "fetched_at",
+                       F.col("doc.success").alias("success"), F.col("doc.upcoming").alias("upcoming"),
+                       parse_utc_instant(F.col("doc.date_utc")).alias("date_utc"))
+    seq = sequence_within(flat, "launch_id", [F.col("fetched_at").desc(), F.col("delivery_id").desc()],
+                          carry=["fetched_at"], position="versions_after", prefix="next_")
+    return seq.select("launch_id", "delivery_id", F.col("fetched_at").alias("valid_from"),
+                      F.col("next_fetched_at").alias("valid_to"), "success", "upcoming", "date_utc",
+                      (F.col("versions_after") == 1).alias("is_current"))
+
+
 def snapshot_mismatch(latest: DataFrame, docs: DataFrame) -> DataFrame:
     """Launches whose newest feed version agrees with no snapshot document of the same id.
 
@@ -183,6 +200,10 @@ def feed_revision_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return revision_sessions(versions(_feed(spark, root)))
 
 
+def launch_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return version_history(versions(_feed(spark, root)))
+
+
 def snapshot_feed_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_mismatch(latest_versions(versions(_feed(spark, root))), read_table(spark, root, "launch_docs"))
 
@@ -258,3 +279,12 @@ HAVING NOT bool_or(s.success IS NOT DISTINCT FROM f.success AND s.d IS NOT DISTI
 """
 
 FEED_DEDUP_DELIVERIES_SQL = f"SELECT * FROM {_DISTINCT}"
+
+LAUNCH_VERSION_HISTORY_SQL = f"""
+SELECT launch_id, delivery_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER w AS valid_to,
+       (body->>'$.success')::BOOLEAN AS success, (body->>'$.upcoming')::BOOLEAN AS upcoming,
+       {utc_instant_sql("(body->>'$.date_utc')")} AS date_utc,
+       lead(fetched_at) OVER w IS NULL AS is_current
+FROM {_VERSIONS} WINDOW w AS (PARTITION BY launch_id ORDER BY fetched_at, delivery_id)
+"""

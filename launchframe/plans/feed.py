@@ -147,6 +147,14 @@ def version_history(vers: DataFrame) -> DataFrame:
                       (F.col("versions_after") == 1).alias("is_current"))
 
 
+def as_of(history: DataFrame, at) -> DataFrame:
+    """Each launch as it stood at instant ``at``: the version fetched at or before it and not yet
+    replaced (``valid_from <= at < valid_to``). Launches first fetched after ``at`` are absent."""
+    t = F.lit(at)
+    return (history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+            .select("launch_id", "delivery_id", "valid_from", "success", "upcoming", "date_utc"))
+
+
 def snapshot_mismatch(latest: DataFrame, docs: DataFrame) -> DataFrame:
     """Launches whose newest feed version agrees with no snapshot document of the same id.
 
@@ -204,6 +212,13 @@ def launch_version_history_job(spark: SparkSession, root: str) -> DataFrame:
     return version_history(versions(_feed(spark, root)))
 
 
+def launch_as_of_job(spark: SparkSession, root: str, at=None) -> DataFrame:
+    """Launches as they stood at ``at`` (default 2026-12-01 00:00 UTC, a zone-aware instant)."""
+    import datetime as dt
+    at = at or dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    return as_of(version_history(versions(_feed(spark, root))), at)
+
+
 def snapshot_feed_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_mismatch(latest_versions(versions(_feed(spark, root))), read_table(spark, root, "launch_docs"))
 
@@ -288,3 +303,10 @@ SELECT launch_id, delivery_id, fetched_at AS valid_from,
        lead(fetched_at) OVER w IS NULL AS is_current
 FROM {_VERSIONS} WINDOW w AS (PARTITION BY launch_id ORDER BY fetched_at, delivery_id)
 """
+
+LAUNCH_AS_OF_SQL = f"""
+SELECT launch_id, delivery_id, valid_from, success, upcoming, date_utc
+FROM ({LAUNCH_VERSION_HISTORY_SQL})
+WHERE valid_from <= TIMESTAMPTZ '2026-12-01 00:00:00+00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-12-01 00:00:00+00')
+"""

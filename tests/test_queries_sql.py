@@ -63,6 +63,7 @@ CASES = {
     "feed_revision_sessions": (feed.feed_revision_sessions_job, feed.FEED_REVISION_SESSIONS_SQL, False),
     "snapshot_feed_mismatch": (feed.snapshot_feed_mismatch_job, feed.SNAPSHOT_FEED_MISMATCH_SQL, False),
     "launch_version_history": (feed.launch_version_history_job, feed.LAUNCH_VERSION_HISTORY_SQL, False),
+    "launch_as_of": (feed.launch_as_of_job, feed.LAUNCH_AS_OF_SQL, False),
     "feed_dedup_deliveries_batch": (feed.feed_dedup_deliveries_batch, feed.FEED_DEDUP_DELIVERIES_SQL, False),
     "dq_unique": (load.dq_unique_job, load.DQ_UNIQUE_SQL, False),
     "dq_not_null": (load.dq_not_null_job, load.DQ_NOT_NULL_SQL, False),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from launchframe.operators.sketches import heavy_hitters, misra_gries_reduce
 from launchframe.plans import reuse

@@ -22,7 +22,7 @@ from launchframe.operators.quality import (
     union_all,
 )
 from launchframe.session import materialize, new_work_dir
-from launchframe.sources.staged import CSV_OPTIONS, cells, headers, staged_records
+from launchframe.sources.staged import CSV_OPTIONS, cells, header_width, headers, staged_records
 from launchframe.sources.tables import read_table
 
 REQUIRED_LAUNCH_COLUMNS = ["launch_id", "name", "date_utc"]
@@ -64,7 +64,8 @@ def type_conformance(staged: DataFrame, warehouse_columns: DataFrame) -> DataFra
 
 
 def object_status(staged: DataFrame, warehouse_columns: DataFrame,
-                  staged_cells: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
+                  staged_cells: DataFrame | None = None, records: DataFrame | None = None,
+                  width: int | None = None) -> DataFrame:
     """Per object: ``records`` (data records) and ``valid`` (header set matches, every cell fits).
 
     Pass ``staged_cells`` (from :func:`cells`) and ``records`` (from ``staged_records``) when the
@@ -72,11 +73,11 @@ def object_status(staged: DataFrame, warehouse_columns: DataFrame,
     """
     cat = catalogue(warehouse_columns)
     expected = cat.groupBy("table_name").agg(F.array_sort(F.collect_set("column_name")).alias("_expected"))
-    heads = (headers(staged, records).join(F.broadcast(expected), "table_name", "left")
+    heads = (headers(staged, records, width).join(F.broadcast(expected), "table_name", "left")
              .select("object_key", "table_name", "run_date",
                      F.coalesce(F.array_sort(F.array_distinct("header")) == F.col("_expected"),
                                 F.lit(False)).alias("header_ok")))
-    staged_cells = staged_cells if staged_cells is not None else cells(staged)
+    staged_cells = staged_cells if staged_cells is not None else cells(staged, width)
     counts = staged_cells.groupBy("object_key").agg(F.count(F.lit(1)).cast("bigint").alias("records"))
     bad = (cell_checks(staged_cells, cat).groupBy("object_key")
            .agg(F.count_if(~F.col("fits")).cast("bigint").alias("bad_cells")))
@@ -99,18 +100,19 @@ def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]]) -> DataF
 def scan_csv_typed(staged: DataFrame, warehouse_columns: DataFrame, table: str = "launches") -> DataFrame:
     """Typed records of the table's staged objects that pass validation; others give no rows."""
     objects = staged.where(F.col("table_name") == table)
-    records, parsed = _parsed_once(objects)
-    ok = object_status(objects, warehouse_columns, parsed, records).where("valid").select("object_key")
+    records, parsed, width = _parsed_once(objects)
+    ok = object_status(objects, warehouse_columns, parsed, records, width).where("valid").select("object_key")
     columns = catalogue_columns(warehouse_columns, table)
     good = parsed.join(ok, "object_key", "left_semi")
     return typed_rows(good, columns).drop("run_date")
 
 
-def _parsed_once(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records and cells of the staged objects from one checkpointed split, so validation and
-    loading read one parse of the objects."""
+def _parsed_once(staged: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Records, cells and header width of the staged objects from one materialised split, so
+    validation and loading read one parse of the objects."""
+    width = header_width(staged)
     records = materialize(staged_records(staged), "staged_records")
-    return records, cells(staged, records=records)
+    return records, cells(staged, width, records=records), width
 
 
 def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root: str,
@@ -123,8 +125,8 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
     reading the tables back. Returns ``(run_date, table_name, staged_rows, loaded_rows)``.
     """
     spark = staged.sparkSession
-    records, parsed = _parsed_once(staged)
-    status = object_status(staged, warehouse_columns, parsed, records)
+    records, parsed, width = _parsed_once(staged)
+    status = object_status(staged, warehouse_columns, parsed, records, width)
     per_run = (status.groupBy("run_date", "table_name")
                .agg(F.sum("records").cast("bigint").alias("staged_rows"), F.bool_and("valid").alias("valid")))
     runs = per_run.groupBy("run_date").agg(F.bool_and("valid").alias("run_ok"))

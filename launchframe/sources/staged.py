@@ -95,9 +95,9 @@ def cells(staged: DataFrame, width: int | None = None, records: DataFrame | None
                           fields.alias("fields"), header.alias("header"))
 
 
-def headers(staged: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def headers(staged: DataFrame, records: DataFrame | None = None, width: int | None = None) -> DataFrame:
     """One row per object: its key columns and ``header``, the list of column names."""
-    width = header_width(staged)
+    width = width or header_width(staged)
     records = (records if records is not None else staged_records(staged)).where(F.col("record_no") == 0)
     return records.select(*[c for c in records.columns if c not in ("record_no", "text", "header_text")],
                           F.filter(split_fields("text", width), lambda v: v.isNotNull()).alias("header"))

@@ -31,11 +31,15 @@ def staged_records(staged: DataFrame, key: str = "object_key", body: str = "body
     """One row per CSV record: every column of ``staged`` but ``body``, ``record_no``, ``text`` and
     ``header_text`` (the object's first record).
 
-    ``record_no`` 0 is the header. Blank lines outside quotes are not records. All per-object work
-    happens in one window partitioning of the object's lines, so there is a single shuffle.
+    ``record_no`` 0 is the header. Blank lines outside quotes are not records. The objects are hash
+    partitioned by key once, as whole bodies (an explicit count, so adaptive execution keeps the
+    parallelism); splitting into lines, the line window and the grouping into records then all run
+    inside those partitions with no further shuffle.
     """
     keep = [c for c in staged.columns if c != body]
-    lines = staged.select(*keep, F.posexplode(F.split(F.col(body), "\n")).alias("_line_no", "_line"))
+    n = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (staged.repartition(n, key)
+             .select(*keep, F.posexplode(F.split(F.col(body), "\n")).alias("_line_no", "_line")))
     w = Window.partitionBy(key).orderBy("_line_no")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     quotes = F.length("_line") - F.length(F.regexp_replace("_line", '"', ""))

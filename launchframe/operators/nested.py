@@ -77,19 +77,28 @@ def struct_one_level(df: DataFrame, struct_col: str, key_col: str, key_alias: st
 
 
 def array_to_child(df: DataFrame, array_col: str, key_col: str, key_alias: str,
-                   outer: bool = False, position: str | None = None) -> DataFrame:
+                   outer: bool = False, position: str | None = None,
+                   fields: list[str] | None = None) -> DataFrame:
     """One child row per element of ``array_col`` with the parent key.
 
     Struct elements are expanded into their fields; scalar elements keep the array's name. Empty
     or null arrays give no rows, or one all-null row with ``outer``. ``position`` adds the 0-based
     element index. ``explode`` (not ``inline``) keeps nested column pruning on the Parquet scan.
+
+    With ``fields`` only those element fields are produced, taken as per-field arrays
+    (``array.field``) zipped back together: the scan then reads just those nested fields even when
+    a filter on the elements follows, which otherwise stops Spark's nested pruning.
     """
     at = _field(df, array_col).dataType
     assert isinstance(at, T.ArrayType), f"{array_col} is not an array"
+    source = F.col(array_col)
+    if fields is not None and isinstance(at.elementType, T.StructType):
+        source = F.arrays_zip(*[F.col(array_col).getField(f).alias(f) for f in fields])
+        at = T.ArrayType(T.StructType([at.elementType[f] for f in fields]))
     if position:
-        gen = (F.posexplode_outer if outer else F.posexplode)(array_col).alias(position, "_elem")
+        gen = (F.posexplode_outer if outer else F.posexplode)(source).alias(position, "_elem")
     else:
-        gen = (F.explode_outer if outer else F.explode)(array_col).alias("_elem")
+        gen = (F.explode_outer if outer else F.explode)(source).alias("_elem")
     exploded = df.select(F.col(key_col).alias(key_alias), gen)
     pos = [F.col(position)] if position else []
     if isinstance(at.elementType, T.StructType):

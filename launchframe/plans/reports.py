@@ -54,7 +54,8 @@ def landing_outcomes(docs: DataFrame) -> DataFrame:
 
     The rate is null when there were no attempts.
     """
-    return (cores_table(docs).groupBy("landing_type")
+    fields = ["core", "landing_type", "landing_attempt", "landing_success"]
+    return (cores_table(docs, fields).groupBy("landing_type")
             .agg(F.count(F.lit(1)).cast("bigint").alias("core_uses"),
                  F.count_if(F.col("landing_attempt")).cast("bigint").alias("attempts"),
                  F.count_if(F.col("landing_success")).cast("bigint").alias("successes"))

@@ -37,9 +37,12 @@ def details_table(docs: DataFrame) -> DataFrame:
     return drop_null_keys(docs, "id").select(F.col("id").alias("launch_id"), "details")
 
 
-def cores_table(docs: DataFrame) -> DataFrame:
-    """One row per cores element with a non-null core, every element field, then launch_id."""
-    return (array_to_child(drop_null_keys(docs, "id"), "cores", "id", "launch_id")
+def cores_table(docs: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per cores element with a non-null core, every element field, then launch_id.
+
+    With ``fields`` (which must include ``core``) only those element fields are read and produced.
+    """
+    return (array_to_child(drop_null_keys(docs, "id"), "cores", "id", "launch_id", fields=fields)
             .where(F.col("core").isNotNull()))
 
 

@@ -121,7 +121,7 @@ def core_dates(docs: DataFrame) -> DataFrame:
     planner (sort-merge, or broadcast when adaptive execution measures it small).
     """
     dates = keyed_docs(docs).select(F.col("id"), parse_utc_instant("date_utc").alias("date_utc"))
-    return cores_outer(docs).select("id", "core_id").join(dates, "id", "left")
+    return cores_outer(docs, ["core"]).select("id", "core_id").join(dates, "id", "left")
 
 
 def core_previous_launch(docs: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def mean_turnaround(docs: DataFrame) -> DataFrame:
 
 def top_reused_cores(docs: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` cores with the most elements in the documents; null cores ignored."""
-    counts = count_by(cores_outer(docs), ["core_id"], "counts", drop_null_keys=True)
+    counts = count_by(cores_outer(docs, ["core"]), ["core_id"], "counts", drop_null_keys=True)
     return top_k(counts, [F.desc("counts"), F.asc("core_id")], k)
 
 

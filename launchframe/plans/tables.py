@@ -70,9 +70,12 @@ def payloads_table(docs: DataFrame) -> DataFrame:
             .where(F.col("payload_id").isNotNull()))
 
 
-def cores_outer(docs: DataFrame) -> DataFrame:
-    """Cores for analysis: keeps null cores and launches without cores; ``core`` becomes ``core_id``."""
-    out = array_to_child(drop_null_keys(docs, "id"), "cores", "id", "id", outer=True)
+def cores_outer(docs: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Cores for analysis: keeps null cores and launches without cores; ``core`` becomes ``core_id``.
+
+    With ``fields`` only those element fields are read and produced.
+    """
+    out = array_to_child(drop_null_keys(docs, "id"), "cores", "id", "id", outer=True, fields=fields)
     fields = [c for c in out.columns if c != "id"]
     return out.select("id", *[F.col(c).alias("core_id" if c == "core" else c) for c in fields])
 

@@ -100,3 +100,12 @@ def test_compaction_keeps_the_same_latest_versions(spark, landed):
     assert os.path.isdir(f"{folder}/out/compacted/upto=1") and os.path.isdir(f"{folder}/out/compacted/upto=3")
     got = {r.launch_id: r.delivery_id for r in stream.read_latest_launches(spark, f"{folder}/out").collect()}
     assert got == {"L": 3, "M": 4}
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark, landed):
+    folder, landing = landed
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream.stream_dedup(stream.feed_stream(spark, landing, 2), f"{folder}/out", f"{folder}/ck", state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    got = sorted(r.delivery_id for r in stream.read_landed(spark, f"{folder}/out", "deliveries").collect())
+    assert got == [1, 2, 3, 4, 5, 6, 9]

@@ -123,6 +123,29 @@ def reuse_streaks(uses: DataFrame, max_days: int = 50) -> DataFrame:
                     days_calendar("streak_end", "streak_start").alias("span_days")))
 
 
+def fleet_status(cores: DataFrame, launches: DataFrame) -> DataFrame:
+    """Per core: uses, and its latest use (by date, undated last, then launch id) with that use's
+    landing outcome; ``in_service`` when that landing succeeded.
+
+    ``max_by`` aggregates partially on the map side, so a hot core costs one row per task. Each
+    ordering field is preceded by a not-null flag so nulls rank lowest, and full ties are broken
+    by the landing outcome to keep the answer reproducible.
+    """
+    uses = (cores.select("core", "launch_id", "landing_attempt", "landing_success")
+            .join(launches.select("launch_id", "date_utc"), "launch_id", "inner"))
+    key = F.struct(F.col("date_utc").isNotNull(), F.col("date_utc"), F.col("launch_id"),
+                   F.col("landing_success").isNotNull(), F.col("landing_success"),
+                   F.col("landing_attempt").isNotNull(), F.col("landing_attempt"))
+    last = F.max_by(F.struct("launch_id", "date_utc", "landing_attempt", "landing_success"), key)
+    return (uses.groupBy("core")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("uses"), last.alias("_last"))
+            .select("core", "uses", F.col("_last.launch_id").alias("last_launch_id"),
+                    F.col("_last.date_utc").alias("last_launch_date"),
+                    F.col("_last.landing_attempt").alias("last_landing_attempt"),
+                    F.col("_last.landing_success").alias("last_landing_success"),
+                    F.coalesce(F.col("_last.landing_success"), F.lit(False)).alias("in_service")))
+
+
 # Jobs over a folder of tables --------------------------------------------------------------------
 
 def _uses(spark: SparkSession, root: str) -> DataFrame:
@@ -169,6 +192,10 @@ def core_reuse_streaks_job(spark: SparkSession, root: str, max_days: int = 50) -
     return reuse_streaks(_uses(spark, root), max_days)
 
 
+def core_fleet_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_status(read_table(spark, root, "loaded_cores"), read_table(spark, root, "loaded_launches"))
+
+
 def count_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the warehouse launches and cores tables, repeats included."""
     launches = read_table(spark, root, "loaded_launches")
@@ -236,6 +263,18 @@ FROM (SELECT n.core, n.date_utc,
 GROUP BY core, streak HAVING count(*) >= 2
 """
 
+CORE_FLEET_STATUS_SQL = """
+SELECT core, uses, launch_id AS last_launch_id, date_utc AS last_launch_date,
+       landing_attempt AS last_landing_attempt, landing_success AS last_landing_success,
+       coalesce(landing_success, false) AS in_service
+FROM (SELECT c.core, c.launch_id, l.date_utc, c.landing_attempt, c.landing_success,
+             count(*) OVER (PARTITION BY c.core) AS uses,
+             row_number() OVER (PARTITION BY c.core ORDER BY l.date_utc DESC NULLS LAST, c.launch_id DESC,
+                                c.landing_success DESC NULLS LAST, c.landing_attempt DESC NULLS LAST) AS rn
+      FROM loaded_cores c JOIN loaded_launches l ON c.launch_id = l.launch_id)
+WHERE rn = 1
+"""
+
 CORE_USE_COUNTS_SQL = "SELECT core, count(*)::BIGINT AS reuse_count FROM loaded_cores GROUP BY core"
 
 MOST_REUSED_CORE_SQL = f"({CORE_USE_COUNTS_SQL}) ORDER BY reuse_count DESC, core LIMIT 1"

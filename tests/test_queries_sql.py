@@ -48,6 +48,7 @@ CASES = {
     "most_reused_core": (reuse.most_reused_core_job, reuse.MOST_REUSED_CORE_SQL, True),
     "core_history_report": (reuse.core_history_report_job, reuse.CORE_HISTORY_REPORT_SQL, False),
     "core_reuse_streaks": (reuse.core_reuse_streaks_job, reuse.CORE_REUSE_STREAKS_SQL, False),
+    "core_fleet_status": (reuse.core_fleet_status_job, reuse.CORE_FLEET_STATUS_SQL, False),
     "count_rows": (reuse.count_rows_job, reuse.COUNT_ROWS_SQL, False),
     "scan_table": (scan_table, reuse.SCAN_TABLE_SQL, False),
     "launch_year_summary": (reports.launch_year_summary_job, reports.LAUNCH_YEAR_SUMMARY_SQL, False),

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 _PASSAGE_END = r"(?<=\n)|(?<=[.!?] )"
 _CHECK_BITS = 20
 _BASE_SIZE = 4
-_RETRY_SIZES = (16, 64, 256, 1024)
-_GROUP = 32
+_RETRY_SIZES = (8, 32, 128, 512)
+_GROUP = 12
 _ROUNDS = 12
 _FOUND = "array<struct<n:int,k:bigint>>"
 

@@ -2,8 +2,8 @@
 
 The tokenizer drops white space and never merges across it, so a text's ids are its words' ids in
 order. Spark counts the distinct words, the frequent ones are encoded once, and this table is joined
-back to the texts by word position. It holds the words that make up at least one in a million of all
-occurrences, so it has at most a million rows whatever the corpus, and can go to every task. Each
+back to the texts by word position. It holds the words that make up at least one in two million of all
+occurrences, so it has at most two million rows whatever the corpus, and can go to every task. Each
 rarer word is encoded in the task that meets it: shuffling it to a table and back would cost more.
 Decoding joins each id to its piece.
 """
@@ -25,9 +25,10 @@ from launchframe.llm.batches import bounded, utf8
 from launchframe.session import materialize
 
 #: A word is in the shared table if it makes up at least one in so many occurrences.
-TABLE_SHARE = 1_000_000
+TABLE_SHARE = 2_000_000
 _LONGEST_SHARED = 64
-_KEPT_RARE_WORDS = 500_000
+_KEPT_RARE_WORDS = 200_000
+_ENCODED_TOGETHER = 10_000
 
 
 class WordIds(dict):
@@ -45,8 +46,10 @@ class WordIds(dict):
             self.clear()
             self.update(self._shared)
         new = [word for word in dict.fromkeys(words) if word not in self]
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        self.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(new, encoded))
+        for start in range(0, len(new), _ENCODED_TOGETHER):
+            some = new[start:start + _ENCODED_TOGETHER]
+            encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
+            self.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(some, encoded))
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -95,7 +98,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordIds(tokenizer_path, shared.value)
-        for batch in bounded(batches):
+        for batch in bounded(batches, 8 << 20):
             texts = [text.split() for text in utf8(batch.column(1))]
             table.learn([word for words in texts for word in words if word not in table])
             ids = [b"".join(map(table.__getitem__, words)) for words in texts]

@@ -69,9 +69,9 @@ def column_drift(headers: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def gate(report: DataFrame, failing: F.Column, what: str) -> DataFrame:
     """Raise :class:`QualityCheckFailed` when any report row is ``failing``; else return the report."""
-    bad = report.where(failing).limit(20).collect()
-    if bad:
-        raise QualityCheckFailed(f"{what}: {len(bad)} failing row(s), e.g. {bad[:3]}")
+    bad = report.where(failing)
+    if count := bad.count():
+        raise QualityCheckFailed(f"{what}: {count} failing row(s), e.g. {bad.take(3)}")
     return report
 
 

@@ -113,24 +113,27 @@ def successful_launches(docs: DataFrame) -> DataFrame:
             .select("id", "launchpad", "date_utc"))
 
 
-def core_dates(docs: DataFrame) -> DataFrame:
+def core_dates(docs: DataFrame, launches: DataFrame | None = None) -> DataFrame:
     """Every cores element (null cores and empty arrays kept) with its launch's parsed date.
 
     A left lookup on ``id`` against every keyed document: an id present k times gives k rows for
     each element of each copy. The lookup side grows with the data, so the join is left to the
-    planner (sort-merge, or broadcast when adaptive execution measures it small).
+    planner (sort-merge, or broadcast when adaptive execution measures it small). ``launches`` limits
+    the elements to those of some documents.
     """
     dates = keyed_docs(docs).select(F.col("id"), parse_utc_instant("date_utc").alias("date_utc"))
-    return cores_outer(docs, ["core"]).select("id", "core_id").join(dates, "id", "left")
+    return cores_outer(docs if launches is None else launches, ["core"]).select("id", "core_id").join(dates, "id", "left")
 
 
 def core_previous_launch(docs: DataFrame) -> DataFrame:
     """Each core use with the date of the same core's previous use (null on a first use).
 
     Per core, uses are ordered by date (nulls last) then launch id, using the skew-safe sequence
-    so a heavily reused core is spread over many tasks. Null cores get no previous use.
+    so a heavily reused core is spread over many tasks. Null cores get no previous use, and launches
+    without cores give no rows.
     """
-    seq = sequence_within(core_dates(docs), "core_id",
+    uses = core_dates(docs, docs.where(F.size("cores") > 0))
+    seq = sequence_within(uses, "core_id",
                           [F.col("date_utc").asc_nulls_last(), F.col("id").asc()],
                           carry=["date_utc"], position="use_number")
     return seq.select("id", "core_id", "date_utc", F.col("previous_date_utc").alias("previous_day"))
@@ -354,10 +357,11 @@ SELECT id, launchpad, date_utc FROM launch_docs WHERE id IS NOT NULL AND success
 JOIN_LEFT_DATES_SQL = f"SELECT id, core_id, date_utc FROM {_CORE_DATES}"
 
 CORE_PREVIOUS_LAUNCH_SQL = f"""
-SELECT id, core_id, date_utc,
-       CASE WHEN core_id IS NULL THEN NULL ELSE lag(date_utc) OVER
-         (PARTITION BY core_id ORDER BY date_utc ASC NULLS LAST, id) END AS previous_day
-FROM {_CORE_DATES}
+SELECT u.id, u.use.core AS core_id, d.launch_time AS date_utc,
+       CASE WHEN u.use.core IS NULL THEN NULL ELSE lag(d.launch_time) OVER
+         (PARTITION BY u.use.core ORDER BY d.launch_time ASC NULLS LAST, u.id) END AS previous_day
+FROM (SELECT id, unnest(cores) AS use FROM launch_docs WHERE id IS NOT NULL) u
+LEFT JOIN {_KEYED_DATED} d ON u.id = d.id
 """
 
 QUICKEST_TURNAROUNDS_SQL = f"""

@@ -206,23 +206,24 @@ def count_rows_job(spark: SparkSession, root: str) -> DataFrame:
                          .select(F.lit("cores").alias("table_name"), "row_count")))
 
 
-# Expected-result SQL (DuckDB): the warehouse's own row-number self-join form, independent of the
-# sequence operator the jobs use ------------------------------------------------------------------
+# Expected-result SQL (DuckDB): each core's uses as one sorted list, whose neighbours are paired -----
 
 _USES = """
 (SELECT c.core, c.launch_id, c.flight, l.date_utc
  FROM loaded_cores c JOIN loaded_launches l ON c.launch_id = l.launch_id)
 """
+_HISTORIES = f"""
+(SELECT core, list({{'day': date_utc, 'launch': launch_id}} ORDER BY date_utc ASC NULLS LAST, launch_id) AS history
+ FROM {_USES} GROUP BY core)
+"""
 _NUMBERED = f"""
-(SELECT core, launch_id, date_utc,
-        row_number() OVER (PARTITION BY core ORDER BY date_utc ASC NULLS LAST, launch_id) AS launch_order
- FROM {_USES})
+(SELECT core, history[place].launch AS launch_id, history[place].day AS date_utc, place AS launch_order
+ FROM (SELECT core, history, unnest(range(1, len(history) + 1)) AS place FROM {_HISTORIES}))
 """
 _PAIRS = f"""
-(SELECT cur.core, cur.launch_order, cur.launch_id, cur.date_utc AS current_launch_date,
-        prev.launch_id AS previous_launch_id, prev.date_utc AS previous_launch_date
- FROM {_NUMBERED} cur JOIN {_NUMBERED} prev
-   ON cur.core = prev.core AND cur.launch_order = prev.launch_order + 1)
+(SELECT core, place AS launch_order, history[place].launch AS launch_id, history[place].day AS current_launch_date,
+        history[place - 1].launch AS previous_launch_id, history[place - 1].day AS previous_launch_date
+ FROM (SELECT core, history, unnest(range(2, len(history) + 1)) AS place FROM {_HISTORIES}))
 """
 
 JOIN_CORES_LAUNCHES_SQL = f"SELECT core, launch_id, flight, date_utc FROM {_USES}"

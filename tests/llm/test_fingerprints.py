@@ -23,9 +23,10 @@ def test_likeness(spark):
     got = compare_texts(spark.createDataFrame(rows, "doc_id long, text string, other string").repartition(8), "text", ["other"]).collect()
     prints = {}
     for row in got:
-        a, b = _passages(row.text), _passages(row.other)
+        _, text, other = rows[row.doc_id]
+        a, b = _passages(text), _passages(other)
         want = 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
         assert row.other_likeness == pytest.approx(want)
-        for text, found in ((row.text, row.text_fingerprint), (row.other, row.other_fingerprint)):
-            assert prints.setdefault(text, found) == found
+        for version, found in ((text, row.text_fingerprint), (other, row.other_fingerprint)):
+            assert prints.setdefault(version, found) == found
     assert len(got) == len(rows) and len(set(prints.values())) == len(prints) - 1  # null and empty are equal

@@ -3,35 +3,27 @@
 The feed lands as Parquet files (columns ``delivery_id, fetched_at, received_at, source, body``) in
 a landing folder; the file source picks them up in arrival order. Every job:
 
-* drops redelivered copies with ``dropDuplicatesWithinWatermark`` on ``delivery_id``, watermarked
-  on ``fetched_at`` (event time), so the state for seen ids is evicted once the watermark passes;
-  ``allowed_lateness`` must exceed the longest delay between fetch and landing, or a late row would
-  be taken for too late and dropped;
+* takes a delivery into account once, however late it lands: copies are dropped within the micro-batch and
+  against the ids that earlier batches landed for the same fetch times. There is no watermark, so
+  nothing is ever too late, and no state besides the landed tables;
 * writes each micro-batch with ``foreachBatch`` into a folder named after the batch id, overwriting
   it, so a batch replayed after a failure replaces its own output instead of duplicating it;
 * keeps its progress in a checkpoint folder, so a stop and restart resumes exactly where it left.
 
-Readers turn the batch folders back into tables; where a later batch revises an earlier row (counts
-updated by late arrivals, a newer launch version), the reader keeps the latest revision per key.
+Readers turn the batch folders back into tables. Where a late delivery changes an earlier result (a day's
+count, the order of a launch's versions), the batches hold what they add and the reader combines them.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchframe.functions.columns import parse_utc_instant, utc_day
-from launchframe.plans.feed import latest_versions, parse_bodies
-
-# Functions here run inside Python workers; ship them with the job so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from launchframe.plans.feed import change_log, distinct_deliveries, latest_versions, parse_bodies, revision_sessions
 
 FEED_DDL = "delivery_id bigint, fetched_at timestamp, received_at timestamp, source string, body string"
-DEFAULT_LATENESS = "14 days"
+_SEEN_DDL = "delivery_id bigint, fetched_at timestamp, batch_id bigint"
 
 
 def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,34 +34,29 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
-def deduplicated(stream: DataFrame, allowed_lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One row per ``delivery_id`` with state bounded by event time."""
-    return (stream.withWatermark("fetched_at", allowed_lateness)
-            .dropDuplicatesWithinWatermark(["delivery_id"]))
+def _run(query_builder, checkpoint: str) -> None:
+    """Process all that has landed, then return; a failed stream raises."""
+    query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _run(query_builder, checkpoint: str, spark: SparkSession, state_partitions: int | None = None,
-         timeout_s: int | None = None) -> None:
-    """Start with ``availableNow`` and wait. ``state_partitions`` sizes the shuffles and state store.
+def _batch_path(root: str, table: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
 
-    A stream fixes its number of state partitions in its checkpoint when it first starts, so the
-    setting only applies to a new checkpoint; the session's own value is restored at once.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    if state_partitions:
-        spark.conf.set(key, str(state_partitions))
-    try:
-        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(key, before)
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
 
+def new_deliveries(batch: DataFrame, out_root: str, batch_id: int) -> DataFrame:
+    """The deliveries of a micro-batch that no earlier batch had, each once; their ids are landed too.
 
-def _batch_path(root: str, table: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
+    Copies of a delivery share its fetch time, so only ids fetched within the batch's own span are read:
+    recent ones, unless a late delivery widens it. A replayed batch ignores what it landed before.
+    """
+    batch = distinct_deliveries(batch)
+    if batch_id > 0:
+        first, last = batch.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        seen = (batch.sparkSession.read.schema(_SEEN_DDL).parquet(f"{out_root.rstrip('/')}/seen")
+                .where((F.col("batch_id") < batch_id) & F.col("fetched_at").between(F.lit(first), F.lit(last))))
+        batch = batch.join(seen, "delivery_id", "left_anti")
+    batch.select("delivery_id", "fetched_at").write.mode("overwrite").parquet(_batch_path(out_root, "seen", batch_id))
+    return batch
 
 
 def normalized_rows(batch: DataFrame) -> dict[str, DataFrame]:
@@ -95,49 +82,48 @@ def normalized_rows(batch: DataFrame) -> dict[str, DataFrame]:
     return {"launches": launches, "cores": cores, "quarantine": quarantine}
 
 
-def stream_normalize(stream: DataFrame, out_root: str, checkpoint: str,
-                     allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
+def stream_normalize(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Land launches, their cores and the quarantined deliveries, one folder set per micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for name, df in normalized_rows(batch).items():
-                df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
-        finally:
-            batch.unpersist()
-    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint,
-         stream.sparkSession, state_partitions)
-
-
-def stream_dedup(stream: DataFrame, out_root: str, checkpoint: str,
-                 allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
+        for name, df in normalized_rows(new_deliveries(batch, out_root, batch_id)).items():
+            df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def stream_dedup(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Land every delivery once, unparsed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_root, "deliveries", batch_id))
-    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint,
-         stream.sparkSession, state_partitions)
+        new_deliveries(batch, out_root, batch_id).write.mode("overwrite").parquet(_batch_path(out_root, "deliveries", batch_id))
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def stream_deliveries_per_day(stream: DataFrame, out_root: str, checkpoint: str,
-                              allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
-    """Deliveries per UTC fetch day and source, as a streaming aggregate in update mode.
+def stream_deliveries_per_day(stream: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Land what each micro-batch adds to the deliveries per UTC fetch day and source.
 
-    A late delivery updates its day's count in a later micro-batch; each batch lands the revised
-    counts, and :func:`read_revisions` keeps the newest revision per key.
+    A late delivery adds to its own day; :func:`read_daily_counts` sums the batches.
     """
-    counts = (deduplicated(stream, allowed_lateness)
-              .groupBy(F.window("fetched_at", "1 day"), "source")
-              .agg(F.count(F.lit(1)).cast("bigint").alias("deliveries"))
-              .select(utc_day(F.col("window.start")).alias("fetch_day"), "source", "deliveries"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (new_deliveries(batch, out_root, batch_id).groupBy(utc_day(F.col("fetched_at")).alias("fetch_day"), "source")
+                  .agg(F.count("*").alias("deliveries")))
+        counts.write.mode("overwrite").parquet(_batch_path(out_root, "daily_counts", batch_id))
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
+
+def stream_versions(stream: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Land each launch version once, with the fields that sessions and the change log need.
+
+    Both depend on the order of a launch's versions by fetch time, and a late one can land between any two,
+    so they are derived when read (:func:`read_revision_sessions`, :func:`read_change_log`). A launch
+    fetched very often costs no more than its versions.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_root, "daily_counts", batch_id))
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint,
-         stream.sparkSession, state_partitions)
+        parsed = parse_bodies(new_deliveries(batch, out_root, batch_id)).where(F.col("is_object") & F.col("doc.id").isNotNull())
+        narrow = F.struct("doc.id", "doc.success", "doc.upcoming", "doc.date_utc").alias("doc")
+        parsed.select("delivery_id", "fetched_at", narrow).write.mode("overwrite").parquet(_batch_path(out_root, "versions", batch_id))
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def stream_latest_launches(stream: DataFrame, out_root: str, checkpoint: str,
-                           allowed_lateness: str = DEFAULT_LATENESS, compact_every: int = 20, state_partitions: int | None = None) -> None:
+def stream_latest_launches(stream: DataFrame, out_root: str, checkpoint: str, compact_every: int = 20) -> None:
     """Upsert the newest version per launch, batch by batch in arrival order.
 
     The stored table is log-structured: each batch lands its own winners, and every
@@ -159,8 +145,7 @@ def stream_latest_launches(stream: DataFrame, out_root: str, checkpoint: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             current = _current_versions(spark, out_root, upto=batch_id)
             current.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/compacted/upto={batch_id}")
-    _run(deduplicated(stream, allowed_lateness).writeStream.foreachBatch(write), checkpoint,
-         stream.sparkSession, state_partitions)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def _newest_version_rows(versions: DataFrame) -> DataFrame:
@@ -198,12 +183,9 @@ def read_landed(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/{table}").drop("batch_id")
 
 
-def read_revisions(spark: SparkSession, out_root: str, table: str, keys: list[str]) -> DataFrame:
-    """The newest revision per key over all micro-batch folders of an update-mode table."""
-    df = spark.read.parquet(f"{out_root.rstrip('/')}/{table}")
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return df.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Deliveries per UTC fetch day and source over all micro-batches."""
+    return read_landed(spark, out_root, "daily_counts").groupBy("fetch_day", "source").agg(F.sum("deliveries").alias("deliveries"))
 
 
 def read_latest_launches(spark: SparkSession, out_root: str) -> DataFrame:
@@ -211,181 +193,11 @@ def read_latest_launches(spark: SparkSession, out_root: str) -> DataFrame:
     return latest_versions(_current_versions(spark, out_root))
 
 
-# Per-launch state: sessions and the change log ----------------------------------------------------
-#
-# Both results depend on the order of a launch's versions by fetch time, and a late delivery can land
-# between two versions already seen. So each launch keeps its recent versions in state
-# (``applyInPandasWithState``), and every update re-emits that launch's rows as a new *revision*.
-# The readers keep, per launch and state *epoch*, the newest revision. When the watermark passes a
-# launch's last fetch plus the session gap (sessions) or the allowed lateness (change log), nothing can
-# be inserted any more: the sessions' state is dropped, and the change log keeps just the last version
-# to compare the next one with. A later version then opens a new epoch, so state stays bounded by
-# event time.
-
-_VERSION_FIELDS = ["delivery_id", "fetched_us", "success", "upcoming", "date_utc"]
-
-
-def _versions_frame(stream: DataFrame, allowed_lateness: str) -> DataFrame:
-    parsed = parse_bodies(deduplicated(stream, allowed_lateness))
-    return (parsed.where(F.col("is_object") & F.col("doc.id").isNotNull())
-            .select(F.col("doc.id").alias("launch_id"), "delivery_id", "fetched_at",
-                    F.unix_micros("fetched_at").alias("fetched_us"),
-                    F.col("doc.success").alias("success"), F.col("doc.upcoming").alias("upcoming"),
-                    F.col("doc.date_utc").alias("date_utc")))
-
-
-def _load_state(state) -> tuple[list[dict], int, int]:
-    import json
-    if state.exists:
-        text, epoch, revision = state.get
-        return json.loads(text), int(epoch), int(revision)
-    return [], -1, 0
-
-
-def _save_state(state, versions: list[dict], epoch: int, revision: int, timeout_ms: int) -> None:
-    import json
-    state.update((json.dumps(versions), epoch, revision))
-    state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def _merge_versions(versions: list[dict], batches) -> list[dict]:
-    seen = {v["delivery_id"] for v in versions}
-    for pdf in batches:
-        for rec in pdf[_VERSION_FIELDS].to_dict("records"):
-            rec = {k: (None if (not isinstance(v, str) and v is not None and v != v) else v) for k, v in rec.items()}
-            rec["delivery_id"] = int(rec["delivery_id"])
-            rec["fetched_us"] = int(rec["fetched_us"])
-            if rec["delivery_id"] not in seen:
-                seen.add(rec["delivery_id"])
-                versions.append(rec)
-    versions.sort(key=lambda v: (v["fetched_us"], v["delivery_id"]))
-    return versions
-
-
-def _session_rows(gap_us: int):
-    import pandas as pd
-
-    def run(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        versions, epoch, revision = _load_state(state)
-        versions = _merge_versions(versions, batches)
-        if epoch < 0:
-            epoch = versions[0]["delivery_id"]
-        revision += 1
-        rows, start, last, count = [], None, None, 0
-        for v in versions:
-            t = v["fetched_us"]
-            if start is not None and t - last > gap_us:
-                rows.append((start, last, count))
-                start, count = None, 0
-            if start is None:
-                start = t
-            last, count = t, count + 1
-        rows.append((start, last, count))
-        _save_state(state, versions, epoch, revision, (versions[-1]["fetched_us"] + gap_us) // 1000)
-        yield pd.DataFrame({
-            "launch_id": [key[0]] * len(rows), "epoch": [epoch] * len(rows), "revision": [revision] * len(rows),
-            "session_start_us": [r[0] for r in rows], "session_end_us": [r[1] for r in rows],
-            "versions": [r[2] for r in rows]})
-    return run
-
-
-def _change_rows(lateness_us: int):
-    import pandas as pd
-
-    def same(a, b):
-        return (a is None and b is None) or (a is not None and b is not None and a == b)
-
-    def run(key, batches, state):
-        versions, epoch, revision = _load_state(state)
-        if state.hasTimedOut:
-            # Nothing can land before the last version any more: keep only it, as the base to
-            # compare the next version with, and close the epoch.
-            if versions:
-                base = dict(versions[-1], base=True)
-                _save_state(state, [base], -1, 0, 2 ** 62)
-            return
-        versions = _merge_versions(versions, batches)
-        if epoch < 0:
-            epoch = next(v["delivery_id"] for v in versions if not v.get("base"))
-        revision += 1
-        out = {c: [] for c in ["delivery_id", "fetched_us", "old_success", "new_success", "old_upcoming",
-                               "new_upcoming", "old_date_utc", "new_date_utc"]}
-        for prev, cur in zip(versions, versions[1:]):
-            if cur.get("base"):
-                continue
-            if not (same(prev["success"], cur["success"]) and same(prev["upcoming"], cur["upcoming"])
-                    and same(prev["date_utc"], cur["date_utc"])):
-                for name, value in [("delivery_id", cur["delivery_id"]), ("fetched_us", cur["fetched_us"]),
-                                    ("old_success", prev["success"]), ("new_success", cur["success"]),
-                                    ("old_upcoming", prev["upcoming"]), ("new_upcoming", cur["upcoming"]),
-                                    ("old_date_utc", prev["date_utc"]), ("new_date_utc", cur["date_utc"])]:
-                    out[name].append(value)
-        _save_state(state, versions, epoch, revision, (versions[-1]["fetched_us"] + lateness_us) // 1000)
-        n = len(out["delivery_id"])
-        # A revision without changes still lands one marker row, so it replaces older revisions.
-        if n == 0:
-            out = {k: [None] for k in out}
-            n = 1
-        frame = pd.DataFrame({"launch_id": [key[0]] * n, "epoch": [epoch] * n, "revision": [revision] * n, **out})
-        yield frame.astype({"delivery_id": "Int64", "fetched_us": "Int64", "old_success": "boolean",
-                            "new_success": "boolean", "old_upcoming": "boolean", "new_upcoming": "boolean"})
-    return run
-
-
-def _interval_us(text: str) -> int:
-    number, unit = text.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
-             "day": 86_400, "days": 86_400}[unit]
-    return int(number) * scale * 1_000_000
-
-
-def stream_revision_sessions(stream: DataFrame, out_root: str, checkpoint: str, gap: str = "7 days",
-                             allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
-    """Sessions of each launch's versions (split by more than ``gap`` without a fetch), streamed."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    rows = (_versions_frame(stream, allowed_lateness).groupBy("launch_id").applyInPandasWithState(
-        _session_rows(_interval_us(gap)),
-        "launch_id string, epoch bigint, revision bigint, session_start_us bigint, session_end_us bigint, versions bigint",
-        "versions string, epoch bigint, revision bigint", "update", GroupStateTimeout.EventTimeTimeout))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_root, "sessions", batch_id))
-    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint,
-         stream.sparkSession, state_partitions)
-
-
-def stream_change_log(stream: DataFrame, out_root: str, checkpoint: str,
-                      allowed_lateness: str = DEFAULT_LATENESS, state_partitions: int | None = None) -> None:
-    """Changes of result, date text or upcoming flag between a launch's consecutive versions, streamed."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    rows = (_versions_frame(stream, allowed_lateness).groupBy("launch_id").applyInPandasWithState(
-        _change_rows(_interval_us(allowed_lateness)),
-        "launch_id string, epoch bigint, revision bigint, delivery_id bigint, fetched_us bigint, "
-        "old_success boolean, new_success boolean, old_upcoming boolean, new_upcoming boolean, "
-        "old_date_utc string, new_date_utc string",
-        "versions string, epoch bigint, revision bigint", "update", GroupStateTimeout.EventTimeTimeout))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_root, "changes", batch_id))
-    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint,
-         stream.sparkSession, state_partitions)
-
-
-def _newest_revision(df: DataFrame) -> DataFrame:
-    newest = df.groupBy("launch_id", "epoch").agg(F.max("revision").alias("revision"))
-    return df.join(newest, ["launch_id", "epoch", "revision"], "left_semi")
-
-
-def read_revision_sessions(spark: SparkSession, out_root: str) -> DataFrame:
-    df = _newest_revision(spark.read.parquet(f"{out_root.rstrip('/')}/sessions"))
-    return df.select("launch_id", F.timestamp_micros("session_start_us").alias("session_start"),
-                     F.timestamp_micros("session_end_us").alias("session_end"), "versions")
+def read_revision_sessions(spark: SparkSession, out_root: str, gap_seconds: int = 7 * 86_400) -> DataFrame:
+    """Sessions of each launch's landed versions, split by more than ``gap_seconds`` without a fetch."""
+    return revision_sessions(read_landed(spark, out_root, "versions"), gap_seconds)
 
 
 def read_change_log(spark: SparkSession, out_root: str) -> DataFrame:
-    df = _newest_revision(spark.read.parquet(f"{out_root.rstrip('/')}/changes")).where(F.col("delivery_id").isNotNull())
-    return df.select("launch_id", "delivery_id", F.timestamp_micros("fetched_us").alias("fetched_at"),
-                     "old_success", "new_success", "old_upcoming", "new_upcoming", "old_date_utc", "new_date_utc")
+    """Changes of result, date text or upcoming flag between a launch's consecutive landed versions."""
+    return change_log(read_landed(spark, out_root, "versions"))

@@ -50,7 +50,7 @@ def test_late_delivery_updates_its_day_and_copies_count_once(spark, landed):
     folder, landing = landed
     stream.stream_deliveries_per_day(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
     got = {(r.fetch_day, r.source): r.deliveries
-           for r in stream.read_revisions(spark, f"{folder}/out", "daily_counts", ["fetch_day", "source"]).collect()}
+           for r in stream.read_daily_counts(spark, f"{folder}/out").collect()}
     assert got == {(T0.date(), "api-v5"): 2, ((T0 + 4 * DAY).date(), "api-v5"): 1,
                    ((T0 + 19 * DAY).date(), "api-v4"): 2, ((T0 + 2 * DAY).date(), "backfill"): 1,
                    ((T0 + 7 * DAY).date(), "backfill"): 1}
@@ -69,7 +69,7 @@ def test_normalize_lands_versions_cores_and_quarantine(spark, landed):
 
 def test_late_version_revises_the_change_log(spark, landed):
     folder, landing = landed
-    stream.stream_change_log(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
+    stream.stream_versions(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
     got = sorted((r.launch_id, r.delivery_id, r.old_success, r.new_success)
                  for r in stream.read_change_log(spark, f"{folder}/out").collect())
     # L: 1 (null) -> 5 (true, landed late) -> 3 (true): only 5 is a change once 5 has landed.
@@ -79,7 +79,7 @@ def test_late_version_revises_the_change_log(spark, landed):
 
 def test_late_version_merges_into_its_session(spark, landed):
     folder, landing = landed
-    stream.stream_revision_sessions(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
+    stream.stream_versions(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
     got = sorted((r.launch_id, r.session_start, r.session_end, r.versions)
                  for r in stream.read_revision_sessions(spark, f"{folder}/out").collect())
     # M's late version at day 7 is exactly 7 days after day 0, so it joins the first session.
@@ -102,10 +102,21 @@ def test_compaction_keeps_the_same_latest_versions(spark, landed):
     assert got == {"L": 3, "M": 4}
 
 
-def test_state_partitions_leave_the_session_setting_alone(spark, landed):
+def test_deliveries_are_landed_once_however_late(spark, landed):
     folder, landing = landed
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    stream.stream_dedup(stream.feed_stream(spark, landing, 2), f"{folder}/out", f"{folder}/ck", state_partitions=3)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    # Made-up deliveries landing 60 days after their fetch, a batch after all newer ones, then again as copies.
+    late = [(7, T0 - 41 * DAY, T0 + 19 * DAY, "backfill", _body("L", None)), (8, T0 - 41 * DAY, T0 + 19 * DAY, "backfill", "[]")]
+    for rows in ([FILES[1][1]], late, late + [FILES[0][0]]):
+        spark.createDataFrame(rows, stream.FEED_DDL).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(0.05)
+    stream.stream_normalize(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
+    ids = lambda table: sorted(r.delivery_id for r in stream.read_landed(spark, f"{folder}/out", table).collect())
+    assert ids("launches") == [1, 2, 3, 4, 5, 6, 7]
+    assert ids("quarantine") == [8, 9]
+
+
+def test_dedup_lands_each_delivery_once(spark, landed):
+    folder, landing = landed
+    stream.stream_dedup(stream.feed_stream(spark, landing, 2), f"{folder}/out", f"{folder}/ck")
     got = sorted(r.delivery_id for r in stream.read_landed(spark, f"{folder}/out", "deliveries").collect())
     assert got == [1, 2, 3, 4, 5, 6, 9]

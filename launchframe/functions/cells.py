@@ -1,7 +1,7 @@
 """Text cells against warehouse column types: does a value fit, and what is it once typed.
 
 Types are the warehouse catalogue's names: ``character varying(n)``, ``integer``, ``bigint``,
-``boolean`` and ``timestamp without time zone``. Everything is a native expression, so checking a
+``double precision``, ``boolean`` and ``timestamp without time zone``. Everything is a native expression, so checking a
 column is one vectorised pass inside whole-stage codegen.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from launchframe.functions.columns import parse_utc_instant
 
 # Optional sign, digits, optionally a fraction of zeros only (some writers emit integers as 12.0).
-INTEGER_TEXT = r"^[+-]?\d+(\.0+)?$"
+INTEGER_TEXT = r"^[+-]?\d+(\.0+)?\z"
 
 
 def _integer_part(cell: Column) -> Column:
@@ -33,6 +33,7 @@ def fits_type(cell: Column, data_type: Column) -> Column:
                   cell.rlike(INTEGER_TEXT) & _integer_part(cell).try_cast("int").isNotNull())
             .when(data_type == "bigint",
                   cell.rlike(INTEGER_TEXT) & _integer_part(cell).try_cast("bigint").isNotNull())
+            .when(data_type == "double precision", cell.try_cast("double").isNotNull())
             .when(data_type == "boolean", F.lower(cell).isin("true", "false"))
             .when(data_type.startswith("timestamp"), parse_utc_instant(cell).isNotNull())
             .otherwise(F.lit(True)))
@@ -44,6 +45,8 @@ def spark_type(data_type: str) -> str:
         return "string"
     if data_type in ("integer", "bigint"):
         return "bigint"
+    if data_type == "double precision":
+        return "double"
     if data_type == "boolean":
         return "boolean"
     if data_type.startswith("timestamp"):
@@ -56,6 +59,8 @@ def typed_cell(cell: Column, data_type: str) -> Column:
     target = spark_type(data_type)
     if target == "bigint":
         return _integer_part(cell).try_cast("bigint")
+    if target == "double":
+        return cell.try_cast("double")
     if target == "boolean":
         return F.lower(cell) == F.lit("true")
     if target == "timestamp_ntz":

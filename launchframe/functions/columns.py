@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # ISO-8601 date and time: date, 'T' or space, time with optional fraction, then 'Z', a +HH:MM or
 # -HH:MM offset, or nothing (which means UTC).
 ISO_INSTANT_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?"
-                       r"(Z|[+-]\d{2}:\d{2})?$")
+                       r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z")
 
 
 def _col(c: str | Column) -> Column:

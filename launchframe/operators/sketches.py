@@ -5,11 +5,10 @@ quantile summaries (``percentile_approx``); both aggregate partially on the map
 costs one small sketch per task, never its raw rows.
 
 Heavy hitters use Misra-Gries summaries: each partition keeps at most ``k`` counters while it
-streams its rows, and summaries are merged by the mergeable-summary rule (add, then subtract the
-(k+1)-th largest count). A value holding at least a share ``s`` of all rows holds at least ``s`` of
-some partition's rows, so with ``k > 1/s`` counters it survives in that partition's summary. The
-surviving candidates (at most ``k`` per partition, a proven bound) are then counted exactly in one
-broadcast-filtered pass, so reported counts carry no estimation error at all.
+streams its rows, and the partitions' counts are added up. With ``k >= 2/s`` counters, they fall short
+of a value's true count by less than a share ``s/2`` of all rows, so a value holding at least ``s`` still
+reaches ``s/2``. At most ``2/s`` values do, however many partitions there are. These candidates are then
+counted exactly in one broadcast-filtered pass, so reported counts carry no estimation error at all.
 """
 
 from __future__ import annotations
@@ -44,24 +43,27 @@ def _partition_summary(column: str, k: int):
             for key, c in batch[column].dropna().value_counts().items():
                 counts[key] = counts.get(key, 0) + int(c)
             counts = misra_gries_reduce(counts, k)
-        yield pd.DataFrame({column: list(counts.keys()), "_estimate": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({column: list(counts.keys()), "_estimate": list(counts.values())})
     return summarise
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of all rows, with their exact counts.
 
-    Memory per task is bounded by ``k = floor(1/share) + 1`` counters (plus one Arrow batch).
+    Memory per task is bounded by ``k = ceil(2/share)`` counters (plus one Arrow batch).
     Null values are never reported.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    k = math.floor(1 / share) + 1
+    k = math.ceil(2 / share)
     key_type = df.schema[column].dataType
     out_schema = T.StructType([T.StructField(column, key_type), T.StructField("_estimate", T.LongType())])
-    candidates = df.select(column).mapInPandas(_partition_summary(column, k), out_schema).select(column).distinct()
-    # At most k candidates per input partition: small by construction, so broadcasting is safe.
     total = df.count()
+    # At most 2 / share candidates: small by construction, so broadcasting is safe.
+    candidates = (df.select(column).mapInPandas(_partition_summary(column, k), out_schema)
+                  .groupBy(column).agg(F.sum("_estimate").alias("_estimate"))
+                  .where(F.col("_estimate") >= F.lit(share * total / 2)).select(column))
     exact = (df.select(column).join(F.broadcast(candidates), column, "left_semi")
              .groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias("approx_uses")))
     return exact.where(F.col("approx_uses") >= F.lit(share * total))

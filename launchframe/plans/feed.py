@@ -21,7 +21,9 @@ from launchframe.sources.tables import read_table
 def is_json_object(body: str | Column) -> Column:
     """True when the text parses as one JSON object (not an array, scalar or truncated text)."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b).isNotNull()
+    # As the only element of an array, since text after an object would otherwise be ignored.
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
+    return F.json_object_keys(b).isNotNull() & F.coalesce(alone == 1, F.lit(False))
 
 
 def parse_bodies(feed: DataFrame) -> DataFrame:

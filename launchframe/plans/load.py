@@ -7,7 +7,7 @@ warehouse tables. Objects bind to the catalogue by header name, never by positio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from launchframe.functions.cells import fits_type, spark_type, typed_cell
@@ -73,7 +73,10 @@ def object_status(staged: DataFrame, warehouse_columns: DataFrame,
     """
     cat = catalogue(warehouse_columns)
     expected = cat.groupBy("table_name").agg(F.array_sort(F.collect_set("column_name")).alias("_expected"))
-    heads = (headers(staged, records, width).join(F.broadcast(expected), "table_name", "left")
+    # An object without any text has no header, and so is not valid.
+    found = headers(staged, records, width).select("object_key", "header")
+    heads = (staged.select("object_key", "table_name", "run_date").join(found, "object_key", "left")
+             .join(F.broadcast(expected), "table_name", "left")
              .select("object_key", "table_name", "run_date",
                      F.coalesce(F.array_sort(F.array_distinct("header")) == F.col("_expected"),
                                 F.lit(False)).alias("header_ok")))
@@ -125,6 +128,7 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
     reading the tables back. Returns ``(run_date, table_name, staged_rows, loaded_rows)``.
     """
     spark = staged.sparkSession
+    staged = staged.where(F.col("table_name").isin(*tables))
     records, parsed, width = _parsed_once(staged)
     status = object_status(staged, warehouse_columns, parsed, records, width)
     per_run = (status.groupBy("run_date", "table_name")
@@ -133,17 +137,16 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
     summary = (per_run.join(runs, "run_date")
                .select("run_date", "table_name", "staged_rows",
                        F.when(F.col("run_ok"), F.col("staged_rows")).otherwise(F.lit(0)).cast("bigint")
-                       .alias("loaded_rows"))
-               .where(F.col("table_name").isin(*tables)))
+                       .alias("loaded_rows")))
     summary_rows = summary.collect()          # one row per run and table: small
     runs_seen = {r.run_date for r in summary_rows}
     present = {(r.run_date, r.table_name) for r in summary_rows}
     # A run that staged nothing for one table still reports it, with zero rows.
-    summary_rows += [(d, t, 0, 0) for d in sorted(runs_seen) for t in tables if (d, t) not in present]
+    summary_rows += [Row(run_date=d, table_name=t, staged_rows=0, loaded_rows=0) for d in sorted(runs_seen) for t in tables if (d, t) not in present]
     accepted = sorted(d for d in runs_seen
                       if all(r.loaded_rows == r.staged_rows for r in summary_rows if r.run_date == d))
     expected = {t: sum(r.loaded_rows for r in summary_rows if r.table_name == t) for t in tables}
-    before = {t: _count_if_exists(spark, f"{warehouse_root}/{t}") for t in tables}
+    before = {t: count_if_exists(spark, f"{warehouse_root}/{t}") for t in tables}
     if accepted:
         accepted_df = broadcast_if_small(spark.createDataFrame([(d,) for d in accepted], "run_date date"))
         for t in tables:
@@ -151,13 +154,13 @@ def load_append(staged: DataFrame, warehouse_columns: DataFrame, warehouse_root:
                               catalogue_columns(warehouse_columns, t))
             rows.drop("object_key", "run_date").write.mode("append").parquet(f"{warehouse_root}/{t}")
     for t in tables:
-        after = _count_if_exists(spark, f"{warehouse_root}/{t}")
+        after = count_if_exists(spark, f"{warehouse_root}/{t}")
         if after - before[t] != expected[t]:
             raise RuntimeError(f"{t}: appended {after - before[t]} rows, expected {expected[t]}")
     return spark.createDataFrame(summary_rows, summary.schema)
 
 
-def _count_if_exists(spark: SparkSession, path: str) -> int:
+def count_if_exists(spark: SparkSession, path: str) -> int:
     try:
         return spark.read.parquet(path).count()
     except Exception as err:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from launchframe.functions.cells import fits_type, spark_type, typed_cell
 from launchframe.operators.quality import QualityCheckFailed
-from launchframe.plans.load import catalogue_columns
+from launchframe.plans.load import catalogue_columns, count_if_exists
 from launchframe.plans.tables import normalize
 from launchframe.schemas import LAUNCH_DOC_DDL, TABLE_NAMES
 from launchframe.session import new_work_dir
@@ -137,13 +137,14 @@ def daily_launch_load(docs: DataFrame, warehouse_columns: DataFrame, raw_path: s
         staged = staged.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in staged.columns])
         _stage_check(staged, columns, t)
         typed[t] = staged.select(*[typed_cell(F.col(c), d).cast(spark_type(d)).alias(c) for c, d in columns])
+    held = {t: count_if_exists(spark, f"{warehouse_root.rstrip('/')}/{t}") for t in LOADED_TABLES}
     for t in LOADED_TABLES:
         typed[t].write.mode("append").parquet(f"{warehouse_root.rstrip('/')}/{t}")
 
-    loaded = {t: spark.read.parquet(f"{warehouse_root.rstrip('/')}/{t}").count() for t in LOADED_TABLES}
+    loaded = {t: spark.read.parquet(f"{warehouse_root.rstrip('/')}/{t}").count() - held[t] for t in LOADED_TABLES}
     for t in LOADED_TABLES:
         if loaded[t] != staged_counts[t]:
-            raise QualityCheckFailed(f"{t}: staged {staged_counts[t]} rows but the warehouse holds {loaded[t]}")
+            raise QualityCheckFailed(f"{t}: staged {staged_counts[t]} rows but the warehouse gained {loaded[t]}")
     rows = [(t, int(staged_counts[t]), loaded.get(t)) for t in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, staged_rows bigint, loaded_rows bigint")
 

@@ -45,6 +45,8 @@ def _prepend_header(header: str):
                 batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
                 first = False
             yield batch
+        if first:
+            yield pd.DataFrame({"value": [header]})
     return run
 
 

@@ -84,6 +84,15 @@ def header_width(staged: DataFrame, body: str = "body") -> int:
     return int(row["w"] or 1) + 1
 
 
+def _names(text: str, width: int) -> F.Column:
+    """A header's column names at their positions; an empty name stays, as empty text."""
+    fields = split_fields(text, width)
+    last = F.array_max(F.transform(fields, lambda v, i: F.when(v.isNotNull(), i + 1).otherwise(0)))
+    named = F.transform(fields, lambda v: F.coalesce(v, F.lit("")))
+    # from_csv fills up a quoted header to the full width, so what follows its last name is cut off.
+    return F.when(F.col(text).contains('"'), F.slice(named, 1, last)).otherwise(named)
+
+
 def cells(staged: DataFrame, width: int | None = None, records: DataFrame | None = None) -> DataFrame:
     """Records with ``header`` (the object's column names) and ``fields`` (this record's values).
 
@@ -94,7 +103,7 @@ def cells(staged: DataFrame, width: int | None = None, records: DataFrame | None
     records = (records if records is not None else staged_records(staged)).where(F.col("record_no") > 0)
     fields = F.transform(split_fields("text", width),
                          lambda v: F.when((v != "") & (v != F.lit(NULL_MARKER)), v))
-    header = F.filter(split_fields("header_text", width), lambda v: v.isNotNull())
+    header = _names("header_text", width)
     return records.select(*[c for c in records.columns if c not in ("text", "header_text")],
                           fields.alias("fields"), header.alias("header"))
 
@@ -104,4 +113,4 @@ def headers(staged: DataFrame, records: DataFrame | None = None, width: int | No
     width = width or header_width(staged)
     records = (records if records is not None else staged_records(staged)).where(F.col("record_no") == 0)
     return records.select(*[c for c in records.columns if c not in ("record_no", "text", "header_text")],
-                          F.filter(split_fields("text", width), lambda v: v.isNotNull()).alias("header"))
+                          _names("text", width).alias("header"))

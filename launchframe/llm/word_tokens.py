@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,19 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_path: str, shared: dict[bytes, bytes]):
         super().__init__(shared)
+        # Spark already keeps every core busy with a task of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._shared = shared
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Hold the ids of all ``words``; rare words of earlier calls may be forgotten."""
         if len(self) > len(self._shared) + _KEPT_RARE_WORDS:
             self.clear()
             self.update(self._shared)
-        new = [word for word in dict.fromkeys(words) if word not in self]
+        new = list(dict.fromkeys(word for word in words if word not in self))
         for start in range(0, len(new), _ENCODED_TOGETHER):
             some = new[start:start + _ENCODED_TOGETHER]
             encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
@@ -100,7 +104,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
         table = WordIds(tokenizer_path, shared.value)
         for batch in bounded(batches, 8 << 20):
             texts = [text.split() for text in utf8(batch.column(1))]
-            table.learn([word for words in texts for word in words if word not in table])
+            table.learn(chain.from_iterable(texts))
             ids = [b"".join(map(table.__getitem__, words)) for words in texts]
             starts = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))

@@ -7,6 +7,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from launchframe.llm import word_tokens
 from launchframe.llm.word_tokens import decode_documents, encode_documents
 
 TEXTS = [None, "", "  \n", "It's A Test, test.", "É é x\x1cy é \u0085 ΣΑΣ ǅ İ", "日本語1234 ½", "<|endoftext|> a<|startoftext|>b",
@@ -32,3 +33,12 @@ def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_documents(encode_documents(docs, path), path).count() == 0
+
+
+def test_words_in_use_stay_known_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(word_tokens, "_KEPT_RARE_WORDS", 2)
+    table = word_tokens.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), {b"shared": b"1234"})
+    table.learn([b"one", b"two", b"three"])
+    table.learn([b"three", b"four", b"shared"])
+    assert set(table) == {b"shared", b"three", b"four"}
+    assert table[b"shared"] == b"1234"

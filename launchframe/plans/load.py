@@ -7,7 +7,7 @@ warehouse tables. Objects bind to the catalogue by header name, never by positio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from launchframe.functions.cells import fits_type, spark_type, typed_cell
@@ -22,6 +22,7 @@ from launchframe.operators.quality import (
     union_all,
 )
 from launchframe.session import materialize, new_work_dir
+from launchframe.sources.files import write_csv
 from launchframe.sources.staged import CSV_OPTIONS, cells, header_width, headers, staged_records
 from launchframe.sources.tables import read_table
 
@@ -92,12 +93,14 @@ def object_status(staged: DataFrame, warehouse_columns: DataFrame,
 
 def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Cells bound by header name and converted to the loaded types, plus ``object_key``."""
-    out = [F.col("object_key"), F.col("run_date")]
-    for name, dtype in columns:
-        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        cell = F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
-        out.append(typed_cell(cell, dtype).cast(spark_type(dtype)).alias(name))
-    return staged_cells.select(*out)
+    return staged_cells.select("object_key", "run_date", *[
+        typed_cell(_cell_named(name), dtype).cast(spark_type(dtype)).alias(name) for name, dtype in columns])
+
+
+def _cell_named(name: str) -> Column:
+    """A record's cell under ``name`` in its own object's header; null if that header lacks it."""
+    position = F.array_position(F.col("header"), F.lit(name)).cast("int")
+    return F.when(position > 0, F.try_element_at(F.col("fields"), position))
 
 
 def scan_csv_typed(staged: DataFrame, warehouse_columns: DataFrame, table: str = "launches") -> DataFrame:
@@ -170,14 +173,20 @@ def count_if_exists(spark: SparkSession, path: str) -> int:
 
 
 def scan_csv_inferred(staged: DataFrame, work_dir: str, table: str = "launches") -> DataFrame:
-    """The table's staged objects read by Spark's CSV reader with header and inferred types.
+    """The table's staged records under every column name in any header, with inferred types.
 
-    Each object is laid out as its own file (one folder per object key), then read with type
-    inference, so columns bind by the first header's positions, as a plain bulk read does.
+    Objects may differ in their columns and in the order of them. Each binds by its own header, is
+    rewritten under the joint one, and Spark's CSV reader then infers the types. A column that an
+    object lacks is null in its records; cells without a column name are left out; without any object
+    the result is empty. ``object_key`` comes last.
     """
     spark = staged.sparkSession
-    (staged.where(F.col("table_name") == table).select("object_key", "body")
-     .repartition("object_key").write.partitionBy("object_key").text(work_dir))
+    objects = staged.where(F.col("table_name") == table)
+    records, parsed, width = _parsed_once(objects)
+    named = headers(objects, records, width).select(F.posexplode("header").alias("position", "name"))
+    names = [r["name"] for r in named.where(F.col("name") != "").groupBy("name").agg(F.min("position").alias("position"))
+             .orderBy("position", "name").collect()]          # column names: a few rows
+    write_csv(parsed.select(*[_cell_named(n).alias(n) for n in names], "object_key"), work_dir)
     return (spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True)
             .option("multiLine", True).csv(work_dir))
 
@@ -292,6 +301,25 @@ def dq_report_job(spark: SparkSession, root: str) -> DataFrame:
                        read_table(spark, root, "loaded_launches"), read_table(spark, root, "loaded_cores"))
 
 
+def check_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The load report; fails the run when any rule failed."""
+    return check_load(_staged(spark, root), _catalogue(spark, root),
+                      read_table(spark, root, "loaded_launches"), read_table(spark, root, "loaded_cores"))
+
+
+def check_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_row_counts(_staged(spark, root), read_table(spark, root, "loaded_launches"),
+                            read_table(spark, root, "loaded_cores"))
+
+
+def check_column_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_column_drift(_staged(spark, root), _catalogue(spark, root))
+
+
+def check_type_conformance_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_type_conformance(_staged(spark, root), _catalogue(spark, root))
+
+
 def scan_csv_typed_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_csv_typed(_staged(spark, root), _catalogue(spark, root), "launches")
 

@@ -25,6 +25,7 @@ from launchframe.sources.files import (
     read_json_documents,
     read_manifest,
     read_snapshot,
+    snapshot_folder,
     snapshot_dates,
     write_csv,
     write_json_archive,
@@ -113,12 +114,14 @@ def daily_launch_load(docs: DataFrame, warehouse_columns: DataFrame, raw_path: s
       2. parse the archive once under the declared schema and build the seven tables;
       3. stage each table as headed CSV under ``processed/run_date=D/<table>_data``;
       4. check launches and cores: column names against the catalogue, every value against its type;
-      5. append both to the warehouse only after both passed (all or nothing before any write);
+      5. append both to the warehouse, under ``run_date``, only after both passed;
       6. check staged against loaded row counts.
+
+    A table that already holds this day's rows gains nothing, so a failed or repeated run can be retried.
     """
     spark = docs.sparkSession
     write_json_archive(docs, raw_path)
-    parsed = read_json_documents(spark, raw_path, LAUNCH_DOC_DDL).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = read_json_documents(spark, raw_path, docs.schema).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stage_root = f"{zone_root.rstrip('/')}/processed/run_date={run_date.isoformat()}"
         paths = {}
@@ -137,14 +140,16 @@ def daily_launch_load(docs: DataFrame, warehouse_columns: DataFrame, raw_path: s
         staged = staged.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in staged.columns])
         _stage_check(staged, columns, t)
         typed[t] = staged.select(*[typed_cell(F.col(c), d).cast(spark_type(d)).alias(c) for c, d in columns])
-    held = {t: count_if_exists(spark, f"{warehouse_root.rstrip('/')}/{t}") for t in LOADED_TABLES}
+    days = {t: snapshot_folder(warehouse_root, t, run_date) for t in LOADED_TABLES}
     for t in LOADED_TABLES:
-        typed[t].write.mode("append").parquet(f"{warehouse_root.rstrip('/')}/{t}")
+        if not count_if_exists(spark, days[t]):
+            typed[t].write.mode("append").parquet(days[t])
 
-    loaded = {t: spark.read.parquet(f"{warehouse_root.rstrip('/')}/{t}").count() - held[t] for t in LOADED_TABLES}
+    loaded = {t: spark.read.parquet(days[t]).count() for t in LOADED_TABLES}
     for t in LOADED_TABLES:
         if loaded[t] != staged_counts[t]:
-            raise QualityCheckFailed(f"{t}: staged {staged_counts[t]} rows but the warehouse gained {loaded[t]}")
+            raise QualityCheckFailed(f"{t}: staged {staged_counts[t]} rows but the warehouse holds {loaded[t]} "
+                                     f"for {run_date}")
     rows = [(t, int(staged_counts[t]), loaded.get(t)) for t in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, staged_rows bigint, loaded_rows bigint")
 

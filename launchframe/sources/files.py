@@ -96,7 +96,7 @@ def write_json_archive(docs: DataFrame, path: str) -> None:
     docs.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json_documents(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """Read archived JSON Lines documents under a declared schema (no inference pass)."""
     return spark.read.schema(schema).json(path)
 

@@ -55,6 +55,17 @@ def test_inferred_scan_reads_every_launch_record(spark, data_dir):
         "SELECT body FROM staged_csv WHERE table_name = 'launches'").fetchall())
     assert df.count() == records
     assert "object_key" in df.columns and dict(df.dtypes)["launch_id"] == "string"
+    assert dict(df.dtypes)["success"] == "boolean"
+
+
+def test_inferred_scan_binds_each_object_by_its_own_header(spark, tmp_path):
+    staged = spark.createDataFrame([("a", "launches", "launch_id,flight\nL1,7\nL2,\n"), ("b", "launches", "extra,launch_id\ntrue,L3\n"),
+                                    ("c", "cores", "core\nC1\n")], "object_key string, table_name string, body string")
+    staged = staged.selectExpr("*", "date'2026-12-01' AS run_date")
+    df = load.scan_csv_inferred(staged, str(tmp_path / "rows"))
+    assert dict(df.dtypes) == {"launch_id": "string", "flight": "int", "extra": "boolean", "object_key": "string"}
+    rows = {r.launch_id: (r.flight, r.extra, r.object_key) for r in df.collect()}
+    assert rows == {"L1": (7, None, "a"), "L2": (None, None, "a"), "L3": (None, True, "b")}
 
 
 def test_range_slices_spread_a_hot_key(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from launchframe.operators.quality import QualityCheckFailed
 from launchframe.plans import pipeline
-from launchframe.plans.tables import normalize, row_count_manifest
+from launchframe.plans.tables import normalize, row_count_manifest, table_counts
 from launchframe.sources.files import read_snapshot, write_csv
 from tests.compare import norm
 
@@ -108,3 +108,26 @@ def test_daily_load_counts_and_gates(spark, data_dir):
     with pytest.raises(QualityCheckFailed):
         pipeline.daily_launch_load(docs, bad_cat, f"{work2}/raw", f"{work2}/zone", f"{work2}/wh", dt.date(2026, 12, 1))
     assert not os.path.exists(f"{work2}/wh")
+
+
+def test_daily_load_retried_and_next_day(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/odd/launch_docs.parquet")
+    cat = spark.read.parquet(f"{data_dir}/odd/warehouse_columns.parquet")
+    work = _fresh("daily-twice")
+
+    def load(docs, day):
+        pipeline.daily_launch_load(docs, cat, f"{work}/raw", f"{work}/zone", f"{work}/wh", dt.date(2026, 12, day))
+        return spark.read.parquet(f"{work}/wh/launches").count()
+
+    once = load(docs, 1)
+    assert once > 0 and load(docs, 1) == once
+    assert load(docs, 2) == 2 * once
+    assert load(docs.withColumn("cores", F.when(F.lit(False), F.col("cores"))), 3) == 3 * once
+
+
+def test_counts_equal_those_of_the_built_tables(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/odd/launch_docs.parquet")
+    counts = table_counts(docs)
+    assert counts.collect() == row_count_manifest(normalize(docs)).collect()
+    assert {r.row_count for r in table_counts(docs.limit(0)).collect()} == {0}
+    assert table_counts(docs)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

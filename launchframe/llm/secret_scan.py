@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,6 @@ _LEAST_VALUE = 8
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_TOKEN = re.compile(r"\S+")
 _UNPRINTED = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f�]")
 #: A compressed layer is opened up to this many bytes; one that holds more is reported as ``bomb``.
 MAX_UNPACKED = 1 << 26
@@ -46,8 +46,8 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("n_assign", pa.int64()), ("n_access
 class Layer(NamedTuple):
     """Decoded text; character i comes from ``starts[i]`` to ``ends[i]`` of the original text."""
     text: str
-    starts: list[int] | range
-    ends: list[int] | range
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def plain_finds(text: str) -> list[tuple[int, int, str]]:
@@ -60,28 +60,29 @@ def plain_finds(text: str) -> list[tuple[int, int, str]]:
 def all_finds(text: str) -> set[tuple[int, int, str]]:
     """The finds of ``text`` and of every layer encoded in it, at their places in ``text``."""
     found, seen = set(plain_finds(text)), set()
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
+    work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
     while work:
         outer = work.pop()
         for inner in _layers(outer):
-            place = inner.starts[0], inner.ends[-1]
+            place = int(inner.starts[0]), int(inner.ends[-1])
             if (key := (*place, hashlib.sha256(inner.text.encode("utf-8", "surrogatepass")).digest())) in seen:
                 continue
             seen.add(key)
             if len(inner.text) >= MAX_UNPACKED:
                 found.add((*place, "bomb"))
-            found.update((inner.starts[a], inner.ends[b - 1], kind) for a, b, kind in plain_finds(inner.text))
+            found.update((int(inner.starts[a]), int(inner.ends[b - 1]), kind) for a, b, kind in plain_finds(inner.text))
             work.append(inner)
     return found
 
 
 def _layers(layer: Layer) -> Iterator[Layer]:
-    """What is encoded inside ``layer``, one escape level or one base64 string at a time."""
+    """What is encoded inside ``layer``: all of it with one escape level less, and each base64 string.
+
+    Escapes are taken out of the whole text, so that a name and its value stay side by side.
+    """
     for mark, pattern, decode in (("%", _PERCENT, _percent), ("\\u", _UNICODE, _unicode)):
         if mark in layer.text and pattern.search(layer.text):
-            for token in _TOKEN.finditer(layer.text):
-                if mark in token[0] and pattern.search(token[0]):
-                    yield _unescape(layer, token.start(), token.end(), pattern, decode)
+            yield _unescape(layer, pattern, decode)
     for match in _BASE64.finditer(layer.text):
         if inner := _from_base64(layer, match):
             yield inner
@@ -89,32 +90,31 @@ def _layers(layer: Layer) -> Iterator[Layer]:
 
 def _percent(escapes: str) -> list[tuple[str, int]]:
     """Characters of a run of percent escapes, each with the length of its escape."""
-    text = bytes.fromhex(escapes.replace("%", "")).decode("utf-8", "replace")
-    widths = [3 * len(c.encode("utf-8")) if c != "�" else 3 for c in text]
-    return list(zip(text, widths))
+    text = bytes.fromhex(escapes.replace("%", "")).decode("utf-8", "surrogateescape")
+    return [(c, 3 * len(c.encode("utf-8", "surrogateescape"))) for c in text]
 
 
 def _unicode(escapes: str) -> list[tuple[str, int]]:
-    text = bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be", "replace")
+    text = bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be", "surrogatepass")
     return [(c, 12 if ord(c) > 0xFFFF else 6) for c in text]
 
 
-def _unescape(layer: Layer, start: int, end: int, pattern: re.Pattern, decode: Callable) -> Layer:
-    chars, starts, ends, at = [], [], [], start
-    for match in pattern.finditer(layer.text, start, end):
+def _unescape(layer: Layer, pattern: re.Pattern, decode: Callable) -> Layer:
+    chars, first, last, at = [], [], [], 0
+    for match in pattern.finditer(layer.text):
         chars.append(layer.text[at:match.start()])
-        starts.extend(layer.starts[at:match.start()])
-        ends.extend(layer.ends[at:match.start()])
-        at = match.start()
-        for char, width in decode(match[0]):
-            upto = min(at + width, match.end())
-            chars.append(char)
-            starts.append(layer.starts[min(at, match.end() - 1)])
-            ends.append(layer.ends[upto - 1])
-            at = upto
+        first.append(np.arange(at, match.start()))
+        last.append(first[-1])
+        decoded = decode(match[0])
+        chars += [char for char, _ in decoded]
+        upto = match.start() + np.cumsum([width for _, width in decoded])
+        first.append(np.concatenate(([match.start()], upto[:-1])))
+        last.append(upto - 1)
         at = match.end()
-    chars.append(layer.text[at:end])
-    return Layer("".join(chars), starts + list(layer.starts[at:end]), ends + list(layer.ends[at:end]))
+    chars.append(layer.text[at:])
+    first.append(np.arange(at, len(layer.text)))
+    last.append(first[-1])
+    return Layer("".join(chars), layer.starts[np.concatenate(first)], layer.ends[np.concatenate(last)])
 
 
 def _from_base64(layer: Layer, match: re.Match) -> Layer | None:
@@ -132,7 +132,7 @@ def _from_base64(layer: Layer, match: re.Match) -> Layer | None:
         except zlib.error:
             text = ""
         if text and not _UNPRINTED.search(text):
-            return Layer(text, [start] * len(text), [end] * len(text))
+            return Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
@@ -146,7 +146,7 @@ def _from_base64(layer: Layer, match: re.Match) -> Layer | None:
         starts.append(layer.starts[match.start() + byte * 4 // 3])
         ends.append(layer.ends[min(last, match.end() - 1)])
         byte += width
-    return Layer(text, starts, ends)
+    return Layer(text, np.array(starts), np.array(ends))
 
 
 def _listed(found: Iterable[tuple[int, int, str]]) -> str:

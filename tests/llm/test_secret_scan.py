@@ -36,6 +36,15 @@ def test_place_inside_an_escaped_word():
     assert (text.index("token"), text.index(" end"), "assign") in all_finds(text)
 
 
+def test_name_and_value_apart_and_escaped():
+    texts = ['{"password": "\\u0070assw0rd123"}', "password = %68unter2hunter2", "p%61ssword = hunter2hunter2",
+             "p%61ssword = \\u0068unter2hunter2", "%E2%82 p%2561ssword = %68unter2hunter2"]  # made up for the test
+    for text in texts:
+        start = text.index("p", text.index(" p") if text.startswith("%E2") else 0)
+        end = len(text.rstrip('"}'))
+        assert (start, end, "assign") in all_finds(f"{text}\nnext line"), text
+
+
 def test_plain_finds_equal_the_stated_patterns():
     text = ("PassWord : 'abcdefgh' token=short secret==longenough api_key=12345678 AKIAABCDEFGHIJKL AKIA1 "
             + "0123456789abcdef" * 2 + " " + "a" * 31 + " Z" + "b" * 40)

@@ -11,7 +11,6 @@ points of the original text that carry it.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -33,7 +32,13 @@ _LEAST_VALUE = 8
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines that follow each other are one string where each further one holds nothing else.
+_BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=={0,2}[ \t"'<,;)]*(?:[\r\n]|\Z)))*+={0,2}""")
+_PACKED = re.compile(rb"\x78[\x01\x5e\x9c\xda]|\x1f\x8b\x08")
+#: Printable UTF-8 that is long enough for a credential.
+_PRINTED = re.compile(
+    rb"(?:[\t-\r\x20-\x7e]|\xc2[\xa0-\xbf]|[\xc3-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
+    rb"|\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}")
 _UNPRINTED = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f�]")
 #: A compressed layer is opened up to this many bytes; one that holds more is reported as ``bomb``.
 MAX_UNPACKED = 1 << 26
@@ -84,8 +89,7 @@ def _layers(layer: Layer) -> Iterator[Layer]:
         if mark in layer.text and pattern.search(layer.text):
             yield _unescape(layer, pattern, decode)
     for match in _BASE64.finditer(layer.text):
-        if inner := _from_base64(layer, match):
-            yield inner
+        yield from _from_base64(layer, match)
 
 
 def _percent(escapes: str) -> list[tuple[str, int]]:
@@ -117,36 +121,37 @@ def _unescape(layer: Layer, pattern: re.Pattern, decode: Callable) -> Layer:
     return Layer("".join(chars), layer.starts[np.concatenate(first)], layer.ends[np.concatenate(last)])
 
 
-def _from_base64(layer: Layer, match: re.Match) -> Layer | None:
-    body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
-    start, end = layer.starts[match.start()], layer.ends[match.end() - 1]
-    if data[:1] == b"\x78" or data[:2] == b"\x1f\x8b":
-        try:
-            text = zlib.decompressobj(47).decompress(data, MAX_UNPACKED).decode("utf-8", "replace")
-        except zlib.error:
-            text = ""
-        if text and not _UNPRINTED.search(text):
-            return Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+def _from_base64(layer: Layer, match: re.Match) -> Iterator[Layer]:
+    """Texts and compressed texts inside a base64 string, wherever in it they begin.
+
+    Other characters of the alphabet may stand before the encoded text, such as a path, so the string is
+    decoded at each of the four alignments.
+    """
+    signs = np.frombuffer(match[0].rstrip("=").encode(), np.uint8)
+    places = match.start() + np.flatnonzero(signs > 32)  # without line breaks and indents
+    body = "".join(match[0].rstrip("=").split()).replace("-", "+").replace("_", "/")
+    for skip in range(4):
+        whole = body[skip:len(body) - ((len(body) - skip) % 4 == 1)]
+        data = base64.b64decode(whole + "=" * (-len(whole) % 4))
+        for packed in _PACKED.finditer(data):
+            if packed.start() % 3 == 0:  # an encoded text begins with a whole group of four characters
+                start = layer.starts[places[skip + packed.start() * 4 // 3]]
+                yield from _unpacked(data[packed.start():], start, layer.ends[match.end() - 1])
+        for printed in _PRINTED.finditer(data):
+            lead = np.frombuffer(printed[0], np.uint8) & 0xC0 != 0x80
+            first = printed.start() + np.flatnonzero(lead)
+            last = np.append(first[1:], printed.end()) - 1
+            yield Layer(printed[0].decode(), layer.starts[places[skip + first * 4 // 3]],  # three bytes stand in four characters
+                        layer.ends[places[skip + last * 4 // 3 + 1]])
+
+
+def _unpacked(data: bytes, start: int, end: int) -> Iterator[Layer]:
     try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    if _UNPRINTED.search(text):
-        return None
-    starts, ends, byte = [], [], 0
-    for char in text:  # three bytes stand in four characters
-        width = len(char.encode("utf-8"))
-        last = match.start() + (byte + width - 1) * 4 // 3 + 1
-        starts.append(layer.starts[match.start() + byte * 4 // 3])
-        ends.append(layer.ends[min(last, match.end() - 1)])
-        byte += width
-    return Layer(text, np.array(starts), np.array(ends))
+        text = zlib.decompressobj(47).decompress(data, MAX_UNPACKED).decode("utf-8", "replace")
+    except zlib.error:
+        return
+    if text and not _UNPRINTED.search(text):
+        yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
 
 def _listed(found: Iterable[tuple[int, int, str]]) -> str:

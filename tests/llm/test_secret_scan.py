@@ -45,6 +45,22 @@ def test_name_and_value_apart_and_escaped():
         assert (start, end, "assign") in all_finds(f"{text}\nnext line"), text
 
 
+def test_wrapped_base64_and_text_before_it():
+    noise = " ".join(f"{k * 7919 % 10007:x}" for k in range(400))
+    raw = f"{noise[:40]} {SECRET} {noise}".encode()
+    for data in (raw, zlib.compress(raw), gzip.compress(raw)):
+        for width in (64, 76):
+            body = base64.b64encode(data).decode()
+            lines = [body[k:k + width] for k in range(0, len(body), width)]
+            for gap in ("\n", "\r\n", "\n    "):
+                assert any(kind == "assign" for *_, kind in all_finds(f"key: |{gap}{gap.join(lines)}\nnext words here")), (data[:2], width, gap)
+        for before in ("/cfg/", "key-", "a_", "x+", "https://example.com/v1/cfg/", "abc", "ab", "a"):
+            text = f"see {before}{base64.b64encode(data).decode()} end"
+            assert any(kind == "assign" for *_, kind in all_finds(text)), (data[:2], before)
+    lines = base64.encodebytes(b"x" * 45 + b" " + SECRET.encode() + b" end").decode()  # the find crosses the first line end
+    assert {(61, 97, "assign")} == all_finds(lines)
+
+
 def test_plain_finds_equal_the_stated_patterns():
     text = ("PassWord : 'abcdefgh' token=short secret==longenough api_key=12345678 AKIAABCDEFGHIJKL AKIA1 "
             + "0123456789abcdef" * 2 + " " + "a" * 31 + " Z" + "b" * 40)

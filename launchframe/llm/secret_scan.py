@@ -39,9 +39,10 @@ _PACKED = re.compile(rb"\x78[\x01\x5e\x9c\xda]|\x1f\x8b\x08")
 _PRINTED = re.compile(
     rb"(?:[\t-\r\x20-\x7e]|\xc2[\xa0-\xbf]|[\xc3-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
     rb"|\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}")
-_UNPRINTED = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f�]")
-#: A compressed layer is opened up to this many bytes; one that holds more is reported as ``bomb``.
+#: A compressed layer is searched in pieces of this many bytes; one that holds more is also reported whole, as ``bomb``.
 MAX_UNPACKED = 1 << 26
+#: Each further piece repeats so many bytes of the one before.
+OVERLAP = 1 << 20
 
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 _ARROW = pa.schema([("doc_id", pa.int64()), ("n_assign", pa.int64()), ("n_access", pa.int64()),
@@ -53,6 +54,7 @@ class Layer(NamedTuple):
     text: str
     starts: np.ndarray
     ends: np.ndarray
+    oversized: bool = False
 
 
 def plain_finds(text: str) -> list[tuple[int, int, str]]:
@@ -73,7 +75,7 @@ def all_finds(text: str) -> set[tuple[int, int, str]]:
             if (key := (*place, hashlib.sha256(inner.text.encode("utf-8", "surrogatepass")).digest())) in seen:
                 continue
             seen.add(key)
-            if len(inner.text) >= MAX_UNPACKED:
+            if inner.oversized:
                 found.add((*place, "bomb"))
             found.update((int(inner.starts[a]), int(inner.ends[b - 1]), kind) for a, b, kind in plain_finds(inner.text))
             work.append(inner)
@@ -146,12 +148,24 @@ def _from_base64(layer: Layer, match: re.Match) -> Iterator[Layer]:
 
 
 def _unpacked(data: bytes, start: int, end: int) -> Iterator[Layer]:
-    try:
-        text = zlib.decompressobj(47).decompress(data, MAX_UNPACKED).decode("utf-8", "replace")
-    except zlib.error:
-        return
-    if text and not _UNPRINTED.search(text):
-        yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+    """The text compressed in ``data``, to its end, in overlapping pieces."""
+    unpacker, kept, oversized = zlib.decompressobj(47), b"", False
+    while True:
+        try:
+            more = unpacker.decompress(data, MAX_UNPACKED - len(kept))
+        except zlib.error:  # not compressed text, or a large one that is damaged from here on
+            if kept:
+                yield Layer(" ", np.array([start]), np.array([end]), True)
+            return
+        if not more:
+            return
+        data, piece = unpacker.unconsumed_tail, kept + more
+        oversized |= bool(kept)
+        text = piece.decode("utf-8", "replace")
+        yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)), oversized)
+        if unpacker.eof:
+            return
+        kept = piece[-OVERLAP:]
 
 
 def _listed(found: Iterable[tuple[int, int, str]]) -> str:

@@ -8,6 +8,7 @@ import re
 import urllib.parse
 import zlib
 
+from launchframe.llm import secret_scan
 from launchframe.llm.secret_scan import all_finds, plain_finds, redact_secrets, scan_secrets
 
 SECRET = "password=made-up-value-123"  # made up for the tests
@@ -61,6 +62,17 @@ def test_wrapped_base64_and_text_before_it():
     assert {(61, 97, "assign")} == all_finds(lines)
 
 
+def test_compressed_text_is_read_to_its_end(monkeypatch):
+    monkeypatch.setattr(secret_scan, "MAX_UNPACKED", 5000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 200, raising=False)
+    for at in (100, 4980, 5001, 9790, 30_000):
+        raw = ("é" + "a b " * 10_000)[:at] + f" {SECRET} " + "é c " * 2000
+        body = base64.b64encode(zlib.compress(raw.encode())).decode()
+        assert all_finds(f"x {body} y") == {(2, 2 + len(body), "assign"), (2, 2 + len(body), "bomb")}, at
+    body = base64.b64encode(zlib.compress(f"{SECRET} é".encode())).decode()
+    assert all_finds(body) == {(0, len(body), "assign")}
+
+
 def test_plain_finds_equal_the_stated_patterns():
     text = ("PassWord : 'abcdefgh' token=short secret==longenough api_key=12345678 AKIAABCDEFGHIJKL AKIA1 "
             + "0123456789abcdef" * 2 + " " + "a" * 31 + " Z" + "b" * 40)

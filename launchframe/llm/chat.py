@@ -18,6 +18,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 #: Turns of one conversation that are arranged together; longer conversations are split here.
 BLOCK_TURNS = 1000
 _BYTES_A_TOKEN = 3
+_LEAST_TOKENS = 4
 
 
 def escape(text: Column) -> Column:
@@ -30,7 +31,7 @@ def unescape(text: Column) -> Column:
 
 def estimated_tokens(text: Column) -> Column:
     """A cheap size in tokens: a third of the bytes, and the turn's own marks."""
-    return F.ceil(F.octet_length(text) / _BYTES_A_TOKEN).cast("long") + 4
+    return F.ceil(F.octet_length(text) / _BYTES_A_TOKEN).cast("long") + _LEAST_TOKENS
 
 
 def _joined(turns: Column) -> Column:
@@ -38,14 +39,17 @@ def _joined(turns: Column) -> Column:
 
 
 def _windows(turns: Column, lead: Column, budget: int, history: int) -> Column:
-    """All windows of one block of sorted ``turns``; ``lead`` is the system turn, an array of 0 or 1."""
+    """All windows of one block of sorted ``turns``; ``lead`` is the system turn, an array of 0 or 1.
+
+    Turns of earlier blocks stand first, as ``carried``; they serve as history only.
+    """
     room = F.greatest(F.lit(1), F.lit(budget - history) - F.coalesce(F.get(lead, F.lit(0)).tokens, F.lit(0)))
     begin = F.struct(F.array(F.lit(0).cast("long")).alias("sums"), F.lit(0).cast("long").alias("opened"),
                      F.array().cast("array<int>").alias("first"))
 
     def place(state: Column, turn: Column) -> Column:
         before = F.element_at(state.sums, -1)
-        opens = (F.size(state.first) == 0) | (before + turn.tokens - state.opened > room)
+        opens = ~turn.carried & ((F.size(state.first) == 0) | (before + turn.tokens - state.opened > room))
         return F.struct(F.concat(state.sums, F.array(before + turn.tokens)).alias("sums"),
                         F.when(opens, before).otherwise(state.opened).alias("opened"),
                         F.when(opens, F.concat(state.first, F.array(F.size(state.sums) - 1))).otherwise(state.first).alias("first"))
@@ -81,25 +85,32 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     and text, and repeated rows stay. A null text or role counts as empty, a null turn comes first, a
     null ``conv_id`` is a conversation of its own. A turn larger than the budget is a window by itself
     and is never cut. An empty table gives no rows; other columns are ignored.
+
+    Each block also gets the turns shortly before it as history. Where turn numbers have gaps, these are
+    the turns of the last ``BLOCK_TURNS / 2`` numbers, or more with a large ``history``.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    escaped = turns.select(
-        "conv_id", F.greatest(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(0)).alias("block"), "turn", role.alias("role"),
-        text.alias("text"), escape(role).alias("role_out"), escape(text).alias("text_out"))
+    block_of = lambda turn: F.greatest(F.floor(turn / BLOCK_TURNS), F.lit(0))
+    reach = max(history // _LEAST_TOKENS, BLOCK_TURNS // 2)
+    dealt = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), F.posexplode(
+        F.sequence(block_of(F.col("turn")), block_of(F.col("turn") + reach))).alias("ahead", "block"))
+    escaped = dealt.select("conv_id", "block", "turn", "role", "text", (F.col("ahead") > 0).alias("carried"),
+                           escape(F.col("role")).alias("role_out"), escape(F.col("text")).alias("text_out"))
     row = F.struct("turn", "role", "text", F.concat(F.lit(START), "role_out", F.lit(SEPARATOR), "text_out", F.lit(END)).alias("formatted"),
                    F.length("text_out").alias("text_chars"), estimated_tokens(F.col("text_out")).alias("tokens"),
-                   (F.col("role") == "assistant").alias("target"))
-    blocks = escaped.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+                   (F.col("role") == "assistant").alias("target"), "carried")
+    blocks = escaped.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(row)).alias("turns"), F.every("carried").alias("ended"))
 
     def leading(found: Column) -> Column:  # the system turn that opens the conversation
         return F.filter(F.slice(found, 1, 1), lambda t: t.role == "system")
 
     opening = blocks.where("block = 0").select("conv_id", "block", "turns", leading(F.col("turns")).alias("lead"))
     leads = opening.select(F.col("conv_id").alias("led"), "lead")
-    later = blocks.where("block > 0").join(leads, F.col("conv_id").eqNullSafe(F.col("led")), "left").select(
+    later = blocks.where("block > 0 and not ended").join(leads, F.col("conv_id").eqNullSafe(F.col("led")), "left").select(
         "conv_id", "block", "turns", F.coalesce("lead", F.slice("turns", 1, 0)).alias("lead"))
-    known = opening.unionByName(later).withColumn("turns", F.transform("turns", lambda t, i: t.withField(
-        "leads", (i == 0) & (t.role == "system") & (F.col("block") == 0))))
+    first = F.get("lead", F.lit(0))
+    known = opening.unionByName(later).withColumn("turns", F.transform("turns", lambda t, i: t.withField("leads", F.coalesce(
+        (i == 0) & (t.role == "system") & ((F.col("block") == 0) | t.carried & (t.turn == first.turn) & (t.text == first.text)), F.lit(False)))))
     windows = known.select("conv_id", "block", F.inline(_windows(F.col("turns"), F.col("lead"), budget, history)))
     return windows.select("conv_id", "block", "part", F.concat("context", _joined(F.col("fresh"))).alias("formatted"),
                           F.length("context").alias("fresh_start"), _loss_spans(F.col("context"), F.col("fresh")).alias("loss_spans"))

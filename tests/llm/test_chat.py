@@ -50,3 +50,19 @@ def test_windows_keep_the_system_turn_and_the_budget(spark):
     assert [w.formatted.count(chat.START) for w in found[1:-1]] == [1 + 2 + 4] * (len(found) - 2)  # lead, repeated, new
     assert all(s.start >= w.fresh_start for w in found for s in w.loss_spans)
     assert chat.format_conversations(windows.sparkSession.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+@pytest.mark.parametrize("begin", [0, 900])
+def test_history_goes_on_in_conversations_of_any_length(spark, begin):
+    # Made-up turns; turn 1000 is an answer, and its question stands in the block before.
+    rows = [(1, begin, "system", "rule")] + [(1, t, "user" if t % 2 else "assistant", f"turn {t}") for t in range(begin + 1, 2101)]
+    rows += [(2, t, "user", f"turn {t}") for t in range(700)]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 200, 60).collect()
+    assert {w.block for w in found if w.conv_id == 2} == {0}
+    marked = [f"{chat.START}{role}{chat.SEPARATOR}{text}{chat.END}" for conv, _, role, text in rows if conv == 1]
+    at = 0
+    for w in sorted((w for w in found if w.conv_id == 1), key=lambda w: (w.block, w.part)):
+        context, fresh = w.formatted[:w.fresh_start], w.formatted[w.fresh_start:]
+        assert context == ("" if at == 0 else marked[0] + "".join(marked[max(1, at - 8):at]))  # seven tokens each
+        at += fresh.count(chat.START)
+    assert at == len(marked)

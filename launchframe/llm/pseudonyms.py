@@ -16,14 +16,39 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_DATE = r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-])"
+_IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
+#: The next digit of a phone number, unless a date or an address begins there; where the length is open, a card number neither.
+_DIGIT = rf"(?:(?:[ ./-]\(?|\)[ ./-]?|\()(?!{_DATE}|{_IP}))?\d"
+_NEXT = rf"(?![ -](?:\d{{13}}|\d{{4}} \d{{4}} \d{{4}} \d|\d{{4}}-\d{{4}}-\d{{4}}-\d|\d{{4}} \d{{6}} \d{{5}})){_DIGIT}"
+_ALONE, _ENDS = r"(?<![\w+./-])", r"(?!\w|[.-]\d)"
+_PHONES = (
+    r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    rf"(?<![\w+])(?:\+|00)3[34](?: ?\(0\))?(?:{_DIGIT}){{9}}(?!\w)",  # France, Spain
+    rf"(?<![\w+])(?:\+|00)44(?: ?\(0\))?(?:{_DIGIT}){{10}}(?!\w)",  # Great Britain
+    rf"(?<![\w+])(?:\+|00)[1-9](?:{_NEXT}){{7,14}}(?!\w)",  # Germany and others, whose numbers differ in length
+    rf"{_ALONE}\(\d{{3}}\)[ .-]?\d{{3}}[ .-]\d{{4}}{_ENDS}",  # (017) 555-7713
+    rf"{_ALONE}\d{{3}}(?:-\d{{3}}-|\.\d{{3}}\.)\d{{4}}{_ENDS}",
+    rf"{_ALONE}0[1-9](?:[ .-]?\d{{2}}){{4}}{_ENDS}",  # 01 23 45 67 89
+    rf"{_ALONE}(?:0[1-9]\d|\(0[1-9]\d\)) \d{{4}} \d{{4}}{_ENDS}",  # 020 7946 0958
+    rf"{_ALONE}(?!{_DATE})(?:0[1-9]|\(0(?=[1-9]\d{{1,4}}\)))(?:{_NEXT}){{7,10}}{_ENDS}",  # 030 12345678, 07700 900123
+    rf"{_ALONE}(?:[6-9]\d{{2}} \d{{3}} \d{{3}}|[6-9]\d{{2}} \d{{2}} \d{{2}} \d{{2}}|[89]\d \d{{3}} \d{{2}} \d{{2}})(?!\w|[ .,-]?\d)",  # Spain
+)
+#: Groups of digits among which card numbers may stand, up to where a date, an address or a phone number begins.
+_GROUP = r"\d++(?!\w|-(?!\d))"
+_CARDS = (rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}"
+          rf"(?:[ -](?!{_DATE}|{_IP}|0[1-9]\d?[ /-]\d|0[1-9]\d{{2,3}}(?:/\d{{5}}|[ -]\d{{7}})){_GROUP})*+")
 #: What each kind looks like. A kind's pattern must not match text of a kind before it.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]+(?:\.[\w-]+)+",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-])",
-    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "phone": "|".join(f"(?:{form})" for form in _PHONES),
+    "date": _DATE,
+    "ip": _IP,
+    "card": _CARDS,
 }
+_CARD_DIGITS = (13, 19)
+#: Country codes of one and two digits; all others have three.
+_COUNTRY = r"^(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 _ROUNDS = 8
 _DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
@@ -79,18 +104,45 @@ def _check_digit(body: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """The card number ``value`` renamed, or null if it is none."""
     def renamed(digits: Column) -> Column:
         body = F.substring(digits, F.lit(1), F.length(digits) - 1)
         other = _let(_permuted(body, key), lambda b: F.concat(b, _check_digit(b)))
-        return F.when(_check_digit(body) == F.right(digits, F.lit(1)), _let(other, lambda d: _filled(value, d)))
+        return F.when(F.length(digits).between(*_CARD_DIGITS) & (_check_digit(body) == F.right(digits, F.lit(1))),
+                      _let(other, lambda d: _filled(value, d)))
 
     return _let(_digits(value), renamed)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """``value`` with the card numbers among its groups of digits renamed, and how many there are.
+
+    From each group on, the longest run of whole groups with a right check digit is taken.
+    """
+    def within(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            ahead = F.sequence(F.least(F.size(groups) - i, F.lit(_CARD_DIGITS[1])), F.lit(1), F.lit(-1))
+            spans = F.filter(F.transform(ahead, lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, i + 1, n), "").alias("old"))),
+                             lambda s: F.length(_digits(s.old)).between(*_CARD_DIGITS))
+            cards = F.filter(F.transform(spans, lambda s: F.struct(s.n.alias("n"), _card(s.old, key).alias("new"))), lambda s: s.new.isNotNull())
+            return F.when(i < state.upto, state).otherwise(_let(F.get(cards, F.lit(0)), lambda card: F.struct(
+                (i + F.coalesce(card.n, F.lit(1))).alias("upto"), F.concat(state.new, F.coalesce(card.new, groups[i])).alias("new"),
+                (state.n + card.n.isNotNull().cast("int")).alias("n"))))
+
+        begin = F.struct(F.lit(0).alias("upto"), F.lit("").alias("new"), F.lit(0).alias("n"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), begin, step, lambda s: F.struct(F.when(s.n > 0, s.new).alias("new"), s.n.alias("n")))
+
+    return _let(F.split(value, "(?<=[ -])"), within)
+
+
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    national = _let(_digits(value), lambda d: F.concat(F.substring(d, F.lit(1), F.length(d) - 10), _permuted(F.right(d, F.lit(10)), key)))
-    return _let(national, lambda d: _filled(value, d))
+    """The country code stays, or the zero before an area code."""
+    def renamed(digits: Column) -> Column:
+        code = F.length(_digits(F.regexp_extract(value, _COUNTRY, 0)))
+        kept = F.when(value.rlike(f"^(?:{_PHONES[0]})$"), F.length(digits) - 10).when(code > 0, code).otherwise(digits.startswith("0").cast("int"))
+        return _let(kept, lambda k: F.concat(F.substring(digits, F.lit(1), k), _permuted(F.substring(digits, k + 1, F.length(digits)), key)))
+
+    return _let(_let(_digits(value), renamed), lambda d: _filled(value, d))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -134,7 +186,7 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(_let(F.sha2(F.concat_ws(":", F.lit(key), F.lower(value)), 512), renamed), F.lit("@"), F.substring_index(value, "@", -1))
 
 
-_RENAME = {"email": _email, "phone": _phone, "date": _date, "ip": _ip, "card": _card}
+_RENAME = {"email": _email, "phone": _phone, "date": _date, "ip": _ip}
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -151,8 +203,10 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     def rename(value: Column) -> Column:
         def chosen(kind: Column) -> Column:
-            return F.coalesce(*(F.when(kind == name, f(value, f"{key}:{name}")) for name, f in _RENAME.items()))
-        return _let(kind_of(value), lambda kind: F.struct(kind.alias("kind"), value.alias("old"), chosen(kind).alias("new")))
+            one = F.coalesce(*(F.when(kind == name, f(value, f"{key}:{name}")) for name, f in _RENAME.items()))
+            return F.when(kind == "card", _cards(value, f"{key}:card")).otherwise(F.struct(one.alias("new"), F.lit(1).alias("n")))
+        return _let(kind_of(value), lambda kind: _let(chosen(kind), lambda c: F.struct(
+            kind.alias("kind"), value.alias("old"), c.new.alias("new"), c.n.alias("n"))))
 
     worth = text.rlike("[0-9@]")
     found = F.when(worth, F.transform(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)), rename))
@@ -162,7 +216,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
         gap, F.coalesce(F.get("found", i)["new"], F.get("found", i)["old"], F.lit("")))), "")
     def count(kind: str) -> Column:
         replaced = F.filter("found", lambda f: (f.kind == kind) & f.new.isNotNull())
-        return F.coalesce(F.when(F.col("found").isNotNull(), F.size(replaced)), F.lit(0)).cast("long").alias(f"n_{kind}")
+        return F.coalesce(F.aggregate(replaced, F.lit(0), lambda total, f: total + f.n), F.lit(0)).cast("long").alias(f"n_{kind}")
 
     return parts.select("row", F.coalesce(joined, "whole").alias("text"), *map(count, PATTERNS))
 

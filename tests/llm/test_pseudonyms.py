@@ -48,3 +48,28 @@ def test_other_text_is_left_alone(spark):
     assert [got[i].text for i in range(len(texts))] == texts
     assert all(r[f"n_{k}"] == 0 for r in got.values() for k in ("email", "phone", "date", "ip", "card"))
     assert _masked(spark, texts[:1])[0].text is None
+
+
+def test_cards_beside_other_numbers(spark):
+    card, ip = "4111 1111 1111 1111", "59.117.254.57"
+    texts = [f"{card} 12/25", f"{card} 123", f"{card} {ip}", f"{card} 2020-02-29", f"{card} {card}", f"1234 {card}", f"{card} 030 12345678",
+             f"{card} 12a", "1 2 3 " * 5000, card, ip, "4111111111111111 4111111111111111 12"]
+    got = _masked(spark, texts)
+    new, other = got[9].text, got[10].text
+    assert [got[i].text for i in (0, 1, 2, 4, 5, 7)] == [f"{new} 12/25", f"{new} 123", f"{new} {other}", f"{new} {new}", f"1234 {new}", f"{new} 12a"]
+    assert (got[3].n_card, got[3].n_date, got[6].n_card, got[6].n_phone, got[4].n_card, got[11].n_card) == (1, 1, 1, 1, 2, 2)
+
+
+def test_phone_forms(spark):
+    phones = ["(017) 555-7713", "017-555-7713", "+49 30 12345678", "+49 (0)30 12345678", "0049 30 12345678", "030 12345678", "030/12345678", "0151 23456789",
+              "+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "+34 612 345 678", "612 345 678", "91 123 45 67", "+44 20 7946 0958",
+              "020 7946 0958", "(020) 7946 0958", "07700 900123", "+4930123456", "+1 (345) 555-3341"]
+    got = _masked(spark, [f"call {phone}, or 59.117.254.57 12" for phone in phones] + [f"{phone} 2020-02-29" for phone in phones])
+    for i, phone in enumerate(phones):
+        assert phone not in got[i].text and (got[i].n_phone, got[i].n_ip) == (1, 1), phone
+        assert re.sub(r"\d", "9", got[i].text.split(",")[0]) == re.sub(r"\d", "9", f"call {phone}")
+        assert (got[len(phones) + i].n_phone, got[len(phones) + i].n_date) == (1, 1), phone
+    got = _masked(spark, [f"{phone} 4111 1111 1111 1111" for phone in phones if phone[0] in "+(0"])
+    assert [r.text for r in got.values() if (r.n_phone, r.n_card) != (1, 1)] == []
+    kept = ["01/02/2020x", "1.23", "12 345", "2020", "3.14159265358", "0.123456789", "a0301234567", "7 000 000 000"]
+    assert [r.text for _, r in sorted(_masked(spark, kept).items())] == kept

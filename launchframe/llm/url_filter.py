@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import math
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -144,6 +145,23 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None, blocked_w
     return pages.select(pages[id_col].cast("long"), pages[url_col]).mapInArrow(verdicts, SCHEMA)
 
 
+def read_list(entries: DataFrame) -> tuple[dict[str, str], list[str]]:
+    """Rules and blocked words from rows of ``entry`` and ``verdict``.
+
+    The verdict is ``allow`` or ``block`` for a host, with or without the beginning of a path, and ``word``
+    for a word that blocks the hosts it stands in.
+    """
+    rows = [(r.entry.strip().translate(_LOWER) if r.verdict == "word" else r.entry.strip(), r.verdict) for r in entries.collect()]
+    if unknown := {verdict for _, verdict in rows} - {"allow", "block", "word"}:
+        raise ValueError(f"unknown verdicts: {sorted(map(str, unknown))}")
+    places = [(entry.partition("/"), verdict) for entry, verdict in rows if verdict != "word"]
+    return ({f"{host.translate(_LOWER)}/{path}": verdict for (host, _, path), verdict in places},
+            [entry for entry, verdict in rows if verdict == "word"])
+
+
 def url_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict on every page of the crawl."""
-    return filter_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    """The verdict on every page of the crawl, by the CSV list at ``URL_LIST`` or else the built-in one."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    if path := os.environ.get("URL_LIST"):
+        return filter_urls(pages, *read_list(spark.read.csv(path, "entry string, verdict string", header=True)))
+    return filter_urls(pages)

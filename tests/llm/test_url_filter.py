@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from launchframe.llm.url_filter import BLOCKED_WORDS, RULES, BloomFilter, Cascade, filter_urls, host_and_path
+from launchframe.llm.url_filter import BLOCKED_WORDS, RULES, BloomFilter, Cascade, filter_urls, host_and_path, url_filter_job
 
 
 def _plain(url, rules):
@@ -41,3 +41,13 @@ def test_urls_against_every_rule(spark):
             assert (row.rule, row.verdict) == _plain(urls[row.page_id], rules), urls[row.page_id]
     assert host_and_path("x://A.É.com?q#f") == ("a.É.com", "") and host_and_path("a") == ("", "")
     assert filter_urls(pages.limit(0)).count() == 0
+
+
+def test_listed_hosts_and_words_come_from_a_file(spark, tmp_path, monkeypatch):
+    # Hosts and words are made up for the test.
+    urls = ["http://a.Unwanted.example/x", "http://unwanted.example/Good/x", "http://lottery-now.example/", "http://casino.example/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    (tmp_path / "list.csv").write_text("entry,verdict\nUnwanted.example,block\nunwanted.example/Good,allow\nLottery,word\n")
+    monkeypatch.setenv("URL_LIST", str(tmp_path / "list.csv"))
+    got = url_filter_job(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "block", "allow"]

@@ -5,19 +5,19 @@ order. Spark counts the distinct words, the frequent ones are encoded once, and
 back to the texts by word position. It holds the words that make up at least one in two million of all
 occurrences, so it has at most two million rows whatever the corpus, and can go to every task. Each
 rarer word is encoded in the task that meets it: shuffling it to a table and back would cost more.
-Decoding joins each id to its piece.
+Decoding looks each id's piece up in an array of all pieces.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,33 +27,41 @@ from launchframe.session import materialize
 
 #: A word is in the shared table if it makes up at least one in so many occurrences.
 TABLE_SHARE = 2_000_000
-_LONGEST_SHARED = 64
-_KEPT_RARE_WORDS = 200_000
-_ENCODED_TOGETHER = 10_000
+_LONGEST_KEPT = 64
+_KEPT_WORDS = 1_000_000
 
 
-class WordIds(dict):
-    """Maps a word's UTF-8 bytes to its ids as 32-bit integers; encodes words it does not hold."""
+class WordCache(dict):
+    """Maps a word's UTF-8 bytes to its ids as 32-bit integers; encodes words it does not hold.
 
-    def __init__(self, tokenizer_path: str, shared: dict[bytes, bytes]):
-        super().__init__(shared)
-        # Spark already keeps every core busy with a task of its own.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._shared = shared
+    ``shared`` words stay; of the others a limited number is kept.
+    """
+
+    def __init__(self, tokenizer_path: str, shared: dict[bytes, bytes] | None = None):
+        super().__init__(shared or {})
+        self._shared = shared or {}
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Hold the ids of all ``words``; rare words of earlier calls may be forgotten."""
-        if len(self) > len(self._shared) + _KEPT_RARE_WORDS:
-            self.clear()
-            self.update(self._shared)
-        new = list(dict.fromkeys(word for word in words if word not in self))
-        for start in range(0, len(new), _ENCODED_TOGETHER):
-            some = new[start:start + _ENCODED_TOGETHER]
-            encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
-            self.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(some, encoded))
+    def __missing__(self, word: bytes) -> bytes:
+        ids = array("i", self._tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids).tobytes()
+        if len(word) <= _LONGEST_KEPT:
+            if len(self) >= len(self._shared) + _KEPT_WORDS:
+                self.clear()
+                self.update(self._shared)
+            self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text; the tokenizer must drop white space."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+@cache
+def word_cache(tokenizer_path: str) -> WordCache:
+    """One cache for all tasks that a worker process runs."""
+    return WordCache(tokenizer_path)
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -76,14 +84,13 @@ def frequent_word_ids(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
     """The ids of every word that makes up at least ``1 / TABLE_SHARE`` of all occurrences."""
     total = Observation()
     counts = word_counts(docs, text_col).observe(total, F.sum("n").alias("n"))
-    short = materialize(counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_SHARED)), "words")
+    short = materialize(counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_KEPT)), "words")
     frequent = short.where(F.col("n") >= (total.get["n"] or 0) / TABLE_SHARE).select("word")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordIds(tokenizer_path, {})
+        table = word_cache(tokenizer_path)
         for batch in batches:
             words = utf8(batch.column(0))
-            table.learn(words)
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([table[w] for w in words], pa.binary())],
                                              ["word", "ids"])
 
@@ -101,11 +108,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(frequent_word_ids(docs, tokenizer_path, text_col))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordIds(tokenizer_path, shared.value)
+        table = WordCache(tokenizer_path, shared.value)
         for batch in bounded(batches, 8 << 20):
-            texts = [text.split() for text in utf8(batch.column(1))]
-            table.learn(chain.from_iterable(texts))
-            ids = [b"".join(map(table.__getitem__, words)) for words in texts]
+            ids = [table.encode(text) for text in utf8(batch.column(1))]
             starts = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(starts), values)],
@@ -118,18 +123,12 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with ``decoded``: the ids' pieces, joined as the tokenizer does.
 
     For tokenizers without a decoder of their own, which put one space between pieces. Null ids give
-    an empty text.
+    an empty text. The pieces are one constant array, in which each id finds its own by position.
     """
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
-        for batch in bounded(batches):
-            ids = pc.fill_null(batch.column(1), [])
-            named = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces.take(ids.flatten()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pc.binary_join(named, " ")],
-                                             ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    names = "\n".join(tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size()))  # no piece has a line break
+    pieces, ids = F.split(F.lit(names), "\n"), F.coalesce("ids", F.array().cast("array<int>"))
+    return encoded.select("doc_id", ids.alias("ids"), F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), " ").alias("decoded"))
 
 
 def word_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:

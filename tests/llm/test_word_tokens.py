@@ -35,10 +35,9 @@ def test_empty_table(spark):
     assert decode_documents(encode_documents(docs, path), path).count() == 0
 
 
-def test_words_in_use_stay_known_when_others_are_forgotten(monkeypatch):
-    monkeypatch.setattr(word_tokens, "_KEPT_RARE_WORDS", 2)
-    table = word_tokens.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), {b"shared": b"1234"})
-    table.learn([b"one", b"two", b"three"])
-    table.learn([b"three", b"four", b"shared"])
-    assert set(table) == {b"shared", b"three", b"four"}
+def test_shared_words_stay_known_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(word_tokens, "_KEPT_WORDS", 2)
+    table = word_tokens.WordCache(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), {b"shared": b"1234"})
+    assert table.encode(b"one two  three " + b"x" * 100) == b"".join(table[w] for w in [b"one", b"two", b"three", b"x" * 100])
+    assert len(table) <= 3 and b"x" * 100 not in table
     assert table[b"shared"] == b"1234"

@@ -29,12 +29,14 @@ from launchframe.session import materialize
 TABLE_SHARE = 2_000_000
 _LONGEST_KEPT = 64
 _KEPT_WORDS = 1_000_000
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordCache(dict):
     """Maps a word's UTF-8 bytes to its ids as 32-bit integers; encodes words it does not hold.
 
-    ``shared`` words stay; of the others a limited number is kept.
+    ``shared`` words stay; of the others a limited number is kept. The tokenizer must drop white space, ignore
+    case and divide words between ASCII letters and the marks behind them, but not inside of either.
     """
 
     def __init__(self, tokenizer_path: str, shared: dict[bytes, bytes] | None = None):
@@ -43,9 +45,16 @@ class WordCache(dict):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = array("i", self._tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids).tobytes()
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            ids = array("i", self._tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids).tobytes()
+        elif letters == word:  # needs no normalising but lower case, which takes most of the time
+            ids = array("i", [piece.id for piece in self._model.tokenize(word.decode().lower())]).tobytes()
+        else:
+            ids = self[letters] + self[word[len(letters):]]
         if len(word) <= _LONGEST_KEPT:
             if len(self) >= len(self._shared) + _KEPT_WORDS:
                 self.clear()

@@ -92,17 +92,17 @@ class LevelPacker:
             self._close(window)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, special: dict[str, int], end_id: int = 1,
+def pack_documents(docs: DataFrame, ranks_path: str, special: dict[str, int], tokenizer_path: str, end_id: int = 1,
                    window: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of each document's ids, with its place in a sequence (``SCHEMA``).
 
-    ``ranks_path`` is a vocabulary of byte pieces and ranks that every worker can open. ``end_id``
-    follows each document. A null or empty text is the end id alone; a text of any length is cut at
+    ``ranks_path`` is a vocabulary of byte pieces and ranks and ``tokenizer_path`` the same one's full
+    description, both files that every worker can open. ``end_id`` follows each document. A null or empty text is the end id alone; a text of any length is cut at
     window borders; repeated rows are packed once for each row; an empty table gives no rows; other
     columns are ignored.
     """
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ByteEncoder(ranks_path, special), end_id.to_bytes(_ID_BYTES, "little")
+        encoder, end = ByteEncoder(ranks_path, special, tokenizer_path), end_id.to_bytes(_ID_BYTES, "little")
         packer = LevelPacker(window, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -124,5 +124,5 @@ def _rows(packer: LevelPacker) -> pa.RecordBatch:
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of 2048 ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
-                          special={"<|endoftext|>": 50256})
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(docs, f"{vocabulary}.tiktoken", {"<|endoftext|>": 50256}, f"{vocabulary}.json")

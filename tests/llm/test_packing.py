@@ -22,13 +22,14 @@ def _folder():
 
 
 def test_word_cache_gives_the_tokenizers_ids():
-    encoder = ByteEncoder(os.path.join(_folder(), "byte_bpe_50k.tiktoken"), SPECIAL)
+    encoder = ByteEncoder(os.path.join(_folder(), "byte_bpe_50k.tiktoken"), SPECIAL, os.path.join(_folder(), "byte_bpe_50k.json"))
     whole = Tokenizer.from_file(os.path.join(_folder(), "byte_bpe_50k.json"))
     rng = random.Random(3)
     made = ["".join(rng.choice("ab \n\t'sé1.") for _ in range(rng.randrange(40))) for _ in range(3000)]
+    made += [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]  # more white space than the fast encoder can take
     for text in [t for t in TEXTS if t is not None] + made:
         want = b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids)
-        assert encoder.encode(text) == want, repr(text)
+        assert encoder.encode(text) == want, repr(text[:99])
 
 
 @pytest.mark.parametrize("count", [0, 1, 7, 900])
@@ -56,8 +57,8 @@ def test_every_id_lies_in_one_piece(count):
 def test_odd_rows(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(0, "", "x"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string")
-    ranks = os.path.join(_folder(), "byte_bpe_50k.tiktoken")
-    got = pack_documents(docs, ranks, SPECIAL).collect()
+    ranks, whole = (os.path.join(_folder(), f"byte_bpe_50k.{kind}") for kind in ["tiktoken", "json"])
+    got = pack_documents(docs, ranks, SPECIAL, whole).collect()
     assert {r.doc_id for r in got} == {*range(len(TEXTS)), None}
     assert [r.doc_tokens for r in got if r.doc_id == 0] == [1, 1]
-    assert pack_documents(docs.limit(0), ranks, SPECIAL).count() == 0
+    assert pack_documents(docs.limit(0), ranks, SPECIAL, whole).count() == 0

@@ -33,8 +33,8 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all documents in sequences of 2048 token ids."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(docs, ranks, special={"<|endoftext|>": 50256})
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.pack_documents(docs, f"{vocabulary}.tiktoken", {"<|endoftext|>": 50256}, f"{vocabulary}.json")
 
 
 STAGES = [

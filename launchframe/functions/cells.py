@@ -7,6 +7,8 @@ column is one vectorised pass inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,13 @@ def _integer_part(cell: Column) -> Column:
     return F.regexp_extract(cell, r"^([+-]?\d+)", 1)
 
 
-def fits_type(cell: Column, data_type: Column) -> Column:
+def parse_time(cell: Column, formats: Sequence[str] = ()) -> Column:
+    """ISO-8601 text, or text in one of ``formats`` (Spark's datetime patterns), as ``timestamp_ntz``; else null."""
+    others = [F.try_to_timestamp(cell, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(parse_utc_instant(cell), *others)
+
+
+def fits_type(cell: Column, data_type: Column, time_formats: Sequence[str] = ()) -> Column:
     """True when the non-null text ``cell`` fits the catalogue type named by ``data_type``.
 
     ``data_type`` may vary per row (a column of the catalogue), so one expression checks every
@@ -35,7 +43,7 @@ def fits_type(cell: Column, data_type: Column) -> Column:
                   cell.rlike(INTEGER_TEXT) & _integer_part(cell).try_cast("bigint").isNotNull())
             .when(data_type == "double precision", cell.try_cast("double").isNotNull())
             .when(data_type == "boolean", F.lower(cell).isin("true", "false"))
-            .when(data_type.startswith("timestamp"), parse_utc_instant(cell).isNotNull())
+            .when(data_type.startswith("timestamp"), parse_time(cell, time_formats).isNotNull())
             .otherwise(F.lit(True)))
 
 
@@ -54,7 +62,7 @@ def spark_type(data_type: str) -> str:
     raise ValueError(f"unsupported catalogue type {data_type!r}")
 
 
-def typed_cell(cell: Column, data_type: str) -> Column:
+def typed_cell(cell: Column, data_type: str, time_formats: Sequence[str] = ()) -> Column:
     """A fitting text cell converted to its loaded type (null stays null)."""
     target = spark_type(data_type)
     if target == "bigint":
@@ -64,5 +72,5 @@ def typed_cell(cell: Column, data_type: str) -> Column:
     if target == "boolean":
         return F.lower(cell) == F.lit("true")
     if target == "timestamp_ntz":
-        return parse_utc_instant(cell)
+        return parse_time(cell, time_formats)
     return cell

@@ -7,6 +7,8 @@ warehouse tables. Objects bind to the catalogue by header name, never by positio
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def catalogue_columns(warehouse_columns: DataFrame, table: str) -> list[tuple[st
     return [(r.column_name, r.data_type) for r in rows]
 
 
-def cell_checks(staged_cells: DataFrame, cat: DataFrame) -> DataFrame:
+def cell_checks(staged_cells: DataFrame, cat: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """One row per non-header cell bound to a catalogue column, with ``fits``."""
     zipped = staged_cells.select(
         "object_key", "table_name", "run_date", "record_no",
@@ -51,7 +53,7 @@ def cell_checks(staged_cells: DataFrame, cat: DataFrame) -> DataFrame:
              .where(F.col("column_name").isNotNull())
              .join(broadcast_if_small(cat.select("table_name", "column_name", "data_type")),
                    ["table_name", "column_name"], "inner"))
-    return bound.select("*", (F.col("cell").isNull() | fits_type(F.col("cell"), F.col("data_type"))).alias("fits"))
+    return bound.select("*", (F.col("cell").isNull() | fits_type(F.col("cell"), F.col("data_type"), time_formats)).alias("fits"))
 
 
 def type_conformance(staged: DataFrame, warehouse_columns: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def type_conformance(staged: DataFrame, warehouse_columns: DataFrame) -> DataFra
 
 def object_status(staged: DataFrame, warehouse_columns: DataFrame,
                   staged_cells: DataFrame | None = None, records: DataFrame | None = None,
-                  width: int | None = None) -> DataFrame:
+                  width: int | None = None, time_formats: Sequence[str] = ()) -> DataFrame:
     """Per object: ``records`` (data records) and ``valid`` (header set matches, every cell fits).
 
     Pass ``staged_cells`` (from :func:`cells`) and ``records`` (from ``staged_records``) when the
@@ -83,7 +85,7 @@ def object_status(staged: DataFrame, warehouse_columns: DataFrame,
                                 F.lit(False)).alias("header_ok")))
     staged_cells = staged_cells if staged_cells is not None else cells(staged, width)
     counts = staged_cells.groupBy("object_key").agg(F.count(F.lit(1)).cast("bigint").alias("records"))
-    bad = (cell_checks(staged_cells, cat).groupBy("object_key")
+    bad = (cell_checks(staged_cells, cat, time_formats).groupBy("object_key")
            .agg(F.count_if(~F.col("fits")).cast("bigint").alias("bad_cells")))
     return (heads.join(counts, "object_key", "left").join(bad, "object_key", "left")
             .select("object_key", "table_name", "run_date",
@@ -91,26 +93,30 @@ def object_status(staged: DataFrame, warehouse_columns: DataFrame,
                     (F.col("header_ok") & (F.coalesce("bad_cells", F.lit(0)) == 0)).alias("valid")))
 
 
-def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]], time_formats: Sequence[str] = ()) -> DataFrame:
     """Cells bound by header name and converted to the loaded types, plus ``object_key``."""
     return staged_cells.select("object_key", "run_date", *[
-        typed_cell(_cell_named(name), dtype).cast(spark_type(dtype)).alias(name) for name, dtype in columns])
+        typed_cell(cell_named(name), dtype, time_formats).cast(spark_type(dtype)).alias(name) for name, dtype in columns])
 
 
-def _cell_named(name: str) -> Column:
+def cell_named(name: str) -> Column:
     """A record's cell under ``name`` in its own object's header; null if that header lacks it."""
     position = F.array_position(F.col("header"), F.lit(name)).cast("int")
     return F.when(position > 0, F.try_element_at(F.col("fields"), position))
 
 
-def scan_csv_typed(staged: DataFrame, warehouse_columns: DataFrame, table: str = "launches") -> DataFrame:
-    """Typed records of the table's staged objects that pass validation; others give no rows."""
+def scan_csv_typed(staged: DataFrame, warehouse_columns: DataFrame, table: str = "launches",
+                   time_formats: Sequence[str] = ()) -> DataFrame:
+    """Typed records of the table's staged objects that pass validation; others give no rows.
+
+    Times are ISO-8601 or in one of ``time_formats`` (Spark's datetime patterns).
+    """
     objects = staged.where(F.col("table_name") == table)
     records, parsed, width = _parsed_once(objects)
-    ok = object_status(objects, warehouse_columns, parsed, records, width).where("valid").select("object_key")
+    ok = object_status(objects, warehouse_columns, parsed, records, width, time_formats).where("valid").select("object_key")
     columns = catalogue_columns(warehouse_columns, table)
     good = parsed.join(ok, "object_key", "left_semi")
-    return typed_rows(good, columns).drop("run_date")
+    return typed_rows(good, columns, time_formats).drop("run_date")
 
 
 def _parsed_once(staged: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -186,7 +192,7 @@ def scan_csv_inferred(staged: DataFrame, work_dir: str, table: str = "launches")
     named = headers(objects, records, width).select(F.posexplode("header").alias("position", "name"))
     names = [r["name"] for r in named.where(F.col("name") != "").groupBy("name").agg(F.min("position").alias("position"))
              .orderBy("position", "name").collect()]          # column names: a few rows
-    write_csv(parsed.select(*[_cell_named(n).alias(n) for n in names], "object_key"), work_dir)
+    write_csv(parsed.select(*[cell_named(n).alias(n) for n in names], "object_key"), work_dir)
     return (spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True)
             .option("multiLine", True).csv(work_dir))
 

@@ -15,6 +15,9 @@ ISO_INSTANT_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\
                        r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z")
 
 
+MICROS_A_DAY = 86_400_000_000
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,7 +48,7 @@ def parse_utc_instant(text: str | Column) -> Column:
 
 def utc_day(ts: str | Column) -> Column:
     """UTC calendar date of a zoned ``timestamp`` whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_A_DAY)).cast("int"))
 
 
 def launch_year(ts: str | Column) -> Column:
@@ -75,6 +78,11 @@ def days_elapsed(earlier: str | Column, later: str | Column) -> Column:
     return F.timestamp_diff("DAY", _col(earlier), _col(later)).cast("bigint")
 
 
+def micros_between(earlier: str | Column, later: str | Column) -> Column:
+    """Microseconds from ``earlier`` to ``later``, negative when they are the other way round."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)).cast("bigint")
+
+
 def success_label(success: str | Column) -> Column:
     """'Success' when the flag is true; 'Failure' when it is false or null."""
     return F.when(_col(success), F.lit("Success")).otherwise(F.lit("Failure"))

@@ -73,3 +73,16 @@ def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry:
         *[F.when(keyed, F.when(F.col("_lpos") == 1, F.col(f"_carry_{c}"))
                  .otherwise(F.col(f"_lag_{c}"))).alias(prefix + c) for c in carry],
         *[F.when(keyed, F.col(f"_carried_{r}") + F.col(f"_run_{r}")).alias(f"{r}_running") for r in running])
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """``keys`` and the middle ``value`` of each group, or the mean of the two middle ones.
+
+    The values are numbered in order by :func:`sequence_within`, so no task holds all values of a group.
+    Null values are left out, and so are groups without any other; ``keys`` must not be null.
+    """
+    groups = df.where(F.col(value).isNotNull()).select(F.struct(*keys).alias("_group"), F.col(value).alias("_value"))
+    sizes = groups.groupBy(F.col("_group").alias("_of")).agg(F.count(F.lit(1)).alias("_size"))
+    ranked = sequence_within(groups, "_group", [F.col("_value").asc()], carry=[], position="_rank")
+    middle = ranked.join(sizes, F.col("_group") == F.col("_of")).where(F.abs(2 * F.col("_rank") - F.col("_size") - 1) <= 1)
+    return middle.groupBy("_group").agg(F.avg("_value").alias(name)).select("_group.*", name)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchframe.functions.columns import parse_utc_instant, utc_instant_sql
-from launchframe.operators.sequences import sequence_within
+from launchframe.functions.columns import MICROS_A_DAY, micros_between, parse_utc_instant, utc_instant_sql
+from launchframe.operators.sequences import exact_median, sequence_within
 from launchframe.schemas import LAUNCH_DOC_DDL
 from launchframe.session import new_work_dir
 from launchframe.sources.tables import read_table
@@ -111,6 +111,31 @@ def change_log(vers: DataFrame) -> DataFrame:
                     F.col("date_utc").alias("new_date_utc")))
 
 
+def schedule_slips(feed: DataFrame) -> DataFrame:
+    """Launches flown that were once announced: ``launch_id``, ``launchpad`` and ``slip`` in microseconds.
+
+    The slip runs from the date of the first version that was still upcoming to the last version's date.
+    Both come out of one partial aggregate over the deliveries; copies of a delivery change neither.
+    """
+    doc = F.from_json("body", "id string, upcoming boolean, date_utc string, launchpad string")
+    parsed = feed.where(is_json_object("body")).select(F.struct("fetched_at", "delivery_id").alias("at"), doc.alias("doc"))
+    last = F.max_by("doc", "at").alias("last")
+    announced = F.min_by("doc.date_utc", F.when(F.col("doc.upcoming"), F.col("at"))).alias("announced")
+    launches = parsed.where(F.col("doc.id").isNotNull()).groupBy(F.col("doc.id").alias("launch_id")).agg(last, announced)
+    slip = micros_between(parse_utc_instant("announced"), parse_utc_instant("last.date_utc"))
+    return launches.where(~F.col("last.upcoming")).select("launch_id", "last.launchpad", slip.alias("slip")).where(F.col("slip").isNotNull())
+
+
+def schedule_slip_by_site(feed: DataFrame, pads: DataFrame) -> DataFrame:
+    """Per launch site: launches with a slip, those flown later than announced, and the median slip in days."""
+    slips = schedule_slips(feed).where(F.col("launchpad").isNotNull())
+    counts = slips.groupBy("launchpad").agg(F.count(F.lit(1)).cast("bigint").alias("launches"),
+                                            F.count_if(F.col("slip") > 0).cast("bigint").alias("slipped"))
+    names = pads.select(F.col("pad_id").alias("launchpad"), F.col("name").alias("site_name"))
+    return counts.join(exact_median(slips, ["launchpad"], "slip", "median_slip"), "launchpad").join(names, "launchpad", "left").select(
+        "launchpad", "site_name", "launches", "slipped", (F.col("median_slip") / MICROS_A_DAY).alias("median_slip_days"))
+
+
 def revision_sessions(vers: DataFrame, gap_seconds: int = 7 * 86_400) -> DataFrame:
     """Sessions of a launch's versions split where more than ``gap_seconds`` pass without a fetch.
 
@@ -210,6 +235,10 @@ def feed_revision_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return revision_sessions(versions(_feed(spark, root)))
 
 
+def schedule_slip_by_site_job(spark: SparkSession, root: str) -> DataFrame:
+    return schedule_slip_by_site(_feed(spark, root), read_table(spark, root, "pads"))
+
+
 def launch_version_history_job(spark: SparkSession, root: str) -> DataFrame:
     return version_history(versions(_feed(spark, root)))
 
@@ -312,3 +341,19 @@ FROM ({LAUNCH_VERSION_HISTORY_SQL})
 WHERE valid_from <= TIMESTAMPTZ '2026-12-01 00:00:00+00'
   AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-12-01 00:00:00+00')
 """
+
+SCHEDULE_SLIP_BY_SITE_SQL = f"""
+WITH versions AS (SELECT launch_id, body->>'$.launchpad' AS launchpad, (body->>'$.upcoming')::BOOLEAN AS upcoming,
+                         epoch_us({utc_instant_sql("(body->>'$.date_utc')")}) AS t,
+                         row_number() OVER (PARTITION BY launch_id ORDER BY fetched_at DESC, delivery_id DESC) AS newest,
+                         row_number() OVER (PARTITION BY launch_id, (body->>'$.upcoming')::BOOLEAN
+                                            ORDER BY fetched_at, delivery_id) AS oldest
+                  FROM {_VERSIONS}),
+     slips AS (SELECT l.launchpad, (l.t - a.t)::DOUBLE AS slip
+               FROM versions l JOIN versions a ON l.launch_id = a.launch_id
+               WHERE l.newest = 1 AND l.upcoming = false AND a.upcoming = true AND a.oldest = 1
+                 AND l.t IS NOT NULL AND a.t IS NOT NULL AND l.launchpad IS NOT NULL)
+SELECT s.launchpad, p.name AS site_name, count(*)::BIGINT AS launches, count(*) FILTER (WHERE slip > 0)::BIGINT AS slipped,
+       median(slip) / 86400000000 AS median_slip_days
+FROM slips s LEFT JOIN pads p ON s.launchpad = p.pad_id GROUP BY s.launchpad, p.name
+"""

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchframe.functions.columns import days_elapsed, utc_instant_sql
+from launchframe.functions.columns import MICROS_A_DAY, days_elapsed, micros_between, utc_instant_sql
 from launchframe.operators.metrics import broadcast_if_small, percentage
-from launchframe.operators.sequences import sequence_within
+from launchframe.operators.sequences import exact_median, sequence_within
 from launchframe.plans.analysis import dated_launches, keyed_docs, launchpad_counts
 from launchframe.plans.tables import cores_table
 from launchframe.sources.tables import read_table
@@ -93,6 +93,36 @@ def pad_turnaround(docs: DataFrame) -> DataFrame:
                  F.max(gap).alias("max_gap_days")))
 
 
+def site_cadence_by_year(docs: DataFrame) -> DataFrame:
+    """Per launch site and UTC year: launches, and the median days since the site's launch before.
+
+    A gap belongs to the year of its later launch, and repeated documents are launches of their own. The
+    median is null where a year holds only the site's first launch.
+    """
+    dated = (dated_launches(docs).where(F.col("launchpad").isNotNull() & F.col("launch_time").isNotNull())
+             .select("launchpad", "launch_year", "launch_time"))
+    seq = (sequence_within(dated, "launchpad", [F.col("launch_time").asc()], carry=["launch_time"])
+           .select("launchpad", "launch_year", micros_between("previous_launch_time", "launch_time").alias("gap")))
+    counts = seq.groupBy("launchpad", "launch_year").agg(F.count(F.lit(1)).cast("bigint").alias("launches"))
+    medians = exact_median(seq, ["launchpad", "launch_year"], "gap", "median_gap")
+    return counts.join(medians, ["launchpad", "launch_year"], "left").select(
+        "launchpad", "launch_year", "launches", (F.col("median_gap") / MICROS_A_DAY).alias("median_days"))
+
+
+def failure_causes(docs: DataFrame, rockets: DataFrame) -> DataFrame:
+    """Per rocket and failure reason: launches that list it, and how many of them were lost.
+
+    Each launch is settled first, over all its documents, so repeated documents and repeated reasons change
+    nothing. A null rocket or reason is a value of its own; a launch counts under each of its reasons.
+    """
+    listed = keyed_docs(docs).select("rocket", "id", F.col("success"), F.explode("failures.reason").alias("reason"))
+    launches = listed.groupBy("rocket", "reason", "id").agg(F.bool_or(~F.col("success")).alias("lost"))
+    causes = launches.groupBy("rocket", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("launches"),
+                                                      F.count_if("lost").cast("bigint").alias("lost"))
+    names = rockets.select(F.col("rocket_id").alias("rocket"), F.col("name").alias("rocket_name"))
+    return causes.join(names, "rocket", "left").select("rocket", "reason", "rocket_name", "launches", "lost")
+
+
 # Jobs over a folder of tables --------------------------------------------------------------------
 
 def launch_year_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +145,14 @@ def pad_turnaround_job(spark: SparkSession, root: str) -> DataFrame:
     return pad_turnaround(read_table(spark, root, "launch_docs"))
 
 
+def site_cadence_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return site_cadence_by_year(read_table(spark, root, "launch_docs"))
+
+
+def failure_causes_job(spark: SparkSession, root: str) -> DataFrame:
+    return failure_causes(read_table(spark, root, "launch_docs"), read_table(spark, root, "rockets"))
+
+
 def ship_assignments_job(spark: SparkSession, root: str) -> DataFrame:
     return ship_assignments(read_table(spark, root, "launch_docs"), read_table(spark, root, "ships"))
 
@@ -180,3 +218,19 @@ FROM (SELECT launchpad,
       FROM {_DATED} WHERE launchpad IS NOT NULL)
 GROUP BY launchpad
 """
+
+SITE_CADENCE_BY_YEAR_SQL = f"""
+SELECT launchpad, year(t)::BIGINT AS launch_year, count(*)::BIGINT AS launches, median(gap) / 86400000000 AS median_days
+FROM (SELECT launchpad, t, (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY launchpad ORDER BY t)))::DOUBLE AS gap
+      FROM {_DATED} WHERE launchpad IS NOT NULL AND t IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+FAILURE_CAUSES_SQL = """
+SELECT f.rocket, f.reason, r.name AS rocket_name, count(DISTINCT f.id)::BIGINT AS launches,
+       count(DISTINCT CASE WHEN f.success = false THEN f.id END)::BIGINT AS lost
+FROM (SELECT rocket, id, success, f.reason AS reason
+      FROM (SELECT rocket, id, success, unnest(failures) AS f FROM launch_docs WHERE id IS NOT NULL)) f
+LEFT JOIN rockets r ON f.rocket = r.rocket_id
+GROUP BY f.rocket, f.reason, r.name
+"""

@@ -9,7 +9,7 @@ join of the relation with itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchframe.functions.columns import days_calendar, days_elapsed
@@ -146,6 +146,21 @@ def fleet_status(cores: DataFrame, launches: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_last.landing_success"), F.lit(False)).alias("in_service")))
 
 
+def core_cohort_activity(uses: DataFrame) -> DataFrame:
+    """Per year of first flight and later year: cores still flying, their uses, and their share of the cohort.
+
+    Uses without a date are left out. Each core is first reduced to one row a year, so a core with very many
+    uses is small before it is followed through the years.
+    """
+    yearly = (uses.where(F.col("date_utc").isNotNull()).groupBy("core", F.year("date_utc").cast("bigint").alias("launch_year"))
+              .agg(F.count(F.lit(1)).alias("uses")))
+    cohort = F.min("launch_year").over(Window.partitionBy("core")).alias("first_year")
+    active = yearly.select(cohort, "launch_year", "uses").groupBy("first_year", "launch_year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_cores"), F.sum("uses").cast("bigint").alias("uses"))
+    size = F.max(F.when(F.col("launch_year") == F.col("first_year"), F.col("active_cores"))).over(Window.partitionBy("first_year"))
+    return active.select("*", (F.col("active_cores") / size).alias("active_share"))
+
+
 # Jobs over a folder of tables --------------------------------------------------------------------
 
 def _uses(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +171,10 @@ def join_cores_launches_job(spark: SparkSession, root: str) -> DataFrame:
     return _uses(spark, root)
 
 
+def core_cohort_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return core_cohort_activity(_uses(spark, root))
+
+
 def core_launch_order_job(spark: SparkSession, root: str) -> DataFrame:
     return core_launch_order(_uses(spark, root))
 
@@ -247,6 +266,17 @@ SELECT core, launch_order::BIGINT AS launch_order,
 FROM {_PAIRS}
 """
 
+CORE_COHORT_ACTIVITY_SQL = """
+WITH uses AS (SELECT c.core, year(l.date_utc)::BIGINT AS y FROM loaded_cores c JOIN loaded_launches l USING (launch_id)
+              WHERE l.date_utc IS NOT NULL),
+     first_uses AS (SELECT core, min(y) AS first_year FROM uses GROUP BY core),
+     sizes AS (SELECT first_year, count(*) AS size FROM first_uses GROUP BY first_year)
+SELECT f.first_year, u.y AS launch_year, count(DISTINCT u.core)::BIGINT AS active_cores, count(*)::BIGINT AS uses,
+       count(DISTINCT u.core)::DOUBLE / s.size AS active_share
+FROM uses u JOIN first_uses f ON u.core = f.core JOIN sizes s ON f.first_year = s.first_year
+GROUP BY f.first_year, u.y, s.size
+"""
+
 QUICK_REUSE_SQL = f"""
 SELECT core, current_launch_date, previous_launch_date,
        date_diff('day', previous_launch_date::DATE, current_launch_date::DATE)::BIGINT AS days_between

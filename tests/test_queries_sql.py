@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from launchframe.plans import analysis, feed, load, reports, reuse, tables
+from launchframe.plans import analysis, facts, feed, load, reports, reuse, tables
 from launchframe.sources.tables import scan_table
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
@@ -49,6 +49,11 @@ CASES = {
     "core_history_report": (reuse.core_history_report_job, reuse.CORE_HISTORY_REPORT_SQL, False),
     "core_reuse_streaks": (reuse.core_reuse_streaks_job, reuse.CORE_REUSE_STREAKS_SQL, False),
     "core_fleet_status": (reuse.core_fleet_status_job, reuse.CORE_FLEET_STATUS_SQL, False),
+    "core_use_facts": (facts.core_use_facts_job, facts.CORE_USE_FACTS_SQL, False),
+    "core_cohort_activity": (reuse.core_cohort_activity_job, reuse.CORE_COHORT_ACTIVITY_SQL, False),
+    "site_cadence_by_year": (reports.site_cadence_by_year_job, reports.SITE_CADENCE_BY_YEAR_SQL, False),
+    "failure_causes": (reports.failure_causes_job, reports.FAILURE_CAUSES_SQL, False),
+    "schedule_slip_by_site": (feed.schedule_slip_by_site_job, feed.SCHEDULE_SLIP_BY_SITE_SQL, False),
     "count_rows": (reuse.count_rows_job, reuse.COUNT_ROWS_SQL, False),
     "scan_table": (scan_table, reuse.SCAN_TABLE_SQL, False),
     "launch_year_summary": (reports.launch_year_summary_job, reports.LAUNCH_YEAR_SUMMARY_SQL, False),

@@ -40,6 +40,29 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
+def struct_columns(value: Column, struct: T.StructType, text_arrays: bool = False, sep: str = ",") -> list[Column]:
+    """Each field of ``value`` as a column; with ``text_arrays`` arrays of strings become joined text."""
+    cols = []
+    for f in struct.fields:
+        c = value.getField(f.name)
+        if text_arrays and isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType):
+            c = F.array_join(c, sep)
+        cols.append(c.alias(f.name))
+    return cols
+
+
+def one_level_columns(value: Column, struct: T.StructType) -> list[Column]:
+    """The fields of ``value`` one level down as ``k_s`` columns; a field ``k`` that is no struct becomes ``k_k``."""
+    cols = []
+    for f in struct.fields:
+        c = value.getField(f.name)
+        if isinstance(f.dataType, T.StructType):
+            cols.extend(c.getField(s.name).alias(f"{f.name}_{s.name}") for s in f.dataType.fields)
+        else:
+            cols.append(c.alias(f"{f.name}_{f.name}"))
+    return cols
+
+
 def struct_to_child(df: DataFrame, struct_col: str, key_col: str, key_alias: str,
                     text_arrays: bool = False, sep: str = ",") -> DataFrame:
     """One child row per non-null ``struct_col``, its fields as columns, then the parent key.
@@ -49,12 +72,7 @@ def struct_to_child(df: DataFrame, struct_col: str, key_col: str, key_alias: str
     """
     st = _field(df, struct_col).dataType
     assert isinstance(st, T.StructType), f"{struct_col} is not a struct"
-    cols = []
-    for f in st.fields:
-        c = F.col(struct_col).getField(f.name)
-        if text_arrays and isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType):
-            c = F.array_join(c, sep)
-        cols.append(c.alias(f.name))
+    cols = struct_columns(F.col(struct_col), st, text_arrays, sep)
     return df.where(F.col(struct_col).isNotNull()).select(*cols, F.col(key_col).alias(key_alias))
 
 
@@ -66,13 +84,7 @@ def struct_one_level(df: DataFrame, struct_col: str, key_col: str, key_alias: st
     """
     st = _field(df, struct_col).dataType
     assert isinstance(st, T.StructType), f"{struct_col} is not a struct"
-    cols = []
-    for f in st.fields:
-        c = F.col(struct_col).getField(f.name)
-        if isinstance(f.dataType, T.StructType):
-            cols.extend(c.getField(s.name).alias(f"{f.name}_{s.name}") for s in f.dataType.fields)
-        else:
-            cols.append(c.alias(f"{f.name}_{f.name}"))
+    cols = one_level_columns(F.col(struct_col), st)
     return df.where(F.col(struct_col).isNotNull()).select(*cols, F.col(key_col).alias(key_alias))
 
 
@@ -102,7 +114,7 @@ def array_to_child(df: DataFrame, array_col: str, key_col: str, key_alias: str,
     exploded = df.select(F.col(key_col).alias(key_alias), gen)
     pos = [F.col(position)] if position else []
     if isinstance(at.elementType, T.StructType):
-        fields = [F.col("_elem").getField(f.name).alias(f.name) for f in at.elementType.fields]
+        fields = struct_columns(F.col("_elem"), at.elementType)
     else:
         fields = [F.col("_elem").alias(array_col)]
     return exploded.select(*pos, *fields, F.col(key_alias))

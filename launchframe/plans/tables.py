@@ -19,17 +19,23 @@ from launchframe.operators.nested import (
     array_to_child,
     drop_null_keys,
     flatten_structs,
+    one_level_columns,
+    struct_columns,
     struct_one_level,
     struct_to_child,
 )
 from launchframe.schemas import LAUNCH_COLUMNS, TABLE_NAMES
+from launchframe.session import new_work_dir
 from launchframe.sources.tables import read_table
 
 
 def launches_table(docs: DataFrame) -> DataFrame:
     """One row per document with an id: the 18 launch columns, ``id`` renamed ``launch_id``."""
-    return drop_null_keys(docs, "id").select(
-        F.col("id").alias("launch_id"), *[F.col(c) for c in LAUNCH_COLUMNS[1:]])
+    return drop_null_keys(docs, "id").select(*_launch_columns())
+
+
+def _launch_columns() -> list[Column]:
+    return [F.col("id").alias("launch_id"), *[F.col(c) for c in LAUNCH_COLUMNS[1:]]]
 
 
 def details_table(docs: DataFrame) -> DataFrame:
@@ -103,26 +109,53 @@ def row_count_manifest(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def table_counts(docs: DataFrame) -> DataFrame:
-    """``(table_name, row_count)`` of the seven tables, from one pass over the documents.
+def all_rows(docs: DataFrame) -> DataFrame:
+    """The rows of all seven tables from one read of the documents.
 
-    Sizes of the arrays stand for the rows they un-nest to, so no table is built for its count.
+    Each row has its ``table_name`` and one struct column per table, of which only its own is filled. The
+    columns come from the same functions as those of the single tables.
     """
-    def size(array: Column) -> Column:
-        return F.coalesce(F.array_size(array), F.lit(0))
+    keyed, key = F.col("id").isNotNull(), F.col("id").alias("launch_id")
+
+    def one(present: Column, *columns: Column) -> Column:
+        return F.when(present, F.array(F.struct(*columns)))
+
+    def elements(name: str, kept: Column) -> Column:
+        return F.transform(kept, lambda e: F.struct(*struct_columns(e, docs.schema[name].dataType.elementType), key))
 
-    keyed = F.col("id").isNotNull()
     rows = {
-        "launches": F.count_if(keyed),
-        "details": F.count_if(keyed),
-        "cores": F.sum(F.when(keyed, size(F.filter("cores", lambda c: c["core"].isNotNull())))),
-        "fairings": F.count_if(keyed & F.col("fairings").isNotNull()),
-        "links": F.count_if(keyed & F.col("links").isNotNull()),
-        "failures": F.sum(F.when(keyed, size(F.col("failures")))),
-        "payloads": F.sum(size(F.filter("payloads", lambda p: p.isNotNull()))),
+        "launches": one(keyed, *_launch_columns()),
+        "details": one(keyed, key, F.col("details")),
+        "cores": F.when(keyed, elements("cores", F.filter("cores", lambda c: c["core"].isNotNull()))),
+        "fairings": one(keyed & F.col("fairings").isNotNull(), *struct_columns(F.col("fairings"), docs.schema["fairings"].dataType, text_arrays=True), key),
+        "links": one(keyed & F.col("links").isNotNull(), *one_level_columns(F.col("links"), docs.schema["links"].dataType), key),
+        "failures": F.when(keyed, elements("failures", F.col("failures"))),
+        "payloads": F.transform(F.filter("payloads", lambda p: p.isNotNull()), lambda p: F.struct(key, p.alias("payload_id"))),
     }
-    counts = docs.agg(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(t) for t, n in rows.items()])
-    return counts.unpivot([], TABLE_NAMES, "table_name", "row_count")
+    types = docs.select(*(F.get(found, F.lit(0)).alias(t) for t, found in rows.items())).schema
+
+    def tagged(table: str, found: Column) -> Column:
+        row = lambda r: F.struct(F.lit(table).alias("table_name"), *((r if t == table else F.lit(None).cast(types[t].dataType)).alias(t) for t in rows))
+        return F.coalesce(F.transform(found, row), F.transform(F.slice(F.array(F.lit(None).cast(types[table].dataType)), 1, 0), row))
+
+    return docs.select(F.inline(F.concat(*(tagged(t, found) for t, found in rows.items()))))
+
+
+def normalize_all(docs: DataFrame, root: str) -> DataFrame:
+    """Write all seven tables under ``root`` in one pass and return ``(table_name, row_count)`` of what was written.
+
+    The documents are read once, however many tables they feed; :func:`read_normalized` reads a table.
+    """
+    all_rows(docs).write.mode("overwrite").partitionBy("table_name").parquet(root)
+    spark = docs.sparkSession
+    written = spark.read.schema("table_name string").parquet(root).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    names = spark.createDataFrame([(t,) for t in TABLE_NAMES], "table_name string")
+    return names.join(written, "table_name", "left").fillna(0)
+
+
+def read_normalized(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """One of the tables that :func:`normalize_all` wrote; only its own folder and columns are read."""
+    return spark.read.parquet(root).where(F.col("table_name") == table).select(f"{table}.*")
 
 
 # Jobs over a folder of tables --------------------------------------------------------------------
@@ -168,8 +201,8 @@ def drop_null_keys_job(spark: SparkSession, root: str, key: str = "id") -> DataF
 
 
 def normalize_all_job(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the seven tables that the documents normalise into, from one read of them."""
-    return table_counts(_docs(spark, root))
+    """All seven tables in a fresh folder under the shared root, and their row counts."""
+    return normalize_all(_docs(spark, root), new_work_dir(spark, "normalized"))
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) used to test the builders ------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from launchframe.operators.quality import QualityCheckFailed
 from launchframe.plans import pipeline
-from launchframe.plans.tables import normalize, row_count_manifest, table_counts
+from launchframe.plans.tables import all_rows, normalize, normalize_all, read_normalized, row_count_manifest
 from launchframe.sources.files import read_snapshot, write_csv
 from tests.compare import norm
 
@@ -125,9 +125,13 @@ def test_daily_load_retried_and_next_day(spark, data_dir):
     assert load(docs.withColumn("cores", F.when(F.lit(False), F.col("cores"))), 3) == 3 * once
 
 
-def test_counts_equal_those_of_the_built_tables(spark, data_dir):
+def test_one_pass_writes_the_same_rows_as_the_single_tables(spark, data_dir, tmp_path):
     docs = spark.read.parquet(f"{data_dir}/odd/launch_docs.parquet")
-    counts = table_counts(docs)
-    assert counts.collect() == row_count_manifest(normalize(docs)).collect()
-    assert {r.row_count for r in table_counts(docs.limit(0)).collect()} == {0}
-    assert table_counts(docs)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    counts = normalize_all(docs, f"{tmp_path}/a")
+    assert sorted(counts.collect()) == sorted(row_count_manifest(normalize(docs)).collect())
+    for table, built in normalize(docs).items():
+        written = read_normalized(spark, f"{tmp_path}/a", table)
+        assert written.columns == built.columns
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, built.collect())), table
+    assert {r.row_count for r in normalize_all(docs.limit(0), f"{tmp_path}/b").collect()} == {0}
+    assert all_rows(docs)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

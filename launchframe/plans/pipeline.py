@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from launchframe.functions.cells import fits_type, spark_type, typed_cell
 from launchframe.operators.quality import QualityCheckFailed
-from launchframe.plans.load import catalogue_columns, count_if_exists
+from launchframe.plans.load import catalogue_columns
 from launchframe.plans.tables import normalize
 from launchframe.schemas import LAUNCH_DOC_DDL, TABLE_NAMES
 from launchframe.session import new_work_dir
@@ -53,23 +53,14 @@ def sink_raw_json(docs: DataFrame, path: str) -> DataFrame:
 def sink_table_set(docs: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Publish the seven tables under ``root`` (one folder each, replaced) and read a manifest back.
 
-    The parsed documents are persisted for the seven writes and released afterwards.
+    Each table reads only its own columns of the documents, so together they read the documents once.
     """
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = write_table_set(normalize(docs), root, fmt)
-    finally:
-        docs.unpersist()
-    return read_manifest(docs.sparkSession, paths, fmt)
+    return read_manifest(docs.sparkSession, write_table_set(normalize(docs), root, fmt), fmt)
 
 
 def sink_daily_snapshot(docs: DataFrame, root: str, run_date: dt.date) -> None:
-    """Write the seven tables under ``run_date``, replacing that date only."""
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_snapshot(normalize(docs), root, run_date)
-    finally:
-        docs.unpersist()
+    """Write the seven tables under ``run_date``, replacing that date only; each reads its own columns."""
+    write_snapshot(normalize(docs), root, run_date)
 
 
 def snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -114,10 +105,10 @@ def daily_launch_load(docs: DataFrame, warehouse_columns: DataFrame, raw_path: s
       2. parse the archive once under the declared schema and build the seven tables;
       3. stage each table as headed CSV under ``processed/run_date=D/<table>_data``;
       4. check launches and cores: column names against the catalogue, every value against its type;
-      5. append both to the warehouse, under ``run_date``, only after both passed;
+      5. add both to the warehouse, under ``run_date``, only after both passed;
       6. check staged against loaded row counts.
 
-    A table that already holds this day's rows gains nothing, so a failed or repeated run can be retried.
+    A day that is run again replaces its own rows, so a failed run can be retried and corrected rows arrive.
     """
     spark = docs.sparkSession
     write_json_archive(docs, raw_path)
@@ -142,8 +133,7 @@ def daily_launch_load(docs: DataFrame, warehouse_columns: DataFrame, raw_path: s
         typed[t] = staged.select(*[typed_cell(F.col(c), d).cast(spark_type(d)).alias(c) for c, d in columns])
     days = {t: snapshot_folder(warehouse_root, t, run_date) for t in LOADED_TABLES}
     for t in LOADED_TABLES:
-        if not count_if_exists(spark, days[t]):
-            typed[t].write.mode("append").parquet(days[t])
+        typed[t].write.mode("overwrite").parquet(days[t])
 
     loaded = {t: spark.read.parquet(days[t]).count() for t in LOADED_TABLES}
     for t in LOADED_TABLES:

@@ -8,20 +8,15 @@ earlier one, even when the new batch is empty.
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchframe.sources.staged import CSV_OPTIONS
 
-# Functions here run inside Python workers; ship them with the job so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
+_ROW_IN_PARTITION = (1 << 33) - 1
 
 # Characters that force a CSV field into quotes: the separator, the quote and line breaks, plus
 # leading or trailing white space so readers that trim cannot change the value.
@@ -37,32 +32,23 @@ def csv_field(c: Column) -> Column:
             .otherwise(text))
 
 
-def _prepend_header(header: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
-        for batch in batches:
-            if first:
-                batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
-                first = False
-            yield batch
-        if first:
-            yield pd.DataFrame({"value": [header]})
-    return run
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as headed CSV files in the processed-zone dialect, one file per partition.
 
-    Lines are rendered by native expressions; a thin Arrow pass only puts the header line first in
-    every partition's file. Values are never trimmed; arrays are not allowed (flatten first).
+    The first row of every partition carries the header line in front of its own, and a table without
+    rows is the header alone. Values are never trimmed; arrays are not allowed (flatten first).
     """
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             raise TypeError(f"column {f.name} is {f.dataType.simpleString()}; CSV holds scalars only")
     header = ",".join(_header_name(c) for c in df.columns)
-    lines = df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
-    (lines.mapInPandas(_prepend_header(header), "value string")
-     .write.mode(mode).text(path))
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION)) == 0
+    lead = F.when(first, F.lit(header + "\n")).otherwise(F.lit(""))
+    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns])
+    rows = Observation()
+    df.select(F.concat(lead, line).alias("value")).observe(rows, F.count(F.lit(1)).alias("n")).write.mode(mode).text(path)
+    if not rows.get["n"]:
+        df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode(mode).text(path)
 
 
 def _header_name(name: str) -> str:
@@ -161,12 +147,11 @@ def snapshot_dates(spark: SparkSession, root: str, tables: list[str]) -> list[dt
 def read_snapshot(spark: SparkSession, root: str, table: str, run_date: dt.date | None = None) -> DataFrame:
     """A table's snapshots with ``run_date`` as a column; with ``run_date`` only that folder is read.
 
-    The date filter is a partition filter, so the other dates' files are never listed or opened.
+    With a date, the other dates' folders are neither listed nor opened, and the columns are those stored
+    under that date.
     """
     base = f"{root.rstrip('/')}/{table}"
-    df = spark.read.option("basePath", base).parquet(base)
-    if run_date is not None:
-        df = df.where(F.col("run_date") == F.lit(run_date))
+    df = spark.read.option("basePath", base).parquet(base if run_date is None else snapshot_folder(root, table, run_date))
     return df.select("run_date", *[c for c in df.columns if c != "run_date"])
 
 

@@ -59,9 +59,8 @@ def new_deliveries(batch: DataFrame, out_root: str, batch_id: int) -> DataFrame:
     return batch
 
 
-def normalized_rows(batch: DataFrame) -> dict[str, DataFrame]:
-    """Launch rows, core rows and quarantined deliveries of one micro-batch of deliveries."""
-    parsed = parse_bodies(batch)
+def normalized_rows(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Launch rows, core rows and quarantined deliveries of one micro-batch of parsed deliveries."""
     good = parsed.where(F.col("is_object") & F.col("doc.id").isNotNull())
     launches = good.select(
         "delivery_id", "fetched_at", F.col("doc.id").alias("launch_id"), F.col("doc.name").alias("name"),
@@ -83,10 +82,17 @@ def normalized_rows(batch: DataFrame) -> dict[str, DataFrame]:
 
 
 def stream_normalize(stream: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Land launches, their cores and the quarantined deliveries, one folder set per micro-batch."""
+    """Land launches, their cores and the quarantined deliveries, one folder set per micro-batch.
+
+    A micro-batch is kept while its three outputs are written, so it is deduplicated and parsed once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in normalized_rows(new_deliveries(batch, out_root, batch_id)).items():
-            df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
+        parsed = parse_bodies(new_deliveries(batch, out_root, batch_id)).persist()
+        try:
+            for name, df in normalized_rows(parsed).items():
+                df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
+        finally:
+            parsed.unpersist()
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 

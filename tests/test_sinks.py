@@ -84,9 +84,11 @@ def test_partitioned_read_prunes_other_dates(spark, data_dir):
     d1, d2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
     pipeline.sink_daily_snapshot(docs, root, d1)
     pipeline.sink_daily_snapshot(docs.where("id is not null").limit(3), root, d2)
+    for file in os.listdir(f"{root}/launches/run_date=2026-12-01"):
+        with open(f"{root}/launches/run_date=2026-12-01/{file}", "w") as broken:
+            broken.write("made up, so that opening any file of this date fails")
     df = read_snapshot(spark, root, "launches", d2)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(run_date" in plan
+    assert all("/run_date=2026-12-02/" in f for f in df.inputFiles())
     assert df.count() == 3
     assert {r.run_date for r in df.select("run_date").distinct().collect()} == {d2}
 
@@ -121,6 +123,8 @@ def test_daily_load_retried_and_next_day(spark, data_dir):
 
     once = load(docs, 1)
     assert once > 0 and load(docs, 1) == once
+    assert load(docs.withColumn("name", F.lit("corrected")), 1) == once
+    assert {r.name for r in spark.read.parquet(f"{work}/wh/launches").select("name").distinct().collect()} == {"corrected"}
     assert load(docs, 2) == 2 * once
     assert load(docs.withColumn("cores", F.when(F.lit(False), F.col("cores"))), 3) == 3 * once
 

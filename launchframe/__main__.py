@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from launchframe.plans import analysis, facts, feed, load, open_fields, pipeline, reports, reuse, runs, tables
+from launchframe.plans import analysis, facts, feed, load, open_fields, pipeline, repair, reports, reuse, runs, star, tables
 from launchframe.session import build_session
 
-MODULES = [tables, open_fields, analysis, reuse, reports, facts, feed, load, runs, pipeline]
+MODULES = [tables, open_fields, analysis, reuse, reports, facts, star, feed, load, runs, repair, pipeline]
 
 
 def jobs() -> dict:

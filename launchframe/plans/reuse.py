@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchframe.functions.columns import days_calendar, days_elapsed
-from launchframe.operators.metrics import count_by, top_k
+from launchframe.operators.metrics import count_by, percentage, top_k
 from launchframe.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from launchframe.operators.sequences import sequence_within
 from launchframe.sources.tables import read_table
@@ -161,6 +161,47 @@ def core_cohort_activity(uses: DataFrame) -> DataFrame:
     return active.select("*", (F.col("active_cores") / size).alias("active_share"))
 
 
+def flown_launches(launches: DataFrame) -> DataFrame:
+    """``launch_id``, ``date_utc`` and ``success`` of flown, dated launches that have one row; equal rows count once."""
+    row = F.first(F.struct("upcoming", "date_utc", "success")).alias("l")
+    single = launches.distinct().groupBy("launch_id").agg(F.count(F.lit(1)).alias("rows"), row).where("rows = 1")
+    return single.select("launch_id", "l.*").where(~F.col("upcoming") & F.col("date_utc").isNotNull()).drop("upcoming")
+
+
+def reuse_reliability(cores: DataFrame, launches: DataFrame, quick_days: int = 50) -> DataFrame:
+    """Launch and landing success of cores on their 'first' use, after a 'quick' turnaround and after a 'slow' one.
+
+    A use is a different pair of core and launch, so loading a run twice changes nothing. Rates are percentages;
+    a landing rate without attempts is null.
+    """
+    tried = F.coalesce(F.bool_or("landing_attempt"), F.lit(False)).alias("attempted")
+    landed = F.coalesce(F.bool_or("landing_success"), F.lit(False)).alias("landed")
+    uses = cores.groupBy("core", "launch_id").agg(tried, landed).join(flown_launches(launches), "launch_id")
+    seq = sequence_within(uses, "core", use_order(), carry=["date_utc"])
+    reuse = (F.when(F.col("position") == 1, "first")
+             .when(days_calendar("date_utc", "previous_date_utc") < quick_days, "quick").otherwise("slow"))
+    return seq.groupBy(reuse.alias("reuse")).agg(
+        F.count(F.lit(1)).alias("uses"), F.count_if("success").alias("successes"), F.count_if("attempted").alias("attempts"),
+        F.count_if("landed").alias("landings")).select("reuse", "uses", "successes", percentage("successes", "uses").alias("success_rate"),
+                                                       "attempts", "landings", percentage("landings", "attempts").alias("landing_rate"))
+
+
+def core_survival(cores: DataFrame, launches: DataFrame) -> DataFrame:
+    """Per number of flights: cores at risk, lost and still in service, and the share expected to survive so many.
+
+    A core that landed on its latest date is in service; it counts as at risk up to its flights and is then left
+    out, not lost (the product-limit estimate). The result has a row for each number of flights that occurs.
+    """
+    dates = launches.where(~F.col("upcoming") & F.col("date_utc").isNotNull()).groupBy("launch_id").agg(F.min("date_utc").alias("date_utc"))
+    uses = cores.groupBy("core", "launch_id").agg(F.coalesce(F.bool_or("landing_success"), F.lit(False)).alias("landed"))
+    latest = F.max(F.struct("date_utc", "landed")).alias("latest")
+    life = uses.join(dates, "launch_id").groupBy("core").agg(F.count(F.lit(1)).alias("flights"), latest)
+    ends = life.groupBy("flights").agg(F.count_if(~F.col("latest.landed")).alias("lost"), F.count_if("latest.landed").alias("in_service"))
+    at_risk = F.sum(F.col("lost") + F.col("in_service")).over(Window.orderBy(F.desc("flights"))).alias("at_risk")
+    survival = F.product(1 - F.col("lost") / F.col("at_risk")).over(Window.orderBy("flights").rowsBetween(Window.unboundedPreceding, 0))
+    return ends.select("flights", at_risk, "lost", "in_service").withColumn("survival", survival)
+
+
 # Jobs over a folder of tables --------------------------------------------------------------------
 
 def _uses(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +212,14 @@ def join_cores_launches_job(spark: SparkSession, root: str) -> DataFrame:
     return _uses(spark, root)
 
 
+def reuse_reliability_job(spark: SparkSession, root: str) -> DataFrame:
+    return reuse_reliability(read_table(spark, root, "loaded_cores"), read_table(spark, root, "loaded_launches"))
+
+
+def core_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    return core_survival(read_table(spark, root, "loaded_cores"), read_table(spark, root, "loaded_launches"))
+
+
 def core_cohort_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return core_cohort_activity(_uses(spark, root))
 
@@ -266,6 +315,21 @@ SELECT core, launch_order::BIGINT AS launch_order,
 FROM {_PAIRS}
 """
 
+REUSE_RELIABILITY_SQL = """
+WITH launches AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY launch_id) AS n FROM (SELECT DISTINCT * FROM loaded_launches))
+                  WHERE n = 1 AND upcoming = false AND date_utc IS NOT NULL),
+     uses AS (SELECT c.core, l.launch_id, l.date_utc, l.success, coalesce(bool_or(landing_attempt), false) AS attempted,
+                     coalesce(bool_or(landing_success), false) AS landed
+              FROM loaded_cores c JOIN launches l ON c.launch_id = l.launch_id GROUP BY ALL),
+     gaps AS (SELECT *, date_diff('day', lag(date_utc) OVER (PARTITION BY core ORDER BY date_utc, launch_id), date_utc) AS gap FROM uses)
+SELECT CASE WHEN gap IS NULL THEN 'first' WHEN gap < 50 THEN 'quick' ELSE 'slow' END AS reuse, count(*)::BIGINT AS uses,
+       count(*) FILTER (WHERE success)::BIGINT AS successes, count(*) FILTER (WHERE success) * 100.0::DOUBLE / count(*) AS success_rate,
+       count(*) FILTER (WHERE attempted)::BIGINT AS attempts, count(*) FILTER (WHERE landed)::BIGINT AS landings,
+       CASE WHEN count(*) FILTER (WHERE attempted) > 0
+            THEN count(*) FILTER (WHERE landed) * 100.0::DOUBLE / count(*) FILTER (WHERE attempted) END AS landing_rate
+FROM gaps GROUP BY 1
+"""
+
 CORE_COHORT_ACTIVITY_SQL = """
 WITH uses AS (SELECT c.core, year(l.date_utc)::BIGINT AS y FROM loaded_cores c JOIN loaded_launches l USING (launch_id)
               WHERE l.date_utc IS NOT NULL),

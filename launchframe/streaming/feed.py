@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from launchframe.functions.columns import parse_utc_instant, utc_day
 from launchframe.plans.feed import change_log, distinct_deliveries, latest_versions, parse_bodies, revision_sessions
+from launchframe.plans.tables import cores_table
 
 FEED_DDL = "delivery_id bigint, fetched_at timestamp, received_at timestamp, source string, body string"
 _SEEN_DDL = "delivery_id bigint, fetched_at timestamp, batch_id bigint"
@@ -199,6 +200,17 @@ def read_latest_launches(spark: SparkSession, out_root: str) -> DataFrame:
     return latest_versions(_current_versions(spark, out_root))
 
 
+def read_core_uses(spark: SparkSession, out_root: str, cores: DataFrame) -> DataFrame:
+    """The warehouse's ``cores`` with those of every landed launch replaced by its newest version's.
+
+    Follows :func:`stream_latest_launches`. A launch's core uses change together: a version without cores leaves it
+    without rows. Launches that the feed never had keep their rows, repeats included.
+    """
+    newest = _current_versions(spark, out_root).select("doc.*")
+    kept = cores.join(newest.select(F.col("id").alias("launch_id")), "launch_id", "left_anti")
+    return kept.unionByName(cores_table(newest)).select(*cores.columns)
+
+
 def read_revision_sessions(spark: SparkSession, out_root: str, gap_seconds: int = 7 * 86_400) -> DataFrame:
     """Sessions of each launch's landed versions, split by more than ``gap_seconds`` without a fetch."""
     return revision_sessions(read_landed(spark, out_root, "versions"), gap_seconds)

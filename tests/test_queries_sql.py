@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from launchframe.plans import analysis, facts, feed, load, reports, reuse, tables
+from launchframe.plans import analysis, facts, feed, load, reports, reuse, star, tables
 from launchframe.sources.tables import scan_table
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
@@ -49,6 +49,8 @@ CASES = {
     "core_history_report": (reuse.core_history_report_job, reuse.CORE_HISTORY_REPORT_SQL, False),
     "core_reuse_streaks": (reuse.core_reuse_streaks_job, reuse.CORE_REUSE_STREAKS_SQL, False),
     "core_fleet_status": (reuse.core_fleet_status_job, reuse.CORE_FLEET_STATUS_SQL, False),
+    "reuse_reliability": (reuse.reuse_reliability_job, reuse.REUSE_RELIABILITY_SQL, False),
+    "launch_star_schema": (star.launch_star_schema_job, star.LAUNCH_STAR_SCHEMA_SQL, False),
     "core_use_facts": (facts.core_use_facts_job, facts.CORE_USE_FACTS_SQL, False),
     "core_cohort_activity": (reuse.core_cohort_activity_job, reuse.CORE_COHORT_ACTIVITY_SQL, False),
     "site_cadence_by_year": (reports.site_cadence_by_year_job, reports.SITE_CADENCE_BY_YEAR_SQL, False),

@@ -9,6 +9,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from launchframe.streaming import feed as stream
 
@@ -120,3 +121,14 @@ def test_dedup_lands_each_delivery_once(spark, landed):
     stream.stream_dedup(stream.feed_stream(spark, landing, 2), f"{folder}/out", f"{folder}/ck")
     got = sorted(r.delivery_id for r in stream.read_landed(spark, f"{folder}/out", "deliveries").collect())
     assert got == [1, 2, 3, 4, 5, 6, 9]
+
+
+def test_core_uses_are_replaced_launch_by_launch(spark, landed):
+    folder, landing = landed
+    # Made-up warehouse rows: L is in the feed, X is not and stands there twice.
+    own = spark.createDataFrame([("old", 1, "L"), ("C2", 5, "X"), ("C2", 5, "X")], "core string, flight long, launch_id string")
+    missing = [F.lit(None).cast(kind).alias(name) for name, kind in [("gridfins", "boolean"), ("legs", "boolean"), ("reused", "boolean"), ("landing_attempt", "boolean"),
+                                                                     ("landing_success", "boolean"), ("landing_type", "string"), ("landpad", "string")]]
+    stream.stream_latest_launches(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck", compact_every=2)
+    found = stream.read_core_uses(spark, f"{folder}/out", own.select("*", *missing)).collect()
+    assert sorted((r.core, r.flight, r.launch_id) for r in found) == [("C1", 1, "L"), ("C1", 1, "M"), ("C2", 5, "X"), ("C2", 5, "X")]

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchframe.operators.sequences import sequence_within
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 #: Turns of one conversation that are arranged together; longer conversations are split here.
 BLOCK_TURNS = 1000
@@ -86,31 +88,26 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     null ``conv_id`` is a conversation of its own. A turn larger than the budget is a window by itself
     and is never cut. An empty table gives no rows; other columns are ignored.
 
-    Each block also gets the turns shortly before it as history. Where turn numbers have gaps, these are
-    the turns of the last ``BLOCK_TURNS / 2`` numbers, or more with a large ``history``.
+    Turns are numbered by their order, so gaps between turn numbers do not matter. Each block also gets the turns
+    before it that can still be history.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    block_of = lambda turn: F.greatest(F.floor(turn / BLOCK_TURNS), F.lit(0))
-    reach = max(history // _LEAST_TOKENS, BLOCK_TURNS // 2)
-    dealt = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), F.posexplode(
-        F.sequence(block_of(F.col("turn")), block_of(F.col("turn") + reach))).alias("ahead", "block"))
-    escaped = dealt.select("conv_id", "block", "turn", "role", "text", (F.col("ahead") > 0).alias("carried"),
+    rows = turns.select("conv_id", F.struct("conv_id").alias("conversation"), "turn", role.alias("role"), text.alias("text"))
+    numbered = sequence_within(rows, "conversation", [F.col("turn").asc_nulls_first(), F.col("role").asc(), F.col("text").asc()], carry=[])
+    block_of = lambda position: F.floor((position - 1) / BLOCK_TURNS)
+    dealt = numbered.select("conv_id", "position", "role", "text", F.posexplode(F.sequence(
+        block_of(F.col("position")), block_of(F.col("position") + history // _LEAST_TOKENS))).alias("ahead", "block"))
+    escaped = dealt.select("conv_id", "block", "position", "role", "text", (F.col("ahead") > 0).alias("carried"),
                            escape(F.col("role")).alias("role_out"), escape(F.col("text")).alias("text_out"))
-    row = F.struct("turn", "role", "text", F.concat(F.lit(START), "role_out", F.lit(SEPARATOR), "text_out", F.lit(END)).alias("formatted"),
+    leads = (F.col("position") == 1) & (F.col("role") == "system")  # the system turn that opens the conversation
+    row = F.struct("position", F.concat(F.lit(START), "role_out", F.lit(SEPARATOR), "text_out", F.lit(END)).alias("formatted"),
                    F.length("text_out").alias("text_chars"), estimated_tokens(F.col("text_out")).alias("tokens"),
-                   (F.col("role") == "assistant").alias("target"), "carried")
+                   (F.col("role") == "assistant").alias("target"), "carried", leads.alias("leads"))
     blocks = escaped.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(row)).alias("turns"), F.every("carried").alias("ended"))
-
-    def leading(found: Column) -> Column:  # the system turn that opens the conversation
-        return F.filter(F.slice(found, 1, 1), lambda t: t.role == "system")
-
-    opening = blocks.where("block = 0").select("conv_id", "block", "turns", leading(F.col("turns")).alias("lead"))
-    leads = opening.select(F.col("conv_id").alias("led"), "lead")
-    later = blocks.where("block > 0 and not ended").join(leads, F.col("conv_id").eqNullSafe(F.col("led")), "left").select(
-        "conv_id", "block", "turns", F.coalesce("lead", F.slice("turns", 1, 0)).alias("lead"))
-    first = F.get("lead", F.lit(0))
-    known = opening.unionByName(later).withColumn("turns", F.transform("turns", lambda t, i: t.withField("leads", F.coalesce(
-        (i == 0) & (t.role == "system") & ((F.col("block") == 0) | t.carried & (t.turn == first.turn) & (t.text == first.text)), F.lit(False)))))
+    opening = blocks.where("block = 0").select("conv_id", "block", "turns", F.filter(F.slice("turns", 1, 1), lambda t: t.leads).alias("lead"))
+    lead = opening.select(F.col("conv_id").alias("led"), "lead")
+    later = blocks.where("block > 0 and not ended").join(lead, F.col("conv_id").eqNullSafe(F.col("led"))).select("conv_id", "block", "turns", "lead")
+    known = opening.unionByName(later)
     windows = known.select("conv_id", "block", F.inline(_windows(F.col("turns"), F.col("lead"), budget, history)))
     return windows.select("conv_id", "block", "part", F.concat("context", _joined(F.col("fresh"))).alias("formatted"),
                           F.length("context").alias("fresh_start"), _loss_spans(F.col("context"), F.col("fresh")).alias("loss_spans"))

@@ -66,3 +66,11 @@ def test_history_goes_on_in_conversations_of_any_length(spark, begin):
         assert context == ("" if at == 0 else marked[0] + "".join(marked[max(1, at - 8):at]))  # seven tokens each
         at += fresh.count(chat.START)
     assert at == len(marked)
+
+
+def test_only_the_order_of_turn_numbers_matters(spark):
+    # Made-up turns, once numbered from 0 and once by time stamps.
+    rows = [(c, t, "system" if t == 0 else "user" if t % 2 else "assistant", f"turn {t}") for c, n in [(1, 1300), (2, 5)] for t in range(n)]
+    stamped = [(c, 1_700_000_000 + 1_700_000 * t, role, text) for c, t, role, text in rows]
+    windows = [sorted(map(tuple, chat.format_conversations(spark.createDataFrame(r, "conv_id long, turn long, role string, text string"), 200, 60).collect())) for r in (rows, stamped)]
+    assert windows[0] == windows[1] and len({w[1] for w in windows[0]}) == 2

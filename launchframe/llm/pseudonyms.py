@@ -1,8 +1,8 @@
 """Replace personal numbers, dates and addresses by pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses and dates are validated and then permuted by a keyed Feistel
-network within their own format: a card number becomes another card number with a right check digit, a
-date another date. The same value always becomes the same pseudonym, so documents stay linked, and
+Card numbers, account numbers (IBAN), phone numbers, IP addresses and dates are validated and then permuted
+by a keyed Feistel network within their own format: a card number becomes another card number with a right
+check digit, a date another date. The same value always becomes the same pseudonym, so documents stay linked, and
 different values stay different. The local part of an e-mail address is replaced letter by letter and
 digit by digit from a keyed digest. Everything is built from column expressions.
 """
@@ -45,13 +45,17 @@ PATTERNS = {
     "date": _DATE,
     "ip": _IP,
     "card": _CARDS,
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
 }
 _CARD_DIGITS = (13, 19)
 #: Country codes of one and two digits; all others have three.
 _COUNTRY = r"^(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 _ROUNDS = 8
-_DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
+_DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+#: Dates with slashes are read month first unless the first number is too large for a month.
+_DAY_FIRST = r"^(?:1[3-9]|[23]\d)/"
+_TRIES = 50
 _FIRST_DAY, _DAYS = "1900-01-01", 73_049  # up to the end of 2099
 _DAY_SIDES = (271, 270)  # their product is just above the number of days
 
@@ -61,10 +65,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> Column:
+def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: Column) -> Column:
     """A keyed permutation of the pairs ``(left, right)`` below the two sizes, as a struct."""
     def mixed(part: Column, round_: Column) -> Column:
-        digest = F.sha2(F.concat_ws(":", F.lit(key), round_.cast("string"), part.cast("string")), 256)
+        digest = F.sha2(F.concat_ws(":", key, round_.cast("string"), part.cast("string")), 256)
         return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
     def step(state: Column, k: Column) -> Column:
@@ -80,7 +84,7 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
-def _permuted(digits: Column, key: str) -> Column:
+def _permuted(digits: Column, key: Column) -> Column:
     """Another string of as many digits (at least 2, at most 36)."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
@@ -103,7 +107,7 @@ def _check_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     """The card number ``value`` renamed, or null if it is none."""
     def renamed(digits: Column) -> Column:
         body = F.substring(digits, F.lit(1), F.length(digits) - 1)
@@ -114,7 +118,7 @@ def _card(value: Column, key: str) -> Column:
     return _let(_digits(value), renamed)
 
 
-def _cards(value: Column, key: str) -> Column:
+def _cards(value: Column, key: Column) -> Column:
     """``value`` with the card numbers among its groups of digits renamed, and how many there are.
 
     From each group on, the longest run of whole groups with a right check digit is taken.
@@ -135,7 +139,7 @@ def _cards(value: Column, key: str) -> Column:
     return _let(F.split(value, "(?<=[ -])"), within)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """The country code stays, or the zero before an area code."""
     def renamed(digits: Column) -> Column:
         code = F.length(_digits(F.regexp_extract(value, _COUNTRY, 0)))
@@ -145,7 +149,7 @@ def _phone(value: Column, key: str) -> Column:
     return _let(_let(_digits(value), renamed), lambda d: _filled(value, d))
 
 
-def _ip(value: Column, key: str) -> Column:
+def _ip(value: Column, key: Column) -> Column:
     def renamed(octets: Column) -> Column:
         pair = lambda k: octets[k] * 256 + octets[k + 1]
         other = _feistel(pair(0), pair(2), F.lit(65_536), F.lit(65_536), key)
@@ -155,27 +159,46 @@ def _ip(value: Column, key: str) -> Column:
     return _let(F.split(value, r"\.").cast("array<int>"), renamed)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     high, low = map(F.lit, _DAY_SIDES)
     first = F.lit(_FIRST_DAY).cast("date")
 
     def moved(day: Column) -> Column:
         return _let(_feistel(F.floor(day / low), day % low, high, low, key), lambda p: (p.left * low + p.right))
 
-    def renamed(day: Column) -> Column:
-        # The permutation covers a few numbers more than there are days; from those it goes on.
-        other = F.aggregate(F.array(*map(F.lit, range(_ROUNDS))), moved(day), lambda d, _: F.when(d < _DAYS, d).otherwise(moved(d)))
-        return F.when((day >= 0) & (day < _DAYS), other)
+    def in_format(pattern: str, fits: Callable[[Column], Column] = lambda day: F.lit(True)) -> Column:
+        def renamed(day: Column) -> Column:
+            # The permutation also covers numbers that are no day, or none that fits; from those it goes on.
+            right = lambda d: (d < _DAYS) & fits(F.date_add(first, d.cast("int")))
+            other = F.aggregate(F.sequence(F.lit(1), F.lit(_TRIES)), moved(day), lambda d, _: F.when(right(d), d).otherwise(moved(d)))
+            return F.when((day >= 0) & (day < _DAYS), other)
 
-    def in_format(pattern: str) -> Column:
         day = F.datediff(F.try_to_date(value, pattern), first).cast("long")
         return F.date_format(F.date_add(first, _let(day, renamed).cast("int")), pattern)
 
-    return F.when(value.contains("-"), in_format(_DATE_FORMATS[0])).when(value.contains("."), in_format(_DATE_FORMATS[1])).otherwise(
-        in_format(_DATE_FORMATS[2]))
+    return F.when(value.contains("-"), in_format(_DATE_FORMATS[0])).when(value.contains("."), in_format(_DATE_FORMATS[1])).when(
+        value.rlike(_DAY_FIRST), in_format(_DATE_FORMATS[3], lambda day: F.day(day) > 12)).otherwise(in_format(_DATE_FORMATS[2]))
 
 
-def _email(value: Column, key: str) -> Column:
+def _remainder(account: Column) -> Column:
+    """The remainder that an account number leaves; 1 if its check digits are right."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    signs = F.split(F.concat(F.substring(plain, 5, 99), F.substring(plain, 1, 4)), "")
+    return F.aggregate(signs, F.lit(0), lambda rest, sign: F.when(sign == "", rest).when(
+        sign.rlike("[0-9]"), (rest * 10 + sign.try_cast("int")) % 97).otherwise((rest * 100 + F.ascii(sign) - 55) % 97))
+
+
+def _iban(value: Column, key: Column) -> Column:
+    """The country and all letters stay; the digits change, and the check digits with them."""
+    def renamed(digits: Column) -> Column:
+        unchecked = _let(_filled(value, F.concat(F.lit("00"), digits)), _remainder)
+        return _filled(value, F.concat(F.lpad((98 - unchecked).cast("string"), 2, "0"), digits))
+
+    others = _let(_digits(value), lambda digits: _permuted(F.substring(digits, F.lit(3), F.length(digits)), key))
+    return _let(others, renamed)
+
+
+def _email(value: Column, key: Column) -> Column:
     local = F.substring_index(value, "@", 1)
 
     def renamed(digest: Column) -> Column:
@@ -183,10 +206,10 @@ def _email(value: Column, key: str) -> Column:
         return F.array_join(F.transform(F.split(local, ""), lambda c, i: F.when(c.rlike("[0-9]"), (number(i) % 10).cast("string")).when(
             c.rlike("[A-Za-z]"), F.char(97 + number(i) % 26)).otherwise(c)), "")
 
-    return F.concat(_let(F.sha2(F.concat_ws(":", F.lit(key), F.lower(value)), 512), renamed), F.lit("@"), F.substring_index(value, "@", -1))
+    return F.concat(_let(F.sha2(F.concat_ws(":", key, F.lower(value)), 512), renamed), F.lit("@"), F.substring_index(value, "@", -1))
 
 
-_RENAME = {"email": _email, "phone": _phone, "date": _date, "ip": _ip}
+_RENAME = {"email": _email, "phone": _phone, "date": _date, "ip": _ip, "iban": _iban}
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -194,24 +217,28 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     Numbers that fail their check, and dates outside 1900 to 2099, stay as they are. A null text stays
     null; an empty one stays empty; texts of any length are read whole; each row by itself, repeated
-    rows too. An empty table gives no rows. Columns of ``docs`` keep their names inside ``row``.
+    rows too. An empty table gives no rows. Columns of ``docs`` keep their names inside ``row``. The key comes
+    from a subquery, so it stands in no query plan and no event log.
     """
-    text = docs[text_col]
+    text, secret = docs[text_col], docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
 
     def kind_of(value: Column) -> Column:
-        return F.coalesce(*(F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in PATTERNS.items()))
+        kind = F.coalesce(*(F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in PATTERNS.items()))
+        account = (_remainder(value) == 1) & (F.length(_digits(value)) > 3)
+        return _let(kind, lambda k: F.when((k == "iban") & ~account, "card").otherwise(k))  # a card number may stand behind a code
 
     def rename(value: Column) -> Column:
         def chosen(kind: Column) -> Column:
-            one = F.coalesce(*(F.when(kind == name, f(value, f"{key}:{name}")) for name, f in _RENAME.items()))
-            return F.when(kind == "card", _cards(value, f"{key}:card")).otherwise(F.struct(one.alias("new"), F.lit(1).alias("n")))
+            own = lambda name: F.concat(F.col("secret"), F.lit(f":{name}"))
+            one = F.coalesce(*(F.when(kind == name, f(value, own(name))) for name, f in _RENAME.items()))
+            return F.when(kind == "card", _cards(value, own("card"))).otherwise(F.struct(one.alias("new"), F.lit(1).alias("n")))
         return _let(kind_of(value), lambda kind: _let(chosen(kind), lambda c: F.struct(
             kind.alias("kind"), value.alias("old"), c.new.alias("new"), c.n.alias("n"))))
 
-    worth = text.rlike("[0-9@]")
-    found = F.when(worth, F.transform(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)), rename))
-    parts = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.inline(F.array(F.struct(
-        text.alias("whole"), found.alias("found"), F.when(worth, F.split(text, _ANY)).alias("gaps")))))
+    worth = F.col("whole").rlike("[0-9@]")
+    found = F.when(worth, F.transform(F.regexp_extract_all("whole", F.lit(_ANY), F.lit(0)), rename))
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text.alias("whole"), secret.alias("secret"))
+    parts = keyed.select("row", "whole", F.inline(F.array(F.struct(found.alias("found"), F.when(worth, F.split("whole", _ANY)).alias("gaps")))))
     joined = F.array_join(F.transform("gaps", lambda gap, i: F.concat(
         gap, F.coalesce(F.get("found", i)["new"], F.get("found", i)["old"], F.lit("")))), "")
     def count(kind: str) -> Column:

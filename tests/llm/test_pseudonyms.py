@@ -46,7 +46,7 @@ def test_other_text_is_left_alone(spark):
              "w " * 30_000 + "7", "x" * 50_000 + "@", "\\d $1 5\n\n"]
     got = _masked(spark, texts)
     assert [got[i].text for i in range(len(texts))] == texts
-    assert all(r[f"n_{k}"] == 0 for r in got.values() for k in ("email", "phone", "date", "ip", "card"))
+    assert all(r[f"n_{k}"] == 0 for r in got.values() for k in ("email", "phone", "date", "ip", "card", "iban"))
     assert _masked(spark, texts[:1])[0].text is None
 
 
@@ -73,3 +73,27 @@ def test_phone_forms(spark):
     assert [r.text for r in got.values() if (r.n_phone, r.n_card) != (1, 1)] == []
     kept = ["01/02/2020x", "1.23", "12 345", "2020", "3.14159265358", "0.123456789", "a0301234567", "7 000 000 000"]
     assert [r.text for _, r in sorted(_masked(spark, kept).items())] == kept
+
+
+def test_day_first_dates_and_account_numbers(spark):
+    # Made-up accounts with right check digits.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"]
+    days = [f"{day:02}/{month:02}/{year}" for day in (13, 25, 31) for month in (1, 3, 12) for year in range(1950, 2050, 7)]
+    months = [f"{month:02}/{day:02}/{year}" for day in (1, 12, 28) for month in (1, 3, 12) for year in range(1950, 2050, 7)]
+    got = _masked(spark, [*(f"pay {a}, now" for a in accounts), " ".join(days + months), "DE88 3704 0044 0532 0130 00"])
+    for k, account in enumerate(accounts):
+        new = got[k].text.removeprefix("pay ").removesuffix(", now")
+        assert new != account and got[k].n_iban == 1 and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", account)
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    found = got[3].text.split(" ")
+    assert len(set(found)) == len(found) == got[3].n_date and not set(found) & set(days)
+    assert all((int(text[:2]) > 12) == (k < len(days)) for k, text in enumerate(found))
+    assert got[4].n_iban == 0
+    assert _masked(spark, ["AB12 4111 1111 1111 1111"])[0].n_card == 1
+
+
+def test_the_key_stands_in_no_plan(spark):
+    masked = pseudonymise(spark.createDataFrame([(1, "59.117.254.57")], "doc_id long, text string"), "secret-of-this-test")
+    masked.collect()
+    assert "secret-of-this-test" not in masked._jdf.queryExecution().toString()

@@ -30,19 +30,20 @@ def parse_utc_instant(text: str | Column) -> Column:
     the text's own fields, so the session time zone cannot change the result.
     """
     t = _col(text)
-    # Once the anchored pattern matches, date and time fields sit at fixed positions; only the
-    # fraction and the zone need a regex of their own.
+    # Once the anchored pattern matches, date and time fields sit at fixed positions from the start and
+    # an offset at fixed positions from the end; only the fraction needs a regex of its own.
     def field(pos: int, length: int) -> Column:
         return F.substring(t, pos, length).try_cast("int")
 
     fraction = F.regexp_extract(t, r"^.{19}(\.\d+)", 1)
-    zone = F.regexp_extract(t, r"(Z|[+-]\d{2}:\d{2})$", 1)
     seconds = F.concat(F.substring(t, 18, 2), F.substring(fraction, 1, 7)).try_cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds)
-    offset_minutes = (F.when((zone == "") | (zone == "Z"), F.lit(0))
-                      .otherwise(F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-                                 * (F.substring(zone, 2, 2).try_cast("int") * 60
-                                    + F.substring(zone, 5, 2).try_cast("int"))))
+    sign = F.substring(t, -6, 1)
+
+    def signed(pos: int) -> Column:
+        return F.concat(sign, F.substring(t, pos, 2)).try_cast("int")
+
+    offset_minutes = F.when(sign.isin("+", "-"), signed(-5) * 60 + signed(-2)).otherwise(F.lit(0))
     return F.when(t.rlike(ISO_INSTANT_PATTERN), F.timestamp_add("MINUTE", -offset_minutes, local))
 
 

@@ -93,13 +93,36 @@ def object_status(staged: DataFrame, warehouse_columns: DataFrame,
                     (F.col("header_ok") & (F.coalesce("bad_cells", F.lit(0)) == 0)).alias("valid")))
 
 
-def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]], time_formats: Sequence[str] = ()) -> DataFrame:
-    """Cells bound by header name and converted to the loaded types, plus ``object_key``."""
-    return staged_cells.select("object_key", "run_date", *[
-        typed_cell(cell_named(name), dtype, time_formats).cast(spark_type(dtype)).alias(name) for name, dtype in columns])
+def typed_rows(staged_cells: DataFrame, columns: list[tuple[str, str]], time_formats: Sequence[str] = (),
+               keep: Sequence[str] = ("object_key", "run_date")) -> DataFrame:
+    """Cells bound by header name and converted to the loaded types, after the columns to ``keep``.
+
+    All cells of one type are converted by one expression. With one per column, the code generated for a wide
+    table grows too large for the JVM to compile, and interpreting it takes several times as long.
+    """
+    same_type: dict[str, list[int]] = {}
+    for i, (_, dtype) in enumerate(columns):
+        same_type.setdefault(spark_type(dtype), []).append(i)
+    converted, typed = [], {}
+    for target, positions in same_type.items():
+        dtype = columns[positions[0]][1]
+        found = F.array(*(F.get("cells", F.lit(i)) for i in positions))
+        converted.append(F.transform(found, lambda cell: typed_cell(cell, dtype, time_formats).cast(target)).alias(f"_{target}"))
+        typed |= {i: F.get(f"_{target}", F.lit(k)) for k, i in enumerate(positions)}
+    return (bound_cells(staged_cells, columns).select(*keep, *converted)
+            .select(*keep, *(typed[i].alias(name) for i, (name, _) in enumerate(columns))))
+
+
+def bound_cells(staged_cells: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """``staged_cells`` with ``cells``, each record's cells in the order of ``columns``; null where its header lacks one.
+
+    Names are looked up here once per record, not again in every expression that reads a cell.
+    """
+    names = F.array(*(F.lit(name) for name, _ in columns)).cast("array<string>")
+    return staged_cells.withColumn("cells", F.when(F.col("header") == names, F.col("fields")).otherwise(F.transform(names, cell_named)))
 
 
-def cell_named(name: str) -> Column:
+def cell_named(name: str | Column) -> Column:
     """A record's cell under ``name`` in its own object's header; null if that header lacks it."""
     position = F.array_position(F.col("header"), F.lit(name)).cast("int")
     return F.when(position > 0, F.try_element_at(F.col("fields"), position))

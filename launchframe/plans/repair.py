@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchframe.functions.cells import fits_type
-from launchframe.plans.load import catalogue_columns, cell_named, typed_rows
+from launchframe.plans.load import bound_cells, catalogue_columns, cell_named, typed_rows
 from launchframe.session import materialize, new_work_dir
 from launchframe.sources.published import publish, read_published
 from launchframe.sources.staged import cells, header_width, staged_records
@@ -28,20 +28,22 @@ def judged_records(staged: DataFrame, columns: list[tuple[str, str]], time_forma
     unquoted = F.regexp_replace("text", '"[^"]*"', "")
     records = staged_records(staged).withColumn("n_fields", F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1)
     expected = F.array(*(F.lit(name) for name in sorted(name for name, _ in columns)))
-    misfits = [F.when(cell_named(name).isNotNull() & ~fits_type(cell_named(name), F.lit(kind), time_formats), F.lit(f"{name} is no {kind}"))
-               for name, kind in columns]
+    found = [(F.get("cells", F.lit(i)), name, kind) for i, (name, kind) in enumerate(columns)]
+    misfits = [F.when(cell.isNotNull() & ~fits_type(cell, F.lit(kind), time_formats), F.lit(f"{name} is no {kind}")) for cell, name, kind in found]
     reason = F.coalesce(F.when(F.array_sort("header") != expected, "columns differ from the warehouse"),
                         F.when(F.col("n_fields") != F.size("header"), "fields differ from the header"),
                         F.when(cell_named("launch_id").isNull(), "no launch_id"), *misfits)
-    return cells(staged, width, records).withColumn("reason", reason)
+    return bound_cells(cells(staged, width, records), columns).withColumn("reason", reason).drop("cells")
 
 
-def repaired(records: DataFrame, columns: list[tuple[str, str]], loaded: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
-    """``run_date``, null for rows kept from ``loaded``, and the table's columns; equal rows count once."""
-    rows = materialize(typed_rows(records.where("reason is null"), columns, time_formats).drop("object_key").distinct(), "sound_rows")
-    newest = rows.groupBy("launch_id").agg(F.max("run_date").alias("run_date"))
+def repaired(records: DataFrame, columns: list[tuple[str, str]], loaded: DataFrame) -> DataFrame:
+    """``run_date``, null for rows kept from ``loaded``, and the table's columns; equal rows count once.
+
+    ``records`` are the soundly staged rows with their ``run_date``.
+    """
+    newest = records.groupBy("launch_id").agg(F.max("run_date").alias("run_date"))
     kept = loaded.join(newest, "launch_id", "left_anti").distinct().withColumn("run_date", F.lit(None).cast("date"))
-    return rows.join(newest, ["launch_id", "run_date"], "left_semi").unionByName(kept).select("run_date", *(name for name, _ in columns))
+    return records.distinct().join(newest, ["launch_id", "run_date"], "left_semi").unionByName(kept).select("run_date", *(name for name, _ in columns))
 
 
 def repair_warehouse(staged: DataFrame, warehouse_columns: DataFrame, loaded: dict[str, DataFrame], root: str,
@@ -54,9 +56,12 @@ def repair_warehouse(staged: DataFrame, warehouse_columns: DataFrame, loaded: di
     tables = {}
     for table, rows in loaded.items():
         columns = catalogue_columns(warehouse_columns, table)
-        records = materialize(judged_records(staged.where(F.col("table_name") == table), columns, time_formats), "judged_records")
-        tables[table] = repaired(records, columns, rows, time_formats)
-        tables[f"rejected_{table}"] = records.where("reason is not null").select("run_date", "object_key", "record_no", "header", "fields", "reason")
+        judged = judged_records(staged.where(F.col("table_name") == table), columns, time_formats)
+        # Only records set aside keep their text cells; those of sound records would be most of what is written here.
+        rejected = F.when(F.col("reason").isNotNull(), F.struct("object_key", "record_no", "header", "fields", "reason"))
+        records = materialize(typed_rows(judged.withColumn("_rejected", rejected), columns, time_formats, keep=("run_date", "_rejected")), "judged_records")
+        tables[table] = repaired(records.where("_rejected is null").drop("_rejected"), columns, rows)
+        tables[f"rejected_{table}"] = records.where("_rejected is not null").select("run_date", "_rejected.*")
     publish(tables, root, lambda written: None)
     return read_published(staged.sparkSession, root, "launches")
 

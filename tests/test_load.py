@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from launchframe.functions.columns import parse_utc_instant
 from launchframe.operators.quality import QualityCheckFailed
 from launchframe.plans import load
 from tests.compare import duck
@@ -150,3 +151,29 @@ def test_report_gate_fails_on_seeded_defects(spark, root):
         load.check_load(load._staged(spark, root), load._catalogue(spark, root),
                         spark.read.parquet(f"{root}/loaded_launches.parquet"),
                         spark.read.parquet(f"{root}/loaded_cores.parquet"))
+
+
+def test_code_for_wide_tables_stays_small_enough_to_compile(spark, tmp_path):
+    # The JVM interprets methods of more than 8000 bytes of bytecode instead of compiling them. The size is
+    # negative where the code is too large even to be loaded.
+    kinds = ["timestamp without time zone", "bigint", "boolean", "double precision", "character varying(9)"]
+    columns = [(f"c{i}", kinds[i % 5]) for i in range(30)]
+    values = ["2020-01-01T00:30:00.5+05:30", "12.0", "True", "1.5", "text"]
+    row = ("a", dt.date(2026, 1, 1), [name for name, _ in columns][::-1], [values[i % 5] for i in range(30)][::-1])
+    # Two made-up records that span a table: the second lacks the first column.
+    cells = spark.createDataFrame([row, (*row[:2], row[2][:-1], row[3][:-1])], "object_key string, run_date date, header array<string>, fields array<string>")
+    cells.coalesce(1).write.parquet(f"{tmp_path}/cells")
+    typed = load.typed_rows(spark.read.parquet(f"{tmp_path}/cells"), columns)
+    stages = typed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and all(0 < size < 8000 for size in sizes), sizes
+    want = [dt.datetime(2019, 12, 31, 19, 0, 0, 500000), 12, True, 1.5, "text"] * 6
+    assert [list(r)[2:] for r in typed.collect()] == [want, [None, *want[1:]]]
+
+
+def test_offsets_are_applied_to_the_minute(spark):
+    texts = {"2020-01-01T18:00:00-05:00": "2020-01-01 23:00:00", "2020-01-01T18:00:00.25+05:30": "2020-01-01 12:30:00.25", "2020-01-01 18:00:00-00:30": "2020-01-01 18:30:00",
+             "2020-01-01T18:00:00Z": "2020-01-01 18:00:00", "2020-01-01T18:00:00": "2020-01-01 18:00:00", "2020-01-01T18:00:00.123456789": "2020-01-01 18:00:00.123456",
+             "2020-01-01T18:00:00+19:00": None, "2020-02-30T18:00:00Z": None, "2020-01-01T18:00:00+05:00\n": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_utc_instant("t").cast("string")).collect()
+    assert dict(map(tuple, rows)) == texts

stream_normalize: read and parse each micro-batch once

Symptom: stream_normalize read every micro-batch three times (fetch span, landed ids, output rows) and moved whole document texts between tasks to drop repeated deliveries.
Evidence: 0.04 GB feed: 2,683,790 rows read, 91 MB shuffled, 51 MB peak memory in a task, 21.7 CPU seconds (28.4 in a second run); a row counter in the new test gives 24 reads for 9 landed rows.
Fix: Parse the micro-batch first, keep only the fields that are landed, and work from those kept rows; texts stay only for deliveries that go to quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 753 s, shuffle 0.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 7.54 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 172 -> 73 MB; at 6 GB of input CPU 2024 -> 1825 s, shuffle 5.55 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 119.22 -> 45.07 GB, longest task 4 -> 16 s, peak JVM execution memory of a task 377 -> 109 MB; with hot keys, at 1 GB of input CPU 794 -> 925 s, shuffle 0.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 7.55 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 172 -> 73 MB.

@@ -82,17 +82,27 @@ def normalized_rows(parsed: DataFrame) -> dict[str, DataFrame]:
     return {"launches": launches, "cores": cores, "quarantine": quarantine}
 
 
+def _landed_fields(parsed: DataFrame) -> DataFrame:
+    """Parsed deliveries without what :func:`normalized_rows` does not land: other document fields, and the text of loadable ones."""
+    doc = F.struct("doc.id", "doc.name", "doc.date_utc", "doc.success", "doc.upcoming", "doc.cores").alias("doc")
+    loadable = F.col("is_object") & F.col("doc.id").isNotNull()
+    return parsed.select("delivery_id", "fetched_at", "received_at", "is_object", F.when(~loadable, F.col("body")).alias("body"), doc)
+
+
 def stream_normalize(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Land launches, their cores and the quarantined deliveries, one folder set per micro-batch.
 
-    A micro-batch is kept while its three outputs are written, so it is deduplicated and parsed once.
+    A micro-batch is read and parsed once. Only the fields to land are kept of it, so copies are dropped without
+    moving the texts.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_bodies(new_deliveries(batch, out_root, batch_id)).persist()
+        parsed = _landed_fields(parse_bodies(batch)).persist()
+        new = new_deliveries(parsed, out_root, batch_id).persist()
         try:
-            for name, df in normalized_rows(parsed).items():
+            for name, df in normalized_rows(new).items():
                 df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
         finally:
+            new.unpersist()
             parsed.unpersist()
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 

feed_revision_sessions: read the feed once and cut versions into slices once

Symptom: feed_revision_sessions read every micro-batch three times, parsed documents again to filter them, and sorted all versions into slices twice over the same order.
Evidence: 0.04 GB feed: 2,857,921 rows read, 154 MB shuffled, 31.6 CPU seconds (36.1 in a second run), 52 MB peak memory in a task; the plan samples, range-partitions and hash-partitions the versions once per sequence pass.
Fix: Parse the micro-batch first and keep only the four fields that sessions and the change log need. The pass that numbers sessions works on the slices of the pass that finds their starts (new option slice_as of sequence_within).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 700 -> 515 s, shuffle 1.63 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 172 -> 113 MB; at 6 GB of input CPU 2307 -> 1398 s, shuffle 9.60 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 29.09 -> 24.38 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 721 -> 467 s, shuffle 1.63 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 172 -> 113 MB.

@@ -36,17 +36,24 @@ from launchframe.session import ensure_checkpoint_dir
 
 def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry: Sequence[str],
                     position: str = "position", prefix: str = "previous_",
-                    slices: int | None = None, running: Sequence[str] = ()) -> DataFrame:
+                    slices: int | None = None, running: Sequence[str] = (), slice_as: str | None = None) -> DataFrame:
     """Add ``position`` (1, 2, ... per entity in ``order``) and ``prefix + c`` for each ``carry``.
 
     ``order`` must make rows that tie on it interchangeable for the caller; the previous values are
     null on an entity's first row. For each numeric column ``r`` in ``running``, ``r + "_running"``
     is its running total per entity up to and including the row.
+
+    With ``slice_as`` the result has each row's slice in that column. A table that has the column already, from a
+    sequence of the same rows over the same entity and order, keeps its slices and is not cut again.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(entity).asc_nulls_last(), *order)
-              .select("*", F.spark_partition_id().alias("_slice"),
-                      F.struct(F.col(entity).alias("k")).alias("_ek")))
+    sliced = slice_as in df.columns
+    if sliced:
+        ranged = df.select("*", F.col(slice_as).alias("_slice"))
+    else:
+        n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = (df.repartitionByRange(n, F.col(entity).asc_nulls_last(), *order)
+                  .select("*", F.spark_partition_id().alias("_slice")))
+    ranged = ranged.select("*", F.struct(F.col(entity).alias("k")).alias("_ek"))
     part = Window.partitionBy("_ek", "_slice")
     w = part.orderBy(*order)
     ensure_checkpoint_dir(df.sparkSession)
@@ -72,7 +79,8 @@ def sequence_within(df: DataFrame, entity: str, order: Sequence[Column], carry:
         F.when(keyed, F.col("_before") + F.col("_lpos")).cast("bigint").alias(position),
         *[F.when(keyed, F.when(F.col("_lpos") == 1, F.col(f"_carry_{c}"))
                  .otherwise(F.col(f"_lag_{c}"))).alias(prefix + c) for c in carry],
-        *[F.when(keyed, F.col(f"_carried_{r}") + F.col(f"_run_{r}")).alias(f"{r}_running") for r in running])
+        *[F.when(keyed, F.col(f"_carried_{r}") + F.col(f"_run_{r}")).alias(f"{r}_running") for r in running],
+        *([F.col("_slice").alias(slice_as)] if slice_as and not sliced else []))
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

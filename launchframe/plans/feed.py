@@ -141,16 +141,17 @@ def revision_sessions(vers: DataFrame, gap_seconds: int = 7 * 86_400) -> DataFra
 
     Event time is ``fetched_at``, so arrival order does not matter; a gap of exactly the limit
     stays in the session. Two skew-safe sequence passes: the first finds each version's previous
-    fetch (and so where sessions start), the second numbers sessions by a running count of starts.
+    fetch (and so where sessions start), the second numbers sessions by a running count of starts,
+    over the slices into which the first has cut the versions.
     """
     order = [F.col("fetched_at").asc(), F.col("delivery_id").asc()]
     flat = vers.select(F.col("doc.id").alias("launch_id"), "delivery_id", "fetched_at")
-    prev = sequence_within(flat, "launch_id", order, carry=["fetched_at"], position="version_no")
+    prev = sequence_within(flat, "launch_id", order, carry=["fetched_at"], position="version_no", slice_as="slice")
     gap = F.unix_micros("fetched_at") - F.unix_micros("previous_fetched_at")
-    starts = prev.select("launch_id", "delivery_id", "fetched_at",
+    starts = prev.select("launch_id", "delivery_id", "fetched_at", "slice",
                          (F.col("previous_fetched_at").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
                          .cast("bigint").alias("starts"))
-    numbered = sequence_within(starts, "launch_id", order, carry=[], position="version_no", running=["starts"])
+    numbered = sequence_within(starts, "launch_id", order, carry=[], position="version_no", running=["starts"], slice_as="slice")
     return (numbered.groupBy("launch_id", "starts_running")
             .agg(F.min("fetched_at").alias("session_start"), F.max("fetched_at").alias("session_end"),
                  F.count_distinct("delivery_id").cast("bigint").alias("versions"))

@@ -131,12 +131,17 @@ def stream_versions(stream: DataFrame, out_root: str, checkpoint: str) -> None:
 
     Both depend on the order of a launch's versions by fetch time, and a late one can land between any two,
     so they are derived when read (:func:`read_revision_sessions`, :func:`read_change_log`). A launch
-    fetched very often costs no more than its versions.
+    fetched very often costs no more than its versions. A micro-batch is read and parsed once; only those fields
+    are kept of it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_bodies(new_deliveries(batch, out_root, batch_id)).where(F.col("is_object") & F.col("doc.id").isNotNull())
         narrow = F.struct("doc.id", "doc.success", "doc.upcoming", "doc.date_utc").alias("doc")
-        parsed.select("delivery_id", "fetched_at", narrow).write.mode("overwrite").parquet(_batch_path(out_root, "versions", batch_id))
+        parsed = parse_bodies(batch).select("delivery_id", "fetched_at", narrow).persist()
+        try:
+            new = new_deliveries(parsed, out_root, batch_id).where(F.col("doc.id").isNotNull())
+            new.write.mode("overwrite").parquet(_batch_path(out_root, "versions", batch_id))
+        finally:
+            parsed.unpersist()
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 

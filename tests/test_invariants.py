@@ -75,3 +75,16 @@ def test_sequence_matches_sort_and_shift(spark, rows, slices):
             want.append((e, i + 1, t, k) + prev)
             prev = (t, k)
     assert got == sorted(want, key=repr)
+
+
+def test_second_sequence_keeps_the_slices_of_the_first(spark):
+    rows = [("a", t + t // 7) for t in range(60)] + [("b", 1), ("b", 5), (None, 2), (None, 2)]
+    order = [F.col("t").asc()]
+    first = sequence_within(spark.createDataFrame(rows, "e string, t int"), "e", order, ["t"], slices=5, slice_as="slice")
+    starts = F.col("previous_t").isNull() | (F.col("t") - F.col("previous_t") > 1)
+    flagged = first.select("e", "t", "slice", starts.cast("int").alias("starts"))
+    second = sequence_within(flagged, "e", order, [], running=["starts"], slice_as="slice").collect()
+    assert len({r.slice for r in second if r.e == "a"}) > 1
+    assert sorted((r.t, r.slice) for r in second) == sorted((r.t, r.slice) for r in first.collect())
+    want = [("a", t + t // 7, t + 1, t // 7 + 1) for t in range(60)] + [("b", 1, 1, 1), ("b", 5, 2, 2), (None, 2, None, None), (None, 2, None, None)]
+    assert sorted(((r.e, r.t, r.position, r.starts_running) for r in second), key=repr) == sorted(want, key=repr)

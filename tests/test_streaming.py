@@ -78,28 +78,44 @@ def _counted(spark, source):
     return source.withColumn("delivery_id", F.udf(read, "bigint")("delivery_id")), count
 
 
-def test_normalize_reads_each_landed_row_once(spark, landed):
+@pytest.mark.parametrize("job", [stream.stream_normalize, stream.stream_versions])
+def test_each_landed_row_is_read_once(spark, landed, job):
     folder, landing = landed
     source, rows = _counted(spark, stream.feed_stream(spark, landing, 1))
-    stream.stream_normalize(source, f"{folder}/out", f"{folder}/ck")
+    job(source, f"{folder}/out", f"{folder}/ck")
     assert rows.value == sum(len(f) for f in FILES)
 
 
-def test_normalize_keeps_odd_deliveries(spark, landed):
-    folder, landing = landed
-    # Made-up deliveries without text, id or times, some of them repeated; an id without a fetch time lands with each batch.
-    odd = [(20, T0, T0, "api-v5", None), (21, T0, None, None, ""), (22, T0, T0, "api-v5", "{}"), (23, T0, T0, "api-v5", "{\"id\": null, \"name\": \"x\"}"),
-           (24, T0, T0, "api-v5", "{\"id\": \"N\", \"cores\": null}"), (25, None, T0, "api-v5", _body("O", None)),
-           (None, T0, T0, "api-v5", _body("P", None)), (None, T0, T0, "api-v5", _body("P", None))]
-    for rows in (odd + odd, odd):
-        spark.createDataFrame(rows, stream.FEED_DDL).coalesce(1).write.mode("append").parquet(landing)
+# Made-up deliveries without text, id or times, some of them repeated; an id without a fetch time lands with each batch.
+ODD = [(20, T0, T0, "api-v5", None), (21, T0, None, None, ""), (22, T0, T0, "api-v5", "{}"), (23, T0, T0, "api-v5", "{\"id\": null, \"name\": \"x\"}"),
+       (24, T0, T0, "api-v5", "{\"id\": \"N\", \"cores\": null}"), (25, None, T0, "api-v5", _body("O", None)),
+       (None, T0, T0, "api-v5", _body("P", None)), (None, T0, T0, "api-v5", _body("P", None))]
+
+
+@pytest.fixture()
+def landed_odd(spark, landed):
+    for rows in (ODD + ODD, ODD):
+        spark.createDataFrame(rows, stream.FEED_DDL).coalesce(1).write.mode("append").parquet(landed[1])
         time.sleep(0.05)
+    return landed
+
+
+def test_sessions_keep_odd_deliveries(spark, landed_odd):
+    folder, landing = landed_odd
+    stream.stream_versions(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
+    sessions = stream.read_revision_sessions(spark, f"{folder}/out").where("launch_id not in ('L', 'M')").collect()
+    assert sorted(((r.launch_id, r.session_start, r.session_end, r.versions) for r in sessions), key=repr) == [
+        ("N", T0, T0, 1), ("O", None, None, 1), ("O", None, None, 1), ("P", T0, T0, 0)]
+
+
+def test_normalize_keeps_odd_deliveries(spark, landed_odd):
+    folder, landing = landed_odd
     stream.stream_normalize(stream.feed_stream(spark, landing, 1), f"{folder}/out", f"{folder}/ck")
     launches = stream.read_landed(spark, f"{folder}/out", "launches").where("launch_id in ('N', 'O', 'P')").collect()
     assert sorted((r.launch_id, r.delivery_id, r.core_count) for r in launches) == [("N", 24, 0), ("O", 25, 1), ("O", 25, 1), ("P", None, 1), ("P", None, 1)]
     quarantined = stream.read_landed(spark, f"{folder}/out", "quarantine").where("delivery_id >= 20").collect()
     assert sorted((r.delivery_id, r.received_at, r.reason, r.body) for r in quarantined) == [
-        (20, T0, "malformed", None), (21, None, "malformed", ""), (22, T0, "missing_id", "{}"), (23, T0, "missing_id", odd[3][4])]
+        (20, T0, "malformed", None), (21, None, "malformed", ""), (22, T0, "missing_id", "{}"), (23, T0, "missing_id", ODD[3][4])]
 
 
 def test_late_version_revises_the_change_log(spark, landed):

stream_feed_cores: find the new deliveries of a micro-batch once

Symptom: stream_feed_cores dropped repeated deliveries and read the earlier batches' ids twice per micro-batch, once for the ids it lands and once for its output rows.
Evidence: sf0.1 feed, one short run: 290,656 rows read, 3.6 MB shuffled, 10.2 CPU seconds.
Fix: The new deliveries are persisted when they are found, and the ids, launches, cores and quarantined deliveries are all written from them (new option keep of new_deliveries).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 889 s, shuffle 0.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 7.55 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 172 -> 73 MB; at 6 GB of input CPU 2038 -> 2029 s, shuffle 5.55 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 119.25 -> 45.10 GB, longest task 4 -> 15 s, peak JVM execution memory of a task 377 -> 109 MB; with hot keys, at 1 GB of input CPU 793 -> 823 s, shuffle 0.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 7.54 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 172 -> 73 MB.

@@ -44,11 +44,14 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
 
 
-def new_deliveries(batch: DataFrame, out_root: str, batch_id: int) -> DataFrame:
+def new_deliveries(batch: DataFrame, out_root: str, batch_id: int, keep: bool = False) -> DataFrame:
     """The deliveries of a micro-batch that no earlier batch had, each once; their ids are landed too.
 
     Copies of a delivery share its fetch time, so only ids fetched within the batch's own span are read:
     recent ones, unless a late delivery widens it. A replayed batch ignores what it landed before.
+
+    With ``keep`` the deliveries are persisted, so they are found once for the ids and all that the caller
+    writes of them; the caller unpersists them.
     """
     batch = distinct_deliveries(batch)
     if batch_id > 0:
@@ -56,6 +59,8 @@ def new_deliveries(batch: DataFrame, out_root: str, batch_id: int) -> DataFrame:
         seen = (batch.sparkSession.read.schema(_SEEN_DDL).parquet(f"{out_root.rstrip('/')}/seen")
                 .where((F.col("batch_id") < batch_id) & F.col("fetched_at").between(F.lit(first), F.lit(last))))
         batch = batch.join(seen, "delivery_id", "left_anti")
+    if keep:
+        batch = batch.persist()
     batch.select("delivery_id", "fetched_at").write.mode("overwrite").parquet(_batch_path(out_root, "seen", batch_id))
     return batch
 
@@ -97,12 +102,14 @@ def stream_normalize(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = _landed_fields(parse_bodies(batch)).persist()
-        new = new_deliveries(parsed, out_root, batch_id).persist()
         try:
-            for name, df in normalized_rows(new).items():
-                df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
+            new = new_deliveries(parsed, out_root, batch_id, keep=True)
+            try:
+                for name, df in normalized_rows(new).items():
+                    df.write.mode("overwrite").parquet(_batch_path(out_root, name, batch_id))
+            finally:
+                new.unpersist()
         finally:
-            new.unpersist()
             parsed.unpersist()
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 

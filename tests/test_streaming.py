@@ -86,6 +86,15 @@ def test_each_landed_row_is_read_once(spark, landed, job):
     assert rows.value == sum(len(f) for f in FILES)
 
 
+def test_kept_deliveries_are_found_once(spark, tmp_path):
+    batch, rows = _counted(spark, spark.createDataFrame(FILES[0], stream.FEED_DDL))
+    new = stream.new_deliveries(batch, str(tmp_path), 0, keep=True)
+    landed_ids = spark.read.parquet(f"{tmp_path}/seen").collect()
+    assert sorted(r.delivery_id for r in new.collect()) == sorted(r.delivery_id for r in landed_ids) == [1, 2]
+    assert rows.value == len(FILES[0])
+    new.unpersist()
+
+
 # Made-up deliveries without text, id or times, some of them repeated; an id without a fetch time lands with each batch.
 ODD = [(20, T0, T0, "api-v5", None), (21, T0, None, None, ""), (22, T0, T0, "api-v5", "{}"), (23, T0, T0, "api-v5", "{\"id\": null, \"name\": \"x\"}"),
        (24, T0, T0, "api-v5", "{\"id\": \"N\", \"cores\": null}"), (25, None, T0, "api-v5", _body("O", None)),
